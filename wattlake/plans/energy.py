@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wattlake.functions.convert import convert_text
 from wattlake.functions.dates import parse_timestamp_text
-from wattlake.functions.numbers import to_boolean, to_double, to_long
 from wattlake.functions.text import null_if_missing
 from wattlake.operators.profile import approx_profile, infer_column_types, profile_table
 from wattlake.operators.quality import month_presence
@@ -34,22 +34,6 @@ def energy(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, ENERGY)
 
 
-def convert_text(c: F.Column, target: str) -> F.Column:
-    """Text cell to ``target`` type: missing tokens and misfits become NULL."""
-    v = null_if_missing(c)
-    if target == "string":
-        return v
-    if target == "bigint":
-        return to_long(v)
-    if target == "double":
-        return to_double(v)
-    if target == "boolean":
-        return to_boolean(v)
-    if target == "timestamp_ntz":
-        return parse_timestamp_text(v)
-    raise ValueError(f"unsupported type {target!r}")
-
-
 def apply_text_schema(df: DataFrame, schema: dict[str, str]) -> DataFrame:
     """Impose ``schema`` on text columns; columns stored with another type are cast as is."""
     types = dict(df.dtypes)
