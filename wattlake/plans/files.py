@@ -24,3 +24,21 @@ def usage_csv_roundtrip(spark: SparkSession, export_folder: str) -> DataFrame:
     """
     df = read_csv(spark, export_folder, source_col="source")
     return df.select("source", "usage_id", "Date", "Model", "requests", "latency_ms", "ingested_at")
+
+
+# Fixed types of a usage export read without inference; other columns stay text.
+USAGE_EXPORT_TYPES = {"usage_id": "bigint", "requests": "bigint", "latency_ms": "double"}
+
+
+def usage_export_schema(text: DataFrame) -> DataFrame:
+    """Usage export cells under the fixed export schema (whole numbers, one decimal, text)."""
+    from pyspark.sql import functions as F
+
+    from wattlake.functions.convert import convert_text
+
+    return text.select(
+        *[
+            (convert_text(F.col(f"`{c}`"), USAGE_EXPORT_TYPES[c]).cast(USAGE_EXPORT_TYPES[c]) if c in USAGE_EXPORT_TYPES else F.col(f"`{c}`")).alias(c)
+            for c in text.columns
+        ]
+    )

@@ -76,24 +76,40 @@ def _reader(spark: SparkSession, header: bool):
     return spark.read.options(**CSV_READ_OPTIONS).option("header", str(header).lower())
 
 
-def discover_headers(spark: SparkSession, paths: list[str] | str, max_columns: int = MAX_HEADER_COLUMNS) -> dict[str, list[str]]:
-    """Header names of every file, keyed by file path.
-
-    One distributed scan keeps the first record of each file (files are read
-    whole by one task each, so record order within a file is read order);
-    only the header rows reach the driver.
-    """
-    wide = T.StructType([T.StructField(f"c{i}", T.StringType()) for i in range(max_columns + 1)])
+def _first_records(spark: SparkSession, paths: list[str] | str, width: int) -> list:
+    wide = T.StructType([T.StructField(f"c{i}", T.StringType()) for i in range(width + 1)])
     raw = _reader(spark, header=False).schema(wide).csv(paths)
     order = F.monotonically_increasing_id()
-    cols = F.array(*[F.col(f"c{i}") for i in range(max_columns + 1)])
+    cols = F.array(*[F.col(f"c{i}") for i in range(width + 1)])
     firsts = raw.select(F.col("_metadata.file_path").alias("path"), order.alias("_order"), cols.alias("_cells"))
-    firsts = firsts.groupBy("path").agg(F.min_by("_cells", "_order").alias("_cells"))
+    return firsts.groupBy("path").agg(F.min_by("_cells", "_order").alias("_cells")).collect()
+
+
+def discover_headers(
+    spark: SparkSession,
+    paths: list[str] | str,
+    max_columns: int = MAX_HEADER_COLUMNS,
+    start_columns: int = 32,
+) -> dict[str, list[str]]:
+    """Header names of every file, keyed by a scan path for the file.
+
+    One distributed scan keeps the first record of each file (a file is read
+    whole by one task, so record order within it is read order); only the
+    header rows reach the driver.  The scan starts narrow and is repeated
+    wider only when some header fills every column it read.
+    """
+    width = min(start_columns, max_columns)
+    while True:
+        rows = _first_records(spark, paths, width)
+        overflow = any(r["_cells"][width] is not None for r in rows)
+        if not overflow:
+            break
+        if width >= max_columns:
+            raise ValueError(f"a CSV header at {paths} is wider than {max_columns} columns")
+        width = min(width * 4, max_columns)
     headers: dict[str, list[str]] = {}
-    for r in firsts.collect():
-        cells = list(r["_cells"])
-        if cells[max_columns] is not None:
-            raise ValueError(f"CSV header of {r['path']} is wider than {max_columns} columns")
+    for r in rows:
+        cells = list(r["_cells"][:width])
         while cells and cells[-1] is None:
             cells.pop()
         headers[literal_path(r["path"])] = pandas_style_names(cells)
