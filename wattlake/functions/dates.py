@@ -19,6 +19,7 @@ ISO_DATE_PATTERN = r"^(\d{4})-(\d{1,2})-(\d{1,2})(?:[ T](\d{2}):(\d{2})(?::(\d{2
 MONTH_FIRST_PATTERN = r"^(\d{1,2})/(\d{1,2})/(\d{4})$"
 
 _EDGE_SPACE = r"^\s+|\s+$"
+_PADDED_ISO = r"^\s*" + ISO_DATE_PATTERN[1:-1] + r"\s*$"
 
 
 def _col(c: Column | str) -> Column:
@@ -36,30 +37,12 @@ def parse_timestamp_text(c: Column | str) -> Column:
     optional ``[ T]hh:mm[:ss[.ffffff]]``; a date alone is midnight.
     Impossible dates or times (2026-02-30, month 13, hour 25), missing
     tokens, slash dates and every other form give NULL, and the row stays.
-    """
-    text = F.regexp_replace(_col(c), _EDGE_SPACE, "")
-    p = ISO_DATE_PATTERN
-
-    def part(i: int, default: str) -> Column:
-        g = _group(text, p, i)
-        return F.when(g == "", F.lit(default)).otherwise(g)
 
-    canonical = F.concat(
-        _group(text, p, 1),
-        F.lit("-"),
-        F.lpad(_group(text, p, 2), 2, "0"),
-        F.lit("-"),
-        F.lpad(_group(text, p, 3), 2, "0"),
-        F.lit(" "),
-        part(4, "00"),
-        F.lit(":"),
-        part(5, "00"),
-        F.lit(":"),
-        part(6, "00"),
-        F.lit("."),
-        F.rpad(_group(text, p, 7), 6, "0"),
-    )
-    return F.when(text.rlike(p), canonical.try_cast("timestamp_ntz"))
+    One pattern test decides the form; Spark's own cast then builds the
+    value, which rejects impossible calendar values without raising.
+    """
+    c = _col(c)
+    return F.when(c.rlike(_PADDED_ISO), c.try_cast("timestamp_ntz"))
 
 
 def parse_month_first_date(c: Column | str) -> Column:

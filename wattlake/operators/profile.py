@@ -90,12 +90,14 @@ def infer_column_types(df: DataFrame) -> DataFrame:
     return counted.select(F.explode(F.array(*rows)).alias("r")).select("r.*")
 
 
-def approx_profile(df: DataFrame, rsd: float = 0.01) -> DataFrame:
+def approx_profile(df: DataFrame, lg_config_k: int = 14) -> DataFrame:
     """Per column: n_rows, n_missing (exact) and n_distinct_approx.
 
     Distinct values are the non-missing cells compared as exact text,
-    counted with HyperLogLog++ at relative standard deviation ``rsd``, so the
-    aggregation state per partition stays a few kilobytes at any scale.
+    counted with a DataSketches HLL sketch of 2^``lg_config_k`` buckets
+    (relative standard error about 0.8% at 14).  Each task keeps one small
+    sketch per column and the sketches are merged after one tiny exchange,
+    so the cost is a single scan at any scale, with no shuffle of values.
     """
     fields = df.schema.fields
     aggs = [F.count(F.lit(1)).alias("n_rows")]
@@ -103,7 +105,7 @@ def approx_profile(df: DataFrame, rsd: float = 0.01) -> DataFrame:
         c = F.col(f"`{f.name}`")
         missing = is_missing(c) if _is_text(f.dataType) else c.isNull()
         value = F.when(~missing, c.cast("string"))
-        aggs += [F.count_if(missing).alias(f"m{i}"), F.approx_count_distinct(value, rsd).alias(f"a{i}")]
+        aggs += [F.count_if(missing).alias(f"m{i}"), F.hll_sketch_estimate(F.hll_sketch_agg(value, lg_config_k)).alias(f"a{i}")]
     counted = df.agg(*aggs)
     rows = [
         F.struct(
