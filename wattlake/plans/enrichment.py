@@ -27,7 +27,7 @@ from wattlake.plans import DEFAULT_AS_OF, DEFAULT_SCORE_FOLDER
 from wattlake.plans.scores import score_files, stack_scores
 from wattlake.plans.usage import catalog, keyed_usage
 from wattlake.sources.score_folder import folder_files, require_files
-from wattlake.sources.tables import output_dir
+from wattlake.sources.tables import input_output_dir
 
 ENRICHED_COLUMNS = [
     "usage_id",
@@ -158,7 +158,7 @@ def enriched_write_by_month(
     counts are read back from the written table.
     """
     full = enriched_usage(spark, data_dir, folder, pass_through=True).withColumn("month", _month_col())
-    path = table_path or output_dir(spark, "tables", "enriched_by_month")
+    path = table_path or input_output_dir(spark, data_dir, "tables", "enriched_by_month")
     (
         full.write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
@@ -191,7 +191,7 @@ def monthly_usage_energy_run(
     _stack(selected).select("file_id").count()
     scores = folder_scores(spark, data_dir, folder, pass_through=True)
     full = enrich(keyed_usage(spark, data_dir), scores)
-    base = table_path or output_dir(spark, "tables", "enriched_usage")
+    base = table_path or input_output_dir(spark, data_dir, "tables", "enriched_usage")
     publish_table(full, base)
     published = read_current(spark, base)
     return freshness_report(published.select("Date"), "Date", as_of)

@@ -88,9 +88,7 @@ def merge_exports_incrementally(
 def usage_export_merge_incremental(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Maintain the current usage table by merging each daily export in turn; restartable."""
     from wattlake.plans.usage import usage as read_usage
-    from wattlake.sources.tables import output_dir
+    from wattlake.sources.tables import input_output_dir
 
-    import hashlib
-
-    path = target or output_dir(spark, "tables", "usage_current", hashlib.sha1(data_dir.encode()).hexdigest()[:16])
+    path = target or input_output_dir(spark, data_dir, "tables", "usage_current")
     return merge_exports_incrementally(spark, read_usage(spark, data_dir), path)

@@ -13,7 +13,7 @@ from wattlake.operators.joins import bounded_broadcast
 from wattlake.operators.profile import profile_table
 from wattlake.operators.quality import month_presence
 from wattlake.plans import DEFAULT_AS_OF
-from wattlake.sources.tables import output_dir, read_table
+from wattlake.sources.tables import input_output_dir, read_table
 
 USAGE = "usage_daily"
 CATALOG = "model_catalog"
@@ -113,14 +113,15 @@ def usage_date_rejects(spark: SparkSession, data_dir: str, quarantine_path: str
     """Quarantine usage lines whose Date text is present but does not parse.
 
     The rejected lines are written (replacing an earlier quarantine) to
-    ``quarantine_path``, by default ``wattlake/quarantine/usage_date_rejects``
-    in the shared folder, and returned as read back from there.
+    ``quarantine_path``, by default a folder under
+    ``wattlake/quarantine/usage_date_rejects`` in the shared folder that is
+    specific to ``data_dir``, and returned as read back from there.
     """
     d = dated_usage(spark, data_dir)
     rejects = d.filter(~is_missing("Date_text") & F.col("Date").isNull()).select(
         "usage_id", "ingested_at", "export_file", "Date_text"
     )
-    path = quarantine_path or output_dir(spark, "quarantine", "usage_date_rejects")
+    path = quarantine_path or input_output_dir(spark, data_dir, "quarantine", "usage_date_rejects")
     rejects.write.mode("overwrite").parquet(path)
     return spark.read.parquet(path)
 

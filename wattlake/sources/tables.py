@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import os
 import tempfile
 import uuid
@@ -39,6 +40,16 @@ def output_dir(spark: SparkSession, *parts: str) -> str:
     return "/".join([shared_dir(spark), "wattlake", *parts])
 
 
+def input_output_dir(spark: SparkSession, data_dir: str, *parts: str) -> str:
+    """A stable folder for one job's output over one input directory.
+
+    Re-running the job on the same input reuses (and replaces) its output;
+    another input directory never shares it.
+    """
+    digest = hashlib.sha1(data_dir.rstrip("/").encode("utf-8")).hexdigest()[:16]
+    return output_dir(spark, *parts, digest)
+
+
 def fresh_output_dir(spark: SparkSession, *parts: str) -> str:
     """A not-yet-used folder under ``output_dir`` for one run of a job."""
     return output_dir(spark, *parts, uuid.uuid4().hex)
