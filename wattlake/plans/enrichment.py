@@ -155,12 +155,16 @@ def enriched_write_by_month(
 
     Rows with a NULL Date go to the partition whose month is NULL.  Writing
     again replaces the months it writes (dynamic partition overwrite).  The
-    counts are read back from the written table.
+    rows are rebalanced by month first, so AQE splits a month holding a large
+    share of the rows across tasks and merges small ones, which bounds both
+    skew and the number of files.  The counts are read back from the written
+    table.
     """
     full = enriched_usage(spark, data_dir, folder, pass_through=True).withColumn("month", _month_col())
     path = table_path or input_output_dir(spark, data_dir, "tables", "enriched_by_month")
     (
-        full.write.mode("overwrite")
+        full.hint("rebalance", "month")
+        .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy("month")
         .parquet(path)

@@ -35,6 +35,20 @@ def shared_dir(spark: SparkSession) -> str:
     raise RuntimeError("set spark.checkpoint.dir to a folder shared by all executors")
 
 
+def materialize(df: DataFrame) -> DataFrame:
+    """Write a small derived frame to the shared checkpoint folder and read it from there.
+
+    Used for fixed-size side inputs that would otherwise be recomputed by
+    every query or micro-batch that reads them; it also cuts their lineage,
+    so a lost executor never forces the source to be parsed again.
+    """
+    spark = df.sparkSession
+    d = shared_dir(spark)
+    if spark.sparkContext.getCheckpointDir() is None:
+        spark.sparkContext.setCheckpointDir(d)
+    return df.checkpoint(eager=True)
+
+
 def output_dir(spark: SparkSession, *parts: str) -> str:
     """A folder under the shared folder for one named output, e.g. ('tables', 'enriched')."""
     return "/".join([shared_dir(spark), "wattlake", *parts])

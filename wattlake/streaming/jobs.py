@@ -28,6 +28,7 @@ from wattlake.operators.dedup import latest_per_key
 from wattlake.operators.joins import bounded_broadcast, left_join
 from wattlake.sources.csv_files import literal_path, read_csv_text
 from wattlake.sources.score_folder import folder_files
+from wattlake.sources.tables import materialize
 
 BATCH_PARTITION = "batch"
 
@@ -86,12 +87,13 @@ def enrich_usage_stream(
     """Enrich usage lines as they arrive, with the catalog and score rows as static side inputs.
 
     Each line is mapped, keyed and joined exactly as in the batch
-    enrichment; both side inputs are counted and broadcast, so a micro-batch
-    never shuffles.
+    enrichment.  Both side inputs are materialized once in the shared
+    checkpoint folder (not re-parsed per micro-batch), counted and
+    broadcast, so a micro-batch never shuffles.
     """
-    mapped = apply_catalog(usage_stream, catalog).withColumn("AIE_name", last_segment("HF_URL"))
+    mapped = apply_catalog(usage_stream, materialize(catalog)).withColumn("AIE_name", last_segment("HF_URL"))
     left = mapped.withColumn("Date", parse_timestamp_text("Date"))
-    enriched = left_join(left, bounded_broadcast(scores), "AIE_name", "model_name", null_safe=null_safe)
+    enriched = left_join(left, bounded_broadcast(materialize(scores)), "AIE_name", "model_name", null_safe=null_safe)
     return append_stream(enriched, sink, checkpoint, continuous)
 
 
