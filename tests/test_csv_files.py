@@ -44,3 +44,17 @@ def test_schema_is_imposed_strictly(spark, scratch):
 
 def test_header_names():
     assert pandas_style_names(["", "a", "a", None, "a"]) == ["Unnamed: 0", "a", "a.1", "Unnamed: 3", "a.2"]
+
+
+def test_split_reading_of_a_large_file(spark, scratch):
+    lines = ["b,a"] + [f"{i},{i * 2}" for i in range(200_000)]
+    write(scratch, "big.csv", "\n".join(lines) + "\n")
+    write(scratch, "small.csv", "a,b\n-1,-2\n")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "262144")
+    try:
+        df = read_csv(spark, scratch, multi_line=False)
+        assert df.rdd.getNumPartitions() > 2
+        assert df.count() == 200_001
+        assert df.filter("a = 2 * b").count() == 200_000 and df.filter("a = -1 AND b = -2").count() == 1
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")

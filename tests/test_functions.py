@@ -60,3 +60,20 @@ def test_freshness_report(spark, as_of, expected):
     assert (r.message is None) is expected
     empty = freshness_report(df.limit(0), "Date", as_of).collect()[0]
     assert empty.has_current_month_data is False and "Date" in empty.message
+
+
+def test_split_columns(spark):
+    from wattlake.operators.split import split_columns
+
+    df = spark.createDataFrame([("a/b",), ("a",), ("a/",), (None,), ("a/b/c",)], "model string")
+    with pytest.raises(Exception, match="more than one"):
+        split_columns(df, "model").collect()
+    loose = {r.model: (r.Company, r.model_name) for r in split_columns(df, "model", strict=False).collect()}
+    assert loose == {"a/b": ("a", "b"), "a": ("a", None), "a/": ("a", ""), None: (None, None), "a/b/c": ("a", "b")}
+
+
+def test_parse_timestamp_with_formats(spark):
+    from wattlake.functions.dates import parse_timestamp
+
+    got = one_col(spark, ["2026-01-05", "01/05/2026", "junk"], lambda c: parse_timestamp(c, ["yyyy-MM-dd", "MM/dd/yyyy"]))
+    assert got == [dt.datetime(2026, 1, 5), dt.datetime(2026, 1, 5), None]

@@ -67,6 +67,21 @@ def parse_date_text(c: Column | str, month_first_fallback: bool = False) -> Colu
     return F.coalesce(iso, parse_month_first_date(c))
 
 
+def parse_timestamp(c: Column | str, formats: list[str] | None = None) -> Column:
+    """Text to ``timestamp_ntz``: the strict ISO rule, or the first of ``formats`` that parses.
+
+    ``formats`` are Spark datetime patterns tried in order (for example
+    ``["yyyy-MM-dd", "MM/dd/yyyy"]``); text that none of them parses is NULL.
+    Pattern parsing goes through the session time zone, so in a zone other
+    than UTC a local time inside a daylight-saving gap is shifted.
+    """
+    if not formats:
+        return parse_timestamp_text(c)
+    c = _col(c)
+    text = F.regexp_replace(c, _EDGE_SPACE, "")
+    return F.coalesce(*[F.try_to_timestamp(text, F.lit(f)).cast("timestamp_ntz") for f in formats])
+
+
 def _as_date(as_of) -> _dt.date | None:
     if as_of is None:
         return None

@@ -18,7 +18,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wattlake.functions.dates import parse_timestamp_text
-from wattlake.operators.catalog import catalog_with_keys
+from wattlake.functions.text import last_segment
+from wattlake.operators.catalog import apply_catalog, catalog_with_keys
 from wattlake.operators.joins import bounded_broadcast, left_join
 from wattlake.operators.profile import profile_table
 from wattlake.operators.publish import publish_table, read_current
@@ -69,6 +70,17 @@ def enrich(usage_keyed: DataFrame, scores: DataFrame, null_safe: bool = True) ->
     return left_join(left, bounded_broadcast(scores), "AIE_name", "model_name", null_safe=null_safe)
 
 
+def enrich_usage(usage: DataFrame, scores: DataFrame, catalog: DataFrame, null_safe: bool = True) -> DataFrame:
+    """Map usage lines through the catalog, key them by their URL's last segment, and attach scores.
+
+    ``scores`` is a stacked score table with score_file_id, score_row_no and
+    model_name (``folder_scores``); every matching score row is attached to
+    each usage line and lines without a match stay once.
+    """
+    keyed = apply_catalog(usage, catalog).withColumn("AIE_name", last_segment("HF_URL"))
+    return enrich(keyed, scores, null_safe)
+
+
 def enriched_usage(
     spark: SparkSession,
     data_dir: str,

@@ -72,16 +72,26 @@ def literal_path(uri: str) -> str:
     return re.sub(r"([\\\[\]{}*?])", r"\\\1", decoded)
 
 
-def _reader(spark: SparkSession, header: bool):
-    return spark.read.options(**CSV_READ_OPTIONS).option("header", str(header).lower())
+def _reader(spark: SparkSession, header: bool, multi_line: bool = True, storage_options: dict | None = None):
+    reader = spark.read.options(**CSV_READ_OPTIONS)
+    if storage_options:
+        reader = reader.options(**storage_options)
+    return reader.option("header", str(header).lower()).option("multiLine", str(multi_line).lower())
 
 
-def _first_records(spark: SparkSession, paths: list[str] | str, width: int) -> list:
+def _first_records(spark: SparkSession, paths: list[str] | str, width: int, multi_line: bool, storage_options: dict | None) -> list:
     wide = T.StructType([T.StructField(f"c{i}", T.StringType()) for i in range(width + 1)])
-    raw = _reader(spark, header=False).schema(wide).csv(paths)
+    raw = _reader(spark, header=False, multi_line=multi_line, storage_options=storage_options).schema(wide).csv(paths)
     order = F.monotonically_increasing_id()
     cols = F.array(*[F.col(f"c{i}") for i in range(width + 1)])
-    firsts = raw.select(F.col("_metadata.file_path").alias("path"), order.alias("_order"), cols.alias("_cells"))
+    firsts = raw.select(
+        F.col("_metadata.file_path").alias("path"),
+        F.col("_metadata.file_block_start").alias("_start"),
+        order.alias("_order"),
+        cols.alias("_cells"),
+    )
+    # Only the block at offset 0 holds a file's header; within it, rows keep read order.
+    firsts = firsts.filter(F.col("_start") == 0)
     return firsts.groupBy("path").agg(F.min_by("_cells", "_order").alias("_cells")).collect()
 
 
@@ -90,6 +100,8 @@ def discover_headers(
     paths: list[str] | str,
     max_columns: int = MAX_HEADER_COLUMNS,
     start_columns: int = 32,
+    multi_line: bool = True,
+    storage_options: dict | None = None,
 ) -> dict[str, list[str]]:
     """Header names of every file, keyed by a scan path for the file.
 
@@ -100,7 +112,7 @@ def discover_headers(
     """
     width = min(start_columns, max_columns)
     while True:
-        rows = _first_records(spark, paths, width)
+        rows = _first_records(spark, paths, width, multi_line, storage_options)
         overflow = any(r["_cells"][width] is not None for r in rows)
         if not overflow:
             break
@@ -116,11 +128,19 @@ def discover_headers(
     return headers
 
 
-def _scan_group(spark: SparkSession, paths: list[str], names: list[str], source_col: str | None) -> DataFrame:
+def _scan_group(
+    spark: SparkSession,
+    paths: list[str],
+    names: list[str],
+    source_col: str | None,
+    multi_line: bool,
+    storage_options: dict | None,
+) -> DataFrame:
     schema = T.StructType([T.StructField(f"c{i}", T.StringType()) for i in range(len(names))] + [T.StructField(_SPARE, T.StringType())])
-    df = _reader(spark, header=True).option("enforceSchema", "true").schema(schema).csv(paths)
+    reader = _reader(spark, header=True, multi_line=multi_line, storage_options=storage_options)
+    df = reader.option("enforceSchema", "true").schema(schema).csv(paths)
     df = fail_when(df, F.col(_SPARE).isNotNull(), F.concat(F.lit("CSV row longer than its header in "), F.col("_metadata.file_path")))
-    cols = [null_if_missing(F.col(f"c{i}")).alias(n) for i, n in enumerate(names)]
+    cols = [null_if_missing(F.col(f"c{i}")).alias(n) for i, n in enumerate(names) if n != source_col]
     if source_col:
         cols.append(strip_extension(file_name_of(F.col("_metadata.file_path"))).alias(source_col))
     return df.select(*cols)
@@ -131,19 +151,29 @@ def read_csv_text(
     paths: list[str] | str,
     source_col: str | None = None,
     headers: dict[str, list[str]] | None = None,
+    multi_line: bool = True,
+    storage_options: dict | None = None,
 ) -> DataFrame:
     """Read CSV files as text cells, each file under its own header, stacked by name.
 
     ``source_col`` adds the file name without its last extension.  Known
-    ``headers`` (path -> names) skip the discovery pass.
+    ``headers`` (path -> names) skip the discovery pass.  With
+    ``multi_line=False`` large files are split across tasks; use it only
+    when no quoted field holds a line break.  ``storage_options`` are
+    passed to the file system, e.g. ``{"fs.s3a.endpoint": "https://..."}``
+    for an S3-compatible store.
     """
-    found = headers if headers is not None else discover_headers(spark, paths)
+    found = headers if headers is not None else discover_headers(
+        spark, paths, multi_line=multi_line, storage_options=storage_options
+    )
     if not found:
         raise FileNotFoundError(f"no CSV file found at {paths}")
     groups: dict[tuple[str, ...], list[str]] = {}
     for path, names in found.items():
         groups.setdefault(tuple(names), []).append(path)
-    parts = [_scan_group(spark, sorted(ps), list(names), source_col) for names, ps in groups.items()]
+    parts = [
+        _scan_group(spark, sorted(ps), list(names), source_col, multi_line, storage_options) for names, ps in groups.items()
+    ]
     return union_by_name(parts)
 
 
@@ -164,6 +194,8 @@ def read_csv(
     schema: dict[str, str] | None = None,
     infer_types: bool = True,
     source_col: str | None = None,
+    multi_line: bool = True,
+    storage_options: dict | None = None,
 ) -> DataFrame:
     """Read headered CSV files like a dataframe library's reader, on Spark.
 
@@ -171,7 +203,7 @@ def read_csv(
     rules (missing or misfit cells become NULL); otherwise, with
     ``infer_types``, types are inferred over all files together.
     """
-    text = read_csv_text(spark, paths, source_col=source_col)
+    text = read_csv_text(spark, paths, source_col=source_col, multi_line=multi_line, storage_options=storage_options)
     if schema is not None:
         return text.select(
             *[
@@ -184,4 +216,28 @@ def read_csv(
     return text
 
 
-__all__ = ["MISSING_TOKENS", "discover_headers", "read_csv", "read_csv_text", "pandas_style_names", "infer_and_convert"]
+def read_csv_folder(
+    spark: SparkSession,
+    pattern: str,
+    source_col: str = "type",
+    infer_types: bool = True,
+    storage_options: dict | None = None,
+) -> DataFrame:
+    """Read every CSV file matching ``pattern``, each with its own header, tagged with its file name.
+
+    Files are stacked by column name (a column a file lacks is NULL) and the
+    tag column holds the file name without its last extension, replacing a
+    file column of that name.  No matching file is an error.
+    """
+    return read_csv(spark, pattern, infer_types=infer_types, source_col=source_col, storage_options=storage_options)
+
+
+__all__ = [
+    "MISSING_TOKENS",
+    "discover_headers",
+    "infer_and_convert",
+    "pandas_style_names",
+    "read_csv",
+    "read_csv_folder",
+    "read_csv_text",
+]
