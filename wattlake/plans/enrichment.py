@@ -28,7 +28,7 @@ from wattlake.plans import DEFAULT_AS_OF, DEFAULT_SCORE_FOLDER
 from wattlake.plans.scores import score_files, stack_scores
 from wattlake.plans.usage import catalog, keyed_usage
 from wattlake.sources.score_folder import folder_files, require_files
-from wattlake.sources.tables import input_output_dir
+from wattlake.sources.tables import input_output_dir, materialize
 
 ENRICHED_COLUMNS = [
     "usage_id",
@@ -194,18 +194,14 @@ def monthly_usage_energy_run(
 ) -> DataFrame:
     """The monthly job: read usage and the score folder, map, join, publish, report freshness.
 
-    All or nothing: the catalog keys and the folder's score files are
-    validated before anything is written, and the enriched table becomes
-    visible only after its write succeeded.  Running again on the same
+    All or nothing: the catalog keys are checked and the folder's score
+    files are parsed and checked (materialized once in the shared folder)
+    before anything is written, and the enriched table becomes visible only
+    after its write succeeded.  Running again on the same
     inputs publishes the same rows.  Returns the freshness row for ``as_of``.
     """
-    from wattlake.plans.scores import stack_scores as _stack
-
-    cat = catalog_with_keys(catalog(spark, data_dir))
-    cat.select("Model").count()
-    selected = require_files(folder_files(score_files(spark, data_dir), folder), f"folder {folder!r}")
-    _stack(selected).select("file_id").count()
-    scores = folder_scores(spark, data_dir, folder, pass_through=True)
+    catalog_with_keys(catalog(spark, data_dir)).select("Model").count()
+    scores = materialize(folder_scores(spark, data_dir, folder, pass_through=True))
     full = enrich(keyed_usage(spark, data_dir), scores)
     base = table_path or input_output_dir(spark, data_dir, "tables", "enriched_usage")
     publish_table(full, base)
