@@ -6,6 +6,7 @@ import csv
 import io
 
 import pandas as pd
+from pyspark.sql import functions as F
 import pytest
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
@@ -90,3 +91,29 @@ def test_stacked_scores_match_brute_force(spark, sf001):
 def test_listing_requires_a_file(spark, sf0001):
     with pytest.raises(FileNotFoundError):
         scores.score_folder_listing(spark, sf0001, folder="energy_score_data_13_26")
+
+
+def test_score_folder_read_from_storage(spark, scratch):
+    import os
+
+    from wattlake.sources.score_folder import folder_files, read_file_bodies
+
+    folder = os.path.join(scratch, "energy_score_data_02_26")
+    os.makedirs(os.path.join(folder, "archive"))
+    # Made-up score files: two task files, a lock file, an upper-case copy and an archived copy.
+    files = {
+        "reasoning.csv": "model,total_gpu_energy_wh\nvelox/r-1,1.5\n",
+        "Image Generation (1).csv": "energy_score,model\n3,pica/img\n",
+        ".~lock.reasoning.csv#": "lock\n",
+        "TEXT.CSV": "model\nx/y\n",
+        "archive/reasoning.csv": "model\nold/one\n",
+    }
+    for name, body in files.items():
+        with open(os.path.join(folder, name), "w", encoding="utf-8") as f:
+            f.write(body)
+    bodies = read_file_bodies(spark, folder, pattern="*")
+    names = sorted(r.file_name for r in folder_files(bodies, "energy_score_data_02_26").collect())
+    assert names == ["Image Generation (1).csv", "reasoning.csv"]
+    selected = folder_files(bodies, "energy_score_data_02_26").withColumn("file_id", F.monotonically_increasing_id())
+    got = sorted((r.type, r.model, r.model_name) for r in stack_scores(selected).collect())
+    assert got == [("Image Generation (1)", "pica/img", "img"), ("reasoning", "velox/r-1", "r-1")]
