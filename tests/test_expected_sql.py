@@ -1,4 +1,4 @@
-"""Each job that SQL can state matches its DuckDB reference query on the test tables."""
+"""Each job that SQL can state matches its DuckDB query of the expected result on the test tables."""
 
 from __future__ import annotations
 
@@ -32,7 +32,7 @@ def duck_rows(data_dir: str, sql: str):
 
 @pytest.mark.parametrize("sql_file", SQL_FILES, ids=[p.stem for p in SQL_FILES])
 @pytest.mark.parametrize("which", ["sf0.01", "odd"])
-def test_job_matches_reference_sql(spark, data_root, sql_file, which):
+def test_job_matches_expected_sql(spark, data_root, sql_file, which):
     data_dir = f"{data_root}/{which}"
     got = job(sql_file.stem)(spark, data_dir)
     expected = duck_rows(data_dir, sql_file.read_text())

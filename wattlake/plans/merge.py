@@ -22,7 +22,7 @@ _POINTER = "_CURRENT"
 
 
 def export_order(usage: DataFrame, file_col: str = "export_file", ts_col: str = "ingested_at") -> list[str]:
-    """Export names in order of their earliest line (one small row per export reaches the driver)."""
+    """Export names in order of their earliest line (one small row per export reaches the Spark driver)."""
     firsts = usage.groupBy(file_col).agg(F.min(ts_col).alias("_first"))
     return [r[file_col] for r in firsts.orderBy("_first", file_col).collect()]
 

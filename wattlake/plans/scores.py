@@ -58,7 +58,7 @@ def score_files(spark: SparkSession, data_dir: str) -> DataFrame:
 def pass_through_names(parsed: DataFrame) -> list[str]:
     """Distinct header names of parsed files, in first-seen (file_id, position) order.
 
-    Only header names reach the driver: a small, data-independent list.
+    Only header names reach the Spark driver: a small, data-independent list.
     Names that the stacked table derives itself are left out.
     """
     heads = csv_headers(parsed, ["file_id"])

@@ -107,7 +107,7 @@ def discover_headers(
 
     One distributed scan keeps the first record of each file (a file is read
     whole by one task, so record order within it is read order); only the
-    header rows reach the driver.  The scan starts narrow and is repeated
+    header rows reach the Spark driver.  The scan starts narrow and is repeated
     wider only when some header fills every column it read.
     """
     width = min(start_columns, max_columns)
