@@ -58,3 +58,10 @@ def test_split_reading_of_a_large_file(spark, scratch):
         assert df.filter("a = 2 * b").count() == 200_000 and df.filter("a = -1 AND b = -2").count() == 1
     finally:
         spark.conf.unset("spark.sql.files.maxPartitionBytes")
+
+
+def test_same_header_reads_one_header(spark, scratch):
+    for i in range(3):
+        write(scratch, f"day{i}.csv", f"k,v\n{i},x{i}\n")
+    got = sorted(tuple(r) for r in read_csv(spark, scratch, same_header=True, source_col="source").collect())
+    assert got == [(0, "x0", "day0"), (1, "x1", "day1"), (2, "x2", "day2")]

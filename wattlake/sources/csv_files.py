@@ -128,6 +128,15 @@ def discover_headers(
     return headers
 
 
+def list_files(spark: SparkSession, paths: list[str] | str, storage_options: dict | None = None) -> list[str]:
+    """Scan paths of the files under ``paths``; file contents are not read."""
+    reader = spark.read.format("binaryFile")
+    if storage_options:
+        reader = reader.options(**storage_options)
+    listed = reader.load(paths).select("path")
+    return sorted(literal_path(r["path"]) for r in listed.collect())
+
+
 def _scan_group(
     spark: SparkSession,
     paths: list[str],
@@ -153,6 +162,7 @@ def read_csv_text(
     headers: dict[str, list[str]] | None = None,
     multi_line: bool = True,
     storage_options: dict | None = None,
+    same_header: bool = False,
 ) -> DataFrame:
     """Read CSV files as text cells, each file under its own header, stacked by name.
 
@@ -161,11 +171,20 @@ def read_csv_text(
     ``multi_line=False`` large files are split across tasks; use it only
     when no quoted field holds a line break.  ``storage_options`` are
     passed to the file system, e.g. ``{"fs.s3a.endpoint": "https://..."}``
-    for an S3-compatible store.
+    for an S3-compatible store.  ``same_header=True`` promises that every
+    file has the same header: it is read from one file only and the data is
+    scanned once, which suits large folders of uniform exports.
     """
-    found = headers if headers is not None else discover_headers(
-        spark, paths, multi_line=multi_line, storage_options=storage_options
-    )
+    if headers is not None:
+        found = headers
+    elif same_header:
+        files = list_files(spark, paths, storage_options)
+        if not files:
+            raise FileNotFoundError(f"no CSV file found at {paths}")
+        names = next(iter(discover_headers(spark, files[0], multi_line=multi_line, storage_options=storage_options).values()))
+        found = {f: names for f in files}
+    else:
+        found = discover_headers(spark, paths, multi_line=multi_line, storage_options=storage_options)
     if not found:
         raise FileNotFoundError(f"no CSV file found at {paths}")
     groups: dict[tuple[str, ...], list[str]] = {}
@@ -196,6 +215,7 @@ def read_csv(
     source_col: str | None = None,
     multi_line: bool = True,
     storage_options: dict | None = None,
+    same_header: bool = False,
 ) -> DataFrame:
     """Read headered CSV files like a dataframe library's reader, on Spark.
 
@@ -203,7 +223,9 @@ def read_csv(
     rules (missing or misfit cells become NULL); otherwise, with
     ``infer_types``, types are inferred over all files together.
     """
-    text = read_csv_text(spark, paths, source_col=source_col, multi_line=multi_line, storage_options=storage_options)
+    text = read_csv_text(
+        spark, paths, source_col=source_col, multi_line=multi_line, storage_options=storage_options, same_header=same_header
+    )
     if schema is not None:
         return text.select(
             *[
