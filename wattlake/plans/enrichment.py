@@ -182,7 +182,7 @@ def enriched_write_by_month(
         .parquet(path)
     )
     back = spark.read.schema(full.schema).parquet(path)
-    return back.groupBy("month").agg(F.count(F.lit(1)).alias("n_rows"))
+    return materialize(back.groupBy("month").agg(F.count(F.lit(1)).alias("n_rows")))
 
 
 def monthly_usage_energy_run(

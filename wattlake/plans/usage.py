@@ -11,6 +11,7 @@ from wattlake.operators.catalog import apply_catalog, catalog_with_keys, set_whe
 from wattlake.operators.dedup import duplicate_groups, latest_per_key
 from wattlake.operators.joins import bounded_broadcast
 from wattlake.operators.profile import profile_table
+from wattlake.operators.publish import publish_table
 from wattlake.operators.quality import month_presence
 from wattlake.plans import DEFAULT_AS_OF
 from wattlake.sources.tables import input_output_dir, read_table
@@ -112,18 +113,18 @@ def unmapped_deployments(spark: SparkSession, data_dir: str) -> DataFrame:
 def usage_date_rejects(spark: SparkSession, data_dir: str, quarantine_path: str | None = None) -> DataFrame:
     """Quarantine usage lines whose Date text is present but does not parse.
 
-    The rejected lines are written (replacing an earlier quarantine) to
-    ``quarantine_path``, by default a folder under
+    The rejected lines are published as a new version of the quarantine
+    table at ``quarantine_path`` (by default a folder under
     ``wattlake/quarantine/usage_date_rejects`` in the shared folder that is
-    specific to ``data_dir``, and returned as read back from there.
+    specific to ``data_dir``), which then replaces the earlier version for
+    readers, and returned as read back from that version.
     """
     d = dated_usage(spark, data_dir)
     rejects = d.filter(~is_missing("Date_text") & F.col("Date").isNull()).select(
         "usage_id", "ingested_at", "export_file", "Date_text"
     )
     path = quarantine_path or input_output_dir(spark, data_dir, "quarantine", "usage_date_rejects")
-    rejects.write.mode("overwrite").parquet(path)
-    return spark.read.parquet(path)
+    return spark.read.parquet(publish_table(rejects, path))
 
 
 def duplicate_usage_lines(spark: SparkSession, data_dir: str) -> DataFrame:
