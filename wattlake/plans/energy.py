@@ -71,3 +71,31 @@ def energy_readings_freshness(spark: SparkSession, data_dir: str, as_of=DEFAULT_
     """Whether any reading falls in the month of ``as_of``, and how many do."""
     ts = energy(spark, data_dir).select(parse_timestamp_text(null_if_missing(F.col("ts"))).alias("ts"))
     return month_presence(ts, "ts", as_of, flag="has_month_data", count="n_readings_in_month")
+
+
+def energy_site_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Facility energy and carbon per site and reading month, from the typed meter readings.
+
+    Per site and month ('yyyy-MM' of ts; readings without a parseable ts
+    form a NULL month): n_readings; it_kwh, the summed node energy;
+    facility_kwh, each reading's energy times its PUE, summed over readings
+    that have both; carbon_kg, facility energy times the grid intensity
+    (g/kWh) over readings that have all three, in kilograms; and
+    renewable_share, the share of readings flagged renewable among those
+    with a flag.  Missing or invalid cells drop out of the sums they feed.
+    One grouped pass with map-side partial sums.
+    """
+    typed = energy_rows_with_schema(spark, data_dir)
+    facility = F.col("energy_kwh") * F.col("pue")
+    carbon = facility * F.col("carbon_g_per_kwh") / F.lit(1000.0)
+    return (
+        typed.withColumn("month", F.date_format("ts", "yyyy-MM"))
+        .groupBy("site", "month")
+        .agg(
+            F.count(F.lit(1)).alias("n_readings"),
+            F.sum("energy_kwh").alias("it_kwh"),
+            F.sum(facility).alias("facility_kwh"),
+            F.sum(carbon).alias("carbon_kg"),
+            F.avg(F.col("renewable").cast("double")).alias("renewable_share"),
+        )
+    )

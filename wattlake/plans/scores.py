@@ -171,3 +171,58 @@ def score_folder_freshness(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_
         F.col("_latest.month").alias("latest_month"),
         "has_as_of_folder",
     )
+
+
+def score_snapshot_changes(
+    spark: SparkSession,
+    data_dir: str,
+    old_folder: str = "energy_score_data_01_26",
+    new_folder: str = DEFAULT_SCORE_FOLDER,
+) -> DataFrame:
+    """What changed between two monthly score downloads, per task type and model.
+
+    One row per (type, model) present in either folder, NULL model as a
+    value of its own: record counts and the least and greatest
+    total_gpu_energy_wh in each folder, and status 'added' (only in the new
+    folder), 'removed' (only in the old one), 'changed' (counts or energy
+    range differ) or 'unchanged'.  One grouped pass over both folders'
+    stacked rows, combined map side, so no join of the two snapshots.
+    """
+    files = score_files(spark, data_dir)
+    both = files.filter(F.col("folder").isin(old_folder, new_folder))
+    both = require_files(
+        both.filter(is_selected_file(F.col("folder"), F.col("file_name"))), f"folders {old_folder!r}, {new_folder!r}"
+    )
+    stacked = stack_scores(both)
+    is_old, is_new = F.col("folder") == old_folder, F.col("folder") == new_folder
+    energy = F.col("total_gpu_energy_wh")
+    per = stacked.groupBy("type", "model").agg(
+        F.count_if(is_old).alias("n_old"),
+        F.count_if(is_new).alias("n_new"),
+        F.min(F.when(is_old, energy)).alias("old_min_wh"),
+        F.max(F.when(is_old, energy)).alias("old_max_wh"),
+        F.min(F.when(is_new, energy)).alias("new_min_wh"),
+        F.max(F.when(is_new, energy)).alias("new_max_wh"),
+    )
+    same = (
+        (F.col("n_old") == F.col("n_new"))
+        & F.col("old_min_wh").eqNullSafe(F.col("new_min_wh"))
+        & F.col("old_max_wh").eqNullSafe(F.col("new_max_wh"))
+    )
+    status = (
+        F.when(F.col("n_old") == 0, F.lit("added"))
+        .when(F.col("n_new") == 0, F.lit("removed"))
+        .when(same, F.lit("unchanged"))
+        .otherwise(F.lit("changed"))
+    )
+    return per.select(
+        "type",
+        "model",
+        F.col("n_old").cast("bigint"),
+        F.col("n_new").cast("bigint"),
+        "old_min_wh",
+        "old_max_wh",
+        "new_min_wh",
+        "new_max_wh",
+        status.alias("status"),
+    )
