@@ -42,3 +42,17 @@ def test_month_flag_stream(spark, sf0001, scratch):
     jobs.month_flag_stream(jobs.file_stream(spark, landing, u.schema), "Date", "2026-02-15", f"{scratch}/r", f"{scratch}/ck")
     r = spark.read.parquet(f"{scratch}/r").collect()
     assert [tuple(x) for x in r] == [tuple(x) for x in usage.usage_has_month_data(spark, sf0001).collect()]
+
+
+def test_upsert_stream_compacts(spark, sf0001, scratch):
+    from wattlake.operators.publish import current_version
+
+    u = usage.usage(spark, sf0001)
+    landing, table, ck = f"{scratch}/landing", f"{scratch}/table", f"{scratch}/ck"
+    land(spark, u, landing, 5)
+    jobs.upsert_stream(jobs.file_stream(spark, landing, u.schema), "usage_id", "ingested_at", table, ck, compact_every=2)
+    base = spark.read.parquet(current_version(spark, f"{table}/base"))
+    assert base.agg({"_through_batch": "max"}).collect()[0][0] == 3
+    assert base.count() == base.select("usage_id").distinct().count()
+    got = jobs.read_keyed_table(spark, table, "usage_id", "ingested_at").select(*u.columns)
+    assert spark_rows(got) == spark_rows(usage.usage_export_upsert(spark, sf0001))

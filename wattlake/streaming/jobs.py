@@ -26,9 +26,10 @@ from wattlake.functions.text import last_segment
 from wattlake.operators.catalog import apply_catalog
 from wattlake.operators.dedup import latest_per_key
 from wattlake.operators.joins import bounded_broadcast, left_join
+from wattlake.operators.publish import current_version, publish_table
 from wattlake.sources.csv_files import literal_path, read_csv_text
 from wattlake.sources.score_folder import folder_files
-from wattlake.sources.tables import materialize
+from wattlake.sources.tables import materialize, path_exists
 
 BATCH_PARTITION = "batch"
 
@@ -104,20 +105,57 @@ def upsert_stream(
     table: str,
     checkpoint: str,
     continuous: bool = False,
+    compact_every: int = 8,
 ) -> StreamingQuery:
     """Keep the current row per ``key`` (greatest ``order_col``) from a stream of revisions.
 
-    Each micro-batch is reduced to its latest row per key and stored as one
-    batch of a merge-on-read table; ``read_keyed_table`` resolves the current
-    row per key across batches.  Late lines are applied however late they
-    arrive, and replaying a micro-batch changes nothing.
+    The keyed table is a compacted base (one row per key) plus the
+    micro-batches written since: each micro-batch is reduced to its latest
+    row per key and stored under ``batch=<id>``; every ``compact_every``
+    batches the base and the newer batches are merged into a new base,
+    published atomically with the last batch id it holds.  Late lines are
+    applied however late they arrive, and replaying a micro-batch changes
+    nothing, since the greatest ``order_col`` per key wins either way.
     """
-    return batch_stream(stream, table, checkpoint, lambda b, _: latest_per_key(b, key, order_col), continuous)
+    deltas = f"{table.rstrip('/')}/deltas"
+    base = f"{table.rstrip('/')}/base"
 
+    def write(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        latest_per_key(batch, key, order_col).write.mode("overwrite").parquet(f"{deltas}/{BATCH_PARTITION}={batch_id}")
+        if compact_every and (batch_id + 1) % compact_every == 0:
+            merged = read_keyed_table(spark, table, key, order_col, up_to=batch_id)
+            publish_table(merged.withColumn("_through_batch", F.lit(batch_id)), base)
+
+    writer = stream.writeStream.outputMode("append").option("checkpointLocation", checkpoint).foreachBatch(write)
+    return _run(writer, continuous)
 
-def read_keyed_table(spark: SparkSession, table: str, key: str, order_col: str) -> DataFrame:
-    """The current row per key of a table written by ``upsert_stream``."""
-    return latest_per_key(read_batches(spark, table), key, order_col)
+
+def read_keyed_table(spark: SparkSession, table: str, key: str, order_col: str, up_to: int | None = None) -> DataFrame:
+    """The current row per key of a table written by ``upsert_stream``.
+
+    Reads the latest compacted base and the micro-batches after it (up to
+    ``up_to`` when given) and keeps the greatest ``order_col`` per key.
+    """
+    deltas = f"{table.rstrip('/')}/deltas"
+    base_path = f"{table.rstrip('/')}/base"
+    version = current_version(spark, base_path)
+    parts = []
+    through = -1
+    if version is not None:
+        b = spark.read.parquet(version)
+        through = b.agg(F.max("_through_batch")).collect()[0][0]
+        through = -1 if through is None else through
+        parts.append(b.drop("_through_batch"))
+    if path_exists(spark, deltas):
+        d = spark.read.parquet(deltas).filter(F.col(BATCH_PARTITION) > through)
+        if up_to is not None:
+            d = d.filter(F.col(BATCH_PARTITION) <= up_to)
+        parts.append(d.drop(BATCH_PARTITION))
+    if not parts:
+        raise FileNotFoundError(f"no keyed table at {table}")
+    rows = parts[0] if len(parts) == 1 else parts[0].unionByName(parts[1])
+    return latest_per_key(rows, key, order_col)
 
 
 def month_flag_stream(
