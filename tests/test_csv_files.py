@@ -65,3 +65,14 @@ def test_same_header_reads_one_header(spark, scratch):
         write(scratch, f"day{i}.csv", f"k,v\n{i},x{i}\n")
     got = sorted(tuple(r) for r in read_csv(spark, scratch, same_header=True, source_col="source").collect())
     assert got == [(0, "x0", "day0"), (1, "x1", "day1"), (2, "x2", "day2")]
+
+
+def test_folder_tags_replace_a_file_column(spark, scratch):
+    from wattlake.sources.csv_files import read_csv_folder, with_source_name
+
+    write(scratch, "reasoning.v2.csv", "model,type\na/b,old\n")
+    write(scratch, "text generation (1).csv", "model\nc/d\n")
+    got = sorted(tuple(r) for r in read_csv_folder(spark, scratch).select("model", "type").collect())
+    assert got == [("a/b", "reasoning.v2"), ("c/d", "text generation (1)")]
+    raw = spark.read.option("header", "true").csv(os.path.join(scratch, "reasoning.v2.csv"))
+    assert [r.type for r in with_source_name(raw).collect()] == ["reasoning.v2"]

@@ -238,12 +238,24 @@ def read_csv(
     return text
 
 
+def with_source_name(df: DataFrame, name: str = "type") -> DataFrame:
+    """Tag each row of a file-backed DataFrame with its file name minus the last extension.
+
+    Works on a frame read by any file source (the tag comes from
+    ``_metadata.file_path``, decoded, '+' kept); a column called ``name`` is
+    replaced.  Apply it directly on the scan, before any union.
+    """
+    tag = strip_extension(file_name_of(F.col("_metadata.file_path")))
+    return df.withColumn(name, tag)
+
+
 def read_csv_folder(
     spark: SparkSession,
     pattern: str,
     source_col: str = "type",
     infer_types: bool = True,
     storage_options: dict | None = None,
+    same_header: bool = False,
 ) -> DataFrame:
     """Read every CSV file matching ``pattern``, each with its own header, tagged with its file name.
 
@@ -251,7 +263,14 @@ def read_csv_folder(
     tag column holds the file name without its last extension, replacing a
     file column of that name.  No matching file is an error.
     """
-    return read_csv(spark, pattern, infer_types=infer_types, source_col=source_col, storage_options=storage_options)
+    return read_csv(
+        spark,
+        pattern,
+        infer_types=infer_types,
+        source_col=source_col,
+        storage_options=storage_options,
+        same_header=same_header,
+    )
 
 
 __all__ = [
@@ -262,4 +281,5 @@ __all__ = [
     "read_csv",
     "read_csv_folder",
     "read_csv_text",
+    "with_source_name",
 ]
