@@ -106,7 +106,11 @@ def csv_headers(parsed: DataFrame, keys: list[str]) -> DataFrame:
 
 def csv_rows(parsed: DataFrame, keys: list[str]) -> DataFrame:
     """One row per data row: keys, header, n_columns, row_no (from 1), fields, n_fields."""
-    exploded = parsed.select(*keys, "header", "n_columns", F.posexplode("rows").alias("_pos", "fields"))
+    # The outer form keeps Spark from inferring a filter on the parsed array
+    # below the generator, which would parse every body a second time; the
+    # placeholder row of a file without data rows is dropped right after.
+    exploded = parsed.select(*keys, "header", "n_columns", F.posexplode_outer("rows").alias("_pos", "fields"))
+    exploded = exploded.filter(F.col("_pos").isNotNull())
     return exploded.select(
         *keys,
         "header",
