@@ -40,7 +40,7 @@ def test_month_flag_stream(spark, sf0001, scratch):
     landing = f"{scratch}/landing"
     land(spark, u, landing, 4)
     jobs.month_flag_stream(jobs.file_stream(spark, landing, u.schema), "Date", "2026-02-15", f"{scratch}/r", f"{scratch}/ck")
-    r = spark.read.parquet(f"{scratch}/r").collect()
+    r = jobs.read_flag(spark, f"{scratch}/r").collect()
     assert [tuple(x) for x in r] == [tuple(x) for x in usage.usage_has_month_data(spark, sf0001).collect()]
 
 
@@ -56,3 +56,12 @@ def test_upsert_stream_compacts(spark, sf0001, scratch):
     assert base.count() == base.select("usage_id").distinct().count()
     got = jobs.read_keyed_table(spark, table, "usage_id", "ingested_at").select(*u.columns)
     assert spark_rows(got) == spark_rows(usage.usage_export_upsert(spark, sf0001))
+
+
+def test_replayed_batch_is_written_once(spark, scratch):
+    df = spark.createDataFrame([(1, "a"), (2, "b")], "id int, v string")
+    jobs.write_batch_once(df, f"{scratch}/sink", 0)
+    jobs.write_batch_once(df, f"{scratch}/sink", 0)
+    jobs.write_batch_once(df.limit(1), f"{scratch}/sink", 1)
+    assert jobs.read_batches(spark, f"{scratch}/sink").count() == 3
+    assert jobs.read_batches(spark, f"{scratch}/sink", after=0).count() == 1

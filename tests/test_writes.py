@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import functions as F
 
-from wattlake.operators.publish import current_version
+from wattlake.operators.publish import current_version, read_current
 from wattlake.plans import enrichment, usage
 
 
@@ -45,7 +45,7 @@ def test_write_by_month_rerun_replaces_partitions(spark, sf0001, scratch):
     b = {r.month: r.n_rows for r in enrichment.enriched_write_by_month(spark, sf0001, table_path=path).collect()}
     assert a == b and None in a
     assert sum(a.values()) == enrichment.usage_score_enrichment(spark, sf0001).count()
-    back = spark.read.parquet(path)
+    back = read_current(spark, path)
     assert back.filter(F.col("month").isNull()).count() == a[None]
 
 

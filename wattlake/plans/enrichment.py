@@ -165,23 +165,18 @@ def enriched_write_by_month(
 ) -> DataFrame:
     """Write the complete enriched table, one folder per usage month; report rows per month.
 
-    Rows with a NULL Date go to the partition whose month is NULL.  Writing
-    again replaces the months it writes (dynamic partition overwrite).  The
-    rows are rebalanced by month first, so AQE splits a month holding a large
-    share of the rows across tasks and merges small ones, which bounds both
-    skew and the number of files.  The counts are read back from the written
-    table.
+    Rows with a NULL Date go to the partition whose month is NULL.  Each run
+    publishes a new version of the table at ``table_path``, which replaces
+    the earlier partitions for readers (``read_current``) without deleting
+    them.  The rows are rebalanced by month first, so AQE splits a month
+    holding a large share of the rows across tasks and merges small ones,
+    which bounds both skew and the number of files.  The counts are read
+    back from the written version.
     """
     full = enriched_usage(spark, data_dir, folder, pass_through=True).withColumn("month", _month_col())
     path = table_path or input_output_dir(spark, data_dir, "tables", "enriched_by_month")
-    (
-        full.hint("rebalance", "month")
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("month")
-        .parquet(path)
-    )
-    back = spark.read.schema(full.schema).parquet(path)
+    version = publish_table(full.hint("rebalance", "month"), path, partition_by=["month"])
+    back = spark.read.schema(full.schema).parquet(version)
     return materialize(back.groupBy("month").agg(F.count(F.lit(1)).alias("n_rows")))
 
 

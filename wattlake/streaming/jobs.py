@@ -8,12 +8,15 @@ pass ``continuous=True`` to keep the query running instead.
 
 Sinks:
 - append jobs use Spark's file sink, whose commit log gives exactly-once output;
-- batch-keyed jobs write each micro-batch to ``batch=<id>`` with overwrite,
-  so a micro-batch replayed after a failure replaces its own earlier output.
+- batch-keyed jobs write each micro-batch attempt to its own folder and then
+  a marker naming it; a micro-batch replayed after a failure finds its
+  marker and writes nothing, and an attempt that died before its marker is
+  never read.  Nothing is ever deleted.
 """
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -26,12 +29,13 @@ from wattlake.functions.text import last_segment
 from wattlake.operators.catalog import apply_catalog
 from wattlake.operators.dedup import latest_per_key
 from wattlake.operators.joins import bounded_broadcast, left_join
-from wattlake.operators.publish import current_version, publish_table
+from wattlake.operators.publish import _read_text, _write_text, current_version, publish_table, read_current
 from wattlake.sources.csv_files import literal_path, read_csv_text
 from wattlake.sources.score_folder import folder_files
-from wattlake.sources.tables import materialize, path_exists
+from wattlake.sources.tables import materialize
 
-BATCH_PARTITION = "batch"
+BATCH_COLUMN = "_batch"
+_MARKER = "_COMMITTED"
 
 
 def file_stream(spark: SparkSession, landing: str, schema: StructType, fmt: str = "parquet", max_files_per_trigger: int = 1) -> DataFrame:
@@ -53,6 +57,39 @@ def append_stream(df: DataFrame, sink: str, checkpoint: str, continuous: bool =
     return _run(writer, continuous)
 
 
+def _batch_dir(sink: str, batch_id: int) -> str:
+    return f"{sink.rstrip('/')}/batch-{batch_id:012d}"
+
+
+def write_batch_once(df: DataFrame, sink: str, batch_id: int) -> None:
+    """Write one micro-batch's rows under ``sink`` exactly once, tagged with the batch id."""
+    spark = df.sparkSession
+    folder = _batch_dir(sink, batch_id)
+    if _read_text(spark, f"{folder}/{_MARKER}") is not None:
+        return
+    attempt = f"{folder}/attempt-{uuid.uuid4().hex}"
+    df.withColumn(BATCH_COLUMN, F.lit(batch_id).cast("bigint")).write.mode("errorifexists").parquet(attempt)
+    _write_text(spark, f"{folder}/{_MARKER}", attempt)
+
+
+def committed_batches(spark: SparkSession, sink: str, after: int = -1) -> list[str]:
+    """Folders of the committed micro-batch attempts in ``sink`` with a batch id above ``after``."""
+    jvm = spark.sparkContext._jvm
+    root = jvm.org.apache.hadoop.fs.Path(sink)
+    fs = root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(root):
+        return []
+    out = []
+    for st in fs.listStatus(root):
+        name = st.getPath().getName()
+        if not name.startswith("batch-") or int(name[len("batch-"):]) <= after:
+            continue
+        attempt = _read_text(spark, f"{st.getPath().toString()}/{_MARKER}")
+        if attempt is not None:
+            out.append(attempt)
+    return sorted(out)
+
+
 def batch_stream(
     df: DataFrame,
     sink: str,
@@ -61,19 +98,22 @@ def batch_stream(
     continuous: bool = False,
     output_mode: str = "append",
 ) -> StreamingQuery:
-    """Write ``transform(batch, batch_id)`` of each micro-batch to ``sink/batch=<id>``, replay-safe."""
+    """Write ``transform(batch, batch_id)`` of each micro-batch to ``sink`` exactly once."""
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        out = transform(batch, batch_id)
-        out.write.mode("overwrite").parquet(f"{sink.rstrip('/')}/{BATCH_PARTITION}={batch_id}")
+        write_batch_once(transform(batch, batch_id), sink, batch_id)
 
     writer = df.writeStream.outputMode(output_mode).option("checkpointLocation", checkpoint).foreachBatch(write)
     return _run(writer, continuous)
 
 
-def read_batches(spark: SparkSession, sink: str) -> DataFrame:
-    """All micro-batch outputs of a batch-keyed sink, without the batch column."""
-    return spark.read.parquet(sink).drop(BATCH_PARTITION)
+def read_batches(spark: SparkSession, sink: str, after: int = -1, keep_batch: bool = False) -> DataFrame:
+    """All committed micro-batch outputs of a batch-keyed sink (optionally only those after a batch id)."""
+    folders = committed_batches(spark, sink, after)
+    if not folders:
+        raise FileNotFoundError(f"no committed micro-batch under {sink}")
+    df = spark.read.parquet(*folders)
+    return df if keep_batch else df.drop(BATCH_COLUMN)
 
 
 def enrich_usage_stream(
@@ -111,7 +151,7 @@ def upsert_stream(
 
     The keyed table is a compacted base (one row per key) plus the
     micro-batches written since: each micro-batch is reduced to its latest
-    row per key and stored under ``batch=<id>``; every ``compact_every``
+    row per key and committed once under ``deltas``; every ``compact_every``
     batches the base and the newer batches are merged into a new base,
     published atomically with the last batch id it holds.  Late lines are
     applied however late they arrive, and replaying a micro-batch changes
@@ -122,10 +162,10 @@ def upsert_stream(
 
     def write(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        latest_per_key(batch, key, order_col).write.mode("overwrite").parquet(f"{deltas}/{BATCH_PARTITION}={batch_id}")
+        write_batch_once(latest_per_key(batch, key, order_col), deltas, batch_id)
         if compact_every and (batch_id + 1) % compact_every == 0:
             merged = read_keyed_table(spark, table, key, order_col, up_to=batch_id)
-            publish_table(merged.withColumn("_through_batch", F.lit(batch_id)), base)
+            publish_table(merged.withColumn("_through_batch", F.lit(batch_id).cast("bigint")), base)
 
     writer = stream.writeStream.outputMode("append").option("checkpointLocation", checkpoint).foreachBatch(write)
     return _run(writer, continuous)
@@ -134,12 +174,11 @@ def upsert_stream(
 def read_keyed_table(spark: SparkSession, table: str, key: str, order_col: str, up_to: int | None = None) -> DataFrame:
     """The current row per key of a table written by ``upsert_stream``.
 
-    Reads the latest compacted base and the micro-batches after it (up to
-    ``up_to`` when given) and keeps the greatest ``order_col`` per key.
+    Reads the latest compacted base and the committed micro-batches after it
+    (up to ``up_to`` when given) and keeps the greatest ``order_col`` per key.
     """
     deltas = f"{table.rstrip('/')}/deltas"
-    base_path = f"{table.rstrip('/')}/base"
-    version = current_version(spark, base_path)
+    version = current_version(spark, f"{table.rstrip('/')}/base")
     parts = []
     through = -1
     if version is not None:
@@ -147,11 +186,12 @@ def read_keyed_table(spark: SparkSession, table: str, key: str, order_col: str,
         through = b.agg(F.max("_through_batch")).collect()[0][0]
         through = -1 if through is None else through
         parts.append(b.drop("_through_batch"))
-    if path_exists(spark, deltas):
-        d = spark.read.parquet(deltas).filter(F.col(BATCH_PARTITION) > through)
+    folders = committed_batches(spark, deltas, through)
+    if folders:
+        d = spark.read.parquet(*folders)
         if up_to is not None:
-            d = d.filter(F.col(BATCH_PARTITION) <= up_to)
-        parts.append(d.drop(BATCH_PARTITION))
+            d = d.filter(F.col(BATCH_COLUMN) <= up_to)
+        parts.append(d.drop(BATCH_COLUMN))
     if not parts:
         raise FileNotFoundError(f"no keyed table at {table}")
     rows = parts[0] if len(parts) == 1 else parts[0].unionByName(parts[1])
@@ -169,7 +209,8 @@ def month_flag_stream(
     """Keep a running one-row flag: has any line dated in the month of ``as_of`` arrived yet?
 
     A streaming global aggregation holds one boolean of state; every
-    micro-batch rewrites the one-row result.
+    micro-batch publishes the one-row result as a new version of ``result``
+    (read it with ``read_flag``).
     """
     flags = stream.select(in_month(parse_timestamp_text(date_text_col), as_of).alias("hit")).agg(
         F.bool_or("hit").alias("has_month_data")
@@ -177,12 +218,17 @@ def month_flag_stream(
 
     def write(batch: DataFrame, batch_id: int) -> None:
         row = batch.select(month_label(as_of).alias("as_of_month"), F.coalesce("has_month_data", F.lit(False)).alias("has_month_data"))
-        row.write.mode("overwrite").parquet(result)
+        publish_table(row, result)
 
     writer = flags.writeStream.outputMode("complete").option("checkpointLocation", checkpoint).foreachBatch(write)
     return _run(writer, continuous)
 
 
+def read_flag(spark: SparkSession, result: str) -> DataFrame:
+    """The latest one-row result of ``month_flag_stream``."""
+    return read_current(spark, result)
+
+
 def stack_score_stream(
     files_stream: DataFrame,
     folder: str,
@@ -210,8 +256,8 @@ def csv_file_stream(
     """Ingest CSV files as they land, each read with its own header.
 
     The stream carries only the paths of newly landed ``*.csv`` files; each
-    micro-batch reads those files with the batch CSV reader and appends
-    ``convert`` of their rows under ``batch=<id>``.
+    micro-batch reads those files with the batch CSV reader and commits
+    ``convert`` of their rows once (read them with ``read_batches``).
     """
     paths = (
         spark.readStream.format("binaryFile")
