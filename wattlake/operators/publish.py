@@ -1,19 +1,23 @@
 """All-or-nothing table publication in a shared folder.
 
-Each run writes a new version folder and, only after the write succeeded,
-records it in a small pointer file.  Readers follow the pointer, so a failed
-or interrupted run leaves the previous table in place, and re-running on the
-same inputs replaces what readers see with identical rows.  Old versions are
-left for the operator's retention policy.
+Each run writes a new version folder, named so that versions sort by
+publication time, and seals it with a marker file once everything in it is
+written.  Readers take the newest sealed version, so a failed or
+interrupted run leaves the previous table current, and re-running on the
+same inputs replaces what readers see with identical rows.  Nothing is
+rewritten or deleted; old versions are left for the operator's retention
+policy.
 """
 
 from __future__ import annotations
 
+import time
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
-_POINTER = "_CURRENT"
+SEAL = "_PUBLISHED"
+_PREFIX = "v-"
 
 
 def _fs(spark: SparkSession, path: str):
@@ -22,16 +26,17 @@ def _fs(spark: SparkSession, path: str):
     return p, p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
 
 
-def _write_text(spark: SparkSession, path: str, text: str) -> None:
+def create_text_file(spark: SparkSession, path: str, text: str) -> None:
+    """Create a small new file holding ``text``; an existing file is an error, never replaced."""
     p, fs = _fs(spark, path)
-    out = fs.create(p, True)
+    out = fs.create(p, False)
     try:
         out.write(bytearray(text.encode("utf-8")))
     finally:
         out.close()
 
 
-def _read_text(spark: SparkSession, path: str) -> str | None:
+def read_text_file(spark: SparkSession, path: str) -> str | None:
     p, fs = _fs(spark, path)
     if not fs.exists(p):
         return None
@@ -44,20 +49,38 @@ def _read_text(spark: SparkSession, path: str) -> str | None:
         stream.close()
 
 
+def new_version_path(base_path: str) -> str:
+    """A not-yet-used version folder under ``base_path`` that sorts after earlier ones."""
+    return f"{base_path.rstrip('/')}/{_PREFIX}{time.time_ns():020d}-{uuid.uuid4().hex[:12]}"
+
+
+def seal(spark: SparkSession, version: str) -> str:
+    """Mark a fully written version as published."""
+    create_text_file(spark, f"{version}/{SEAL}", version)
+    return version
+
+
 def publish_table(df: DataFrame, base_path: str, partition_by: list[str] | None = None) -> str:
     """Write ``df`` as a new version under ``base_path`` and make it current; returns its path."""
-    version = f"{base_path.rstrip('/')}/version={uuid.uuid4().hex}"
+    version = new_version_path(base_path)
     writer = df.write.mode("errorifexists")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(version)
-    _write_text(df.sparkSession, f"{base_path.rstrip('/')}/{_POINTER}", version)
-    return version
+    return seal(df.sparkSession, version)
 
 
 def current_version(spark: SparkSession, base_path: str) -> str | None:
-    """Path of the current version under ``base_path``, or None before the first publication."""
-    return _read_text(spark, f"{base_path.rstrip('/')}/{_POINTER}")
+    """Path of the newest sealed version under ``base_path``, or None before the first publication."""
+    root, fs = _fs(spark, base_path)
+    if not fs.exists(root):
+        return None
+    names = sorted((st.getPath().getName() for st in fs.listStatus(root) if st.getPath().getName().startswith(_PREFIX)), reverse=True)
+    for name in names:
+        version = f"{base_path.rstrip('/')}/{name}"
+        if read_text_file(spark, f"{version}/{SEAL}") is not None:
+            return version
+    return None
 
 
 def read_current(spark: SparkSession, base_path: str, schema=None) -> DataFrame:

@@ -4,21 +4,18 @@ Exports are applied in order of their earliest ingested_at.  A merge keeps,
 per usage_id, the line with the greatest ingested_at; an equal or earlier
 line changes nothing, so applying an export again is a no-op.  Every step
 publishes a new version of the target together with the list of exports it
-holds; a job stopped between steps resumes with the first export not yet
-merged, and a step that failed leaves the previous version current.
+holds, sealed once both are written; a job stopped between steps resumes
+with the first export not yet merged, and a step that failed leaves the
+previous version current.
 """
 
 from __future__ import annotations
 
-import uuid
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wattlake.operators.dedup import latest_per_key
-from wattlake.operators.publish import _read_text, _write_text
-
-_POINTER = "_CURRENT"
+from wattlake.operators.publish import current_version, new_version_path, seal
 
 
 def export_order(usage: DataFrame, file_col: str = "export_file", ts_col: str = "ingested_at") -> list[str]:
@@ -29,7 +26,7 @@ def export_order(usage: DataFrame, file_col: str = "export_file", ts_col: str =
 
 def merged_exports(spark: SparkSession, target: str) -> tuple[str | None, list[str]]:
     """The current version of the target and the exports it already holds."""
-    version = _read_text(spark, f"{target.rstrip('/')}/{_POINTER}")
+    version = current_version(spark, target)
     if version is None:
         return None, []
     names = [r["export_file"] for r in spark.read.parquet(f"{version}/exports").collect()]
@@ -46,11 +43,10 @@ def merge_step(spark: SparkSession, usage: DataFrame, target: str, exports: list
     if version is not None:
         incoming = spark.read.parquet(f"{version}/data").unionByName(incoming)
     merged = latest_per_key(incoming, key, order_col).select(*usage.columns)
-    new_version = f"{target.rstrip('/')}/version={uuid.uuid4().hex}"
+    new_version = new_version_path(target)
     merged.write.mode("errorifexists").parquet(f"{new_version}/data")
     spark.createDataFrame([(e,) for e in done + todo], "export_file string").coalesce(1).write.parquet(f"{new_version}/exports")
-    _write_text(spark, f"{target.rstrip('/')}/{_POINTER}", new_version)
-    return new_version
+    return seal(spark, new_version)
 
 
 def merge_exports_incrementally(

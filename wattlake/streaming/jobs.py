@@ -29,7 +29,7 @@ from wattlake.functions.text import last_segment
 from wattlake.operators.catalog import apply_catalog
 from wattlake.operators.dedup import latest_per_key
 from wattlake.operators.joins import bounded_broadcast, left_join
-from wattlake.operators.publish import _read_text, _write_text, current_version, publish_table, read_current
+from wattlake.operators.publish import read_text_file, create_text_file, current_version, publish_table, read_current
 from wattlake.sources.csv_files import literal_path, read_csv_text
 from wattlake.sources.score_folder import folder_files
 from wattlake.sources.tables import materialize
@@ -65,11 +65,11 @@ def write_batch_once(df: DataFrame, sink: str, batch_id: int) -> None:
     """Write one micro-batch's rows under ``sink`` exactly once, tagged with the batch id."""
     spark = df.sparkSession
     folder = _batch_dir(sink, batch_id)
-    if _read_text(spark, f"{folder}/{_MARKER}") is not None:
+    if read_text_file(spark, f"{folder}/{_MARKER}") is not None:
         return
     attempt = f"{folder}/attempt-{uuid.uuid4().hex}"
     df.withColumn(BATCH_COLUMN, F.lit(batch_id).cast("bigint")).write.mode("errorifexists").parquet(attempt)
-    _write_text(spark, f"{folder}/{_MARKER}", attempt)
+    create_text_file(spark, f"{folder}/{_MARKER}", attempt)
 
 
 def committed_batches(spark: SparkSession, sink: str, after: int = -1) -> list[str]:
@@ -84,7 +84,7 @@ def committed_batches(spark: SparkSession, sink: str, after: int = -1) -> list[s
         name = st.getPath().getName()
         if not name.startswith("batch-") or int(name[len("batch-"):]) <= after:
             continue
-        attempt = _read_text(spark, f"{st.getPath().toString()}/{_MARKER}")
+        attempt = read_text_file(spark, f"{st.getPath().toString()}/{_MARKER}")
         if attempt is not None:
             out.append(attempt)
     return sorted(out)
