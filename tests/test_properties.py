@@ -49,3 +49,11 @@ def test_union_counts_add_up(spark, ints, floats):
 def test_latest_per_key_ignores_partitioning(spark, rows, n):
     df = spark.createDataFrame(rows, "k int, t int, v string")
     assert spark_rows(latest_per_key(df.repartition(n), "k", "t")) == spark_rows(latest_per_key(df.coalesce(1), "k", "t"))
+
+
+def test_union_merges_names_differing_by_case(spark):
+    a = spark.createDataFrame([(1, "x")], "k bigint, Model string")
+    b = spark.createDataFrame([("y", 2.5)], "model string, K double")
+    out = union_by_name([a, b])
+    assert out.columns == ["k", "Model"]
+    assert sorted(tuple(r) for r in out.collect()) == [(1.0, "x"), (2.5, "y")]

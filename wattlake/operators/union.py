@@ -28,29 +28,33 @@ def _common_type(types: list[T.DataType]) -> T.DataType:
 def union_by_name(dfs: list[DataFrame]) -> DataFrame:
     """Stack frames by column name, keeping duplicates.
 
-    Columns appear in first-seen order; a column a frame lacks is NULL.
-    Integral with fractional widens to double; any other type conflict
-    becomes string.  An empty list is an error.
+    Columns appear in first-seen order and spelling; names that differ only
+    by case are one column, as Spark resolves names.  A column a frame lacks
+    is NULL.  Integral with fractional widens to double; any other type
+    conflict becomes string.  An empty list is an error.
     """
     if not dfs:
         raise ValueError("union_by_name needs at least one DataFrame")
     order: list[str] = []
+    spelling: dict[str, str] = {}
     types: dict[str, list[T.DataType]] = {}
     for df in dfs:
         for f in df.schema.fields:
-            if f.name not in types:
-                order.append(f.name)
-                types[f.name] = []
-            types[f.name].append(f.dataType)
-    target = {c: _common_type(ts) for c, ts in types.items()}
+            k = f.name.lower()
+            if k not in types:
+                order.append(k)
+                spelling[k] = f.name
+                types[k] = []
+            types[k].append(f.dataType)
+    target = {k: _common_type(ts) for k, ts in types.items()}
     aligned = []
     for df in dfs:
-        present = set(df.columns)
+        present = {c.lower(): c for c in df.columns}
         aligned.append(
             df.select(
                 *[
-                    (F.col(f"`{c}`") if c in present else F.lit(None)).cast(target[c]).alias(c)
-                    for c in order
+                    (F.col(f"`{present[k]}`") if k in present else F.lit(None)).cast(target[k]).alias(spelling[k])
+                    for k in order
                 ]
             )
         )
