@@ -117,3 +117,10 @@ def test_score_folder_read_from_storage(spark, scratch):
     selected = folder_files(bodies, "energy_score_data_02_26").withColumn("file_id", F.monotonically_increasing_id())
     got = sorted((r.type, r.model, r.model_name) for r in stack_scores(selected).collect())
     assert got == [("Image Generation (1)", "pica/img", "img"), ("reasoning", "velox/r-1", "r-1")]
+
+
+def test_pass_through_columns_merge_case_variants(spark):
+    df = files_df(spark, [("a.csv", "model,Notes\nx/a,n1\n"), ("b.csv", "notes,model\nn2,x/b\n")])
+    out = stack_scores(df, pass_through=True)
+    assert "Notes" in out.columns and "notes" not in out.columns
+    assert sorted((r.model, r.Notes) for r in out.collect()) == [("x/a", "n1"), ("x/b", "n2")]

@@ -59,13 +59,22 @@ def pass_through_names(parsed: DataFrame) -> list[str]:
     """Distinct header names of parsed files, in first-seen (file_id, position) order.
 
     Only header names reach the Spark driver: a small, data-independent list.
-    Names that the stacked table derives itself are left out.
+    Names that the stacked table derives itself are left out, and names that
+    differ only by case are one column (first-seen spelling), as Spark
+    resolves names.
     """
     heads = csv_headers(parsed, ["file_id"])
     firsts = heads.groupBy("column_name").agg(F.min(F.struct("file_id", "position")).alias("first"))
     names = [r["column_name"] for r in firsts.orderBy("first").collect()]
     fixed = {c.lower() for c in STACKED_COLUMNS}
-    return [n for n in names if n not in _TYPED and n.lower() not in fixed]
+    out: list[str] = []
+    seen: set[str] = set()
+    for n in names:
+        if n in _TYPED or n.lower() in fixed or n.lower() in seen:
+            continue
+        seen.add(n.lower())
+        out.append(n)
+    return out
 
 
 def stack_scores(selected: DataFrame, pass_through: bool = False) -> DataFrame:
@@ -101,7 +110,7 @@ def stack_scores(selected: DataFrame, pass_through: bool = False) -> DataFrame:
         name.alias("model_name"),
         to_double(cell("total_gpu_energy_wh")).alias("total_gpu_energy_wh"),
         to_long(cell("energy_score")).alias("energy_score"),
-        *[cell(n).alias(n) for n in extra],
+        *[cell(n, ignore_case=True).alias(n) for n in extra],
     )
     return out
 

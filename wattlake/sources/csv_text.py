@@ -145,9 +145,12 @@ def csv_cells(rows: DataFrame, keys: list[str]) -> DataFrame:
     )
 
 
-def cell(name: str) -> Column:
+def cell(name: str, ignore_case: bool = False) -> Column:
     """The value of header column ``name`` in a row of ``csv_rows``; NULL when absent or short."""
-    pos = F.array_position("header", F.lit(name))
+    if ignore_case:
+        pos = F.array_position(F.transform("header", F.lower), F.lit(name.lower()))
+    else:
+        pos = F.array_position("header", F.lit(name))
     return F.when(pos > 0, F.try_element_at("fields", pos.cast("int")))
 
 
