@@ -65,3 +65,28 @@ def test_replayed_batch_is_written_once(spark, scratch):
     jobs.write_batch_once(df.limit(1), f"{scratch}/sink", 1)
     assert jobs.read_batches(spark, f"{scratch}/sink").count() == 3
     assert jobs.read_batches(spark, f"{scratch}/sink", after=0).count() == 1
+
+
+def test_csv_file_stream_restart_reads_each_file_once(spark, scratch):
+    import os
+
+    landing = f"{scratch}/landing"
+    os.makedirs(landing)
+
+    def land(name, text):
+        with open(os.path.join(landing, name), "w") as f:
+            f.write(text)
+
+    def to_types(df):
+        return df.selectExpr("source", "CAST(id AS BIGINT) AS id", "v")
+
+    # Made-up exports whose headers are in different orders.
+    land("day 1.csv", "id,v\n1,a\n2,b\n")
+    land("day 2.csv", "v,id\nc,3\n")
+    sink, ck = f"{scratch}/sink", f"{scratch}/ck"
+    jobs.csv_file_stream(spark, landing, to_types, sink, ck, max_files_per_trigger=1)
+    land("day 3.csv", "id,v\n4,d\n")
+    jobs.csv_file_stream(spark, landing, to_types, sink, ck, max_files_per_trigger=1)
+    jobs.csv_file_stream(spark, landing, to_types, sink, ck, max_files_per_trigger=1)
+    got = sorted(tuple(r) for r in jobs.read_batches(spark, sink).collect())
+    assert got == [("day 1", 1, "a"), ("day 1", 2, "b"), ("day 2", 3, "c"), ("day 3", 4, "d")]
