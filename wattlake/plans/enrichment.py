@@ -22,11 +22,12 @@ from wattlake.functions.text import last_segment
 from wattlake.operators.catalog import apply_catalog, catalog_with_keys
 from wattlake.operators.joins import bounded_broadcast, left_join
 from wattlake.operators.profile import profile_table
-from wattlake.operators.publish import publish_table, read_current
+from wattlake.operators.publish import publish_table
 from wattlake.operators.quality import freshness_report
 from wattlake.plans import DEFAULT_AS_OF, DEFAULT_SCORE_FOLDER
 from wattlake.plans.scores import score_files, stack_scores
-from wattlake.plans.usage import catalog, keyed_usage
+from wattlake.plans.usage import catalog as read_catalog
+from wattlake.plans.usage import keyed_usage
 from wattlake.sources.score_folder import folder_files, require_files
 from wattlake.sources.tables import input_output_dir, materialize
 
@@ -148,7 +149,7 @@ def score_fanout_by_key(spark: SparkSession, data_dir: str, folder: str = DEFAUL
 
 def unscored_catalog_entries(spark: SparkSession, data_dir: str, folder: str = DEFAULT_SCORE_FOLDER) -> DataFrame:
     """Catalog entries whose join key finds no score row in ``folder`` (NULL matching NULL)."""
-    entries = catalog_with_keys(catalog(spark, data_dir)).select("Model", "Task", "HF_URL", "AIE_name")
+    entries = catalog_with_keys(read_catalog(spark, data_dir)).select("Model", "Task", "HF_URL", "AIE_name")
     keys = bounded_broadcast(folder_scores(spark, data_dir, folder).select("model_name").distinct())
     return entries.join(keys, entries["AIE_name"].eqNullSafe(keys["model_name"]), "left_anti")
 
@@ -195,10 +196,9 @@ def monthly_usage_energy_run(
     after its write succeeded.  Running again on the same
     inputs publishes the same rows.  Returns the freshness row for ``as_of``.
     """
-    catalog_with_keys(catalog(spark, data_dir)).select("Model").count()
+    catalog_with_keys(read_catalog(spark, data_dir)).select("Model").count()
     scores = materialize(folder_scores(spark, data_dir, folder, pass_through=True))
     full = enrich(keyed_usage(spark, data_dir), scores)
     base = table_path or input_output_dir(spark, data_dir, "tables", "enriched_usage")
-    publish_table(full, base)
-    published = read_current(spark, base)
+    published = spark.read.parquet(publish_table(full, base))
     return freshness_report(published.select("Date"), "Date", as_of)
