@@ -29,7 +29,8 @@ from wattlake.functions.text import last_segment
 from wattlake.operators.catalog import apply_catalog
 from wattlake.operators.dedup import latest_per_key
 from wattlake.operators.joins import bounded_broadcast, left_join
-from wattlake.operators.publish import read_text_file, create_text_file, current_version, publish_table, read_current
+from wattlake.operators.publish import create_text_file, current_version, publish_table, read_current, read_text_file
+from wattlake.plans.scores import STACKED_COLUMNS, stack_scores
 from wattlake.sources.csv_files import literal_path, read_csv_text
 from wattlake.sources.score_folder import folder_files
 from wattlake.sources.tables import materialize
@@ -237,8 +238,6 @@ def stack_score_stream(
     continuous: bool = False,
 ) -> StreamingQuery:
     """Parse and stack score files of ``folder`` as they land; rows are appended once per file."""
-    from wattlake.plans.scores import STACKED_COLUMNS, stack_scores
-
     selected = folder_files(files_stream, folder)
     return append_stream(stack_scores(selected).select(*STACKED_COLUMNS), sink, checkpoint, continuous)
 
