@@ -76,3 +76,15 @@ def test_folder_tags_replace_a_file_column(spark, scratch):
     assert got == [("a/b", "reasoning.v2"), ("c/d", "text generation (1)")]
     raw = spark.read.option("header", "true").csv(os.path.join(scratch, "reasoning.v2.csv"))
     assert [r.type for r in with_source_name(raw).collect()] == ["reasoning.v2"]
+
+
+def test_head_reads_find_the_same_headers(spark, scratch):
+    from wattlake.sources.csv_files import discover_headers
+
+    write(scratch, "a.csv", '"x\ny",b,b\n1,2,3\n')
+    write(scratch, "b.csv", "﻿,k\n0,v\n")
+    write(scratch, "header_only.csv", "only\n")
+    full_pass = discover_headers(spark, scratch)
+    head_reads = discover_headers(spark, scratch, head_read_above_bytes=0)
+    assert full_pass == head_reads
+    assert sorted(full_pass.values()) == [["Unnamed: 0", "k"], ["only"], ["x\ny", "b", "b.1"]]

@@ -95,6 +95,28 @@ def _first_records(spark: SparkSession, paths: list[str] | str, width: int, mult
     return firsts.groupBy("path").agg(F.min_by("_cells", "_order").alias("_cells")).collect()
 
 
+# Above this many listed bytes, headers are read file by file instead of by a full pass.
+HEAD_READ_ABOVE_BYTES = 1 << 30
+# Concurrent head-read jobs.
+HEAD_READ_THREADS = 16
+
+
+def _head_record(spark: SparkSession, path: str, width: int, storage_options: dict | None) -> list[str | None]:
+    # One file read as a single split; the job stops after its first record.
+    wide = T.StructType([T.StructField(f"c{i}", T.StringType()) for i in range(width + 1)])
+    rows = _reader(spark, header=False, multi_line=True, storage_options=storage_options).schema(wide).csv(path).limit(1).collect()
+    return list(rows[0]) if rows else []
+
+
+def _names_from_cells(path: str, cells: list, width: int) -> list[str]:
+    if len(cells) > width and cells[width] is not None:
+        raise ValueError(f"CSV header of {path} is wider than {width} columns")
+    cells = list(cells[:width])
+    while cells and cells[-1] is None:
+        cells.pop()
+    return pandas_style_names(cells)
+
+
 def discover_headers(
     spark: SparkSession,
     paths: list[str] | str,
@@ -102,14 +124,25 @@ def discover_headers(
     start_columns: int = 32,
     multi_line: bool = True,
     storage_options: dict | None = None,
+    head_read_above_bytes: int = HEAD_READ_ABOVE_BYTES,
 ) -> dict[str, list[str]]:
     """Header names of every file, keyed by a scan path for the file.
 
-    One distributed scan keeps the first record of each file (a file is read
-    whole by one task, so record order within it is read order); only the
-    header rows reach the Spark driver.  The scan starts narrow and is repeated
-    wider only when some header fills every column it read.
+    Small inputs: one distributed scan keeps the first record of each file
+    (a file's first block is read by one task in order); it starts narrow
+    and is repeated wider only when some header fills every column it read.
+    Large inputs (more than ``head_read_above_bytes`` listed): each file's
+    first record is read by its own small job, several at a time, so no
+    data beyond the headers is read.  Only header rows reach the Spark
+    driver.
     """
+    files = list_files(spark, paths, storage_options, with_sizes=True)
+    if sum(size for _, size in files) > head_read_above_bytes:
+        from concurrent.futures import ThreadPoolExecutor
+
+        with ThreadPoolExecutor(HEAD_READ_THREADS) as pool:
+            heads = list(pool.map(lambda f: _head_record(spark, f[0], max_columns, storage_options), files))
+        return {f: _names_from_cells(f, cells, max_columns) for (f, _), cells in zip(files, heads) if cells}
     width = min(start_columns, max_columns)
     while True:
         rows = _first_records(spark, paths, width, multi_line, storage_options)
@@ -119,22 +152,22 @@ def discover_headers(
         if width >= max_columns:
             raise ValueError(f"a CSV header at {paths} is wider than {max_columns} columns")
         width = min(width * 4, max_columns)
-    headers: dict[str, list[str]] = {}
-    for r in rows:
-        cells = list(r["_cells"][:width])
-        while cells and cells[-1] is None:
-            cells.pop()
-        headers[literal_path(r["path"])] = pandas_style_names(cells)
-    return headers
+    return {literal_path(r["path"]): _names_from_cells(r["path"], r["_cells"], width) for r in rows}
 
 
-def list_files(spark: SparkSession, paths: list[str] | str, storage_options: dict | None = None) -> list[str]:
-    """Scan paths of the files under ``paths``; file contents are not read."""
+def list_files(
+    spark: SparkSession,
+    paths: list[str] | str,
+    storage_options: dict | None = None,
+    with_sizes: bool = False,
+) -> list:
+    """Scan paths of the files under ``paths`` (with their sizes if asked); contents are not read."""
     reader = spark.read.format("binaryFile")
     if storage_options:
         reader = reader.options(**storage_options)
-    listed = reader.load(paths).select("path")
-    return sorted(literal_path(r["path"]) for r in listed.collect())
+    listed = reader.load(paths).select("path", "length")
+    found = sorted((literal_path(r["path"]), r["length"]) for r in listed.collect())
+    return found if with_sizes else [p for p, _ in found]
 
 
 def _scan_group(
