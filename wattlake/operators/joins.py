@@ -66,20 +66,108 @@ def left_join(
     plans as a hash or sort-merge join; otherwise NULL matches nothing.
     Matches multiply rows: summing a left measure after the join can count it
     more than once.  The caller decides the join strategy, e.g. by passing a
-    ``bounded_broadcast`` right side.
+    ``bounded_broadcast`` right side, or uses ``skew_safe_left_join``.
     """
-    lmap, rmap = clash_renames(left.columns, right.columns)
-    l2 = _rename(left, lmap)
-    r2 = _rename(right, rmap)
-    rk_name = rmap.get(right_on, right_on)
-    l2 = l2.alias("_l")
-    r2 = r2.alias("_r")
+    return _left_join(left, right, left_on, right_on, null_safe, None)
+
+
+def _left_join(
+    left: DataFrame,
+    right: DataFrame,
+    left_on: str,
+    right_on: str,
+    null_safe: bool,
+    salt: str | None,
+) -> DataFrame:
+    lcols = [c for c in left.columns if c != salt]
+    rcols = [c for c in right.columns if c != salt]
+    lmap, rmap = clash_renames(lcols, rcols)
+    l2 = _rename(left, lmap).alias("_l")
+    r2 = _rename(right, rmap).alias("_r")
     lkey = F.col("_l." + _quote(lmap.get(left_on, left_on)))
-    rkey = F.col("_r." + _quote(rk_name))
+    rkey = F.col("_r." + _quote(rmap.get(right_on, right_on)))
     cond: Column = lkey.eqNullSafe(rkey) if null_safe else (lkey == rkey)
-    out_cols = [F.col("_l." + _quote(c)) for c in l2.columns] + [F.col("_r." + _quote(c)) for c in r2.columns]
+    if salt is not None:
+        cond = cond & (F.col("_l." + _quote(salt)) == F.col("_r." + _quote(salt)))
+    out_cols = [F.col("_l." + _quote(lmap.get(c, c))) for c in lcols] + [
+        F.col("_r." + _quote(rmap.get(c, c))) for c in rcols
+    ]
     return l2.join(r2, cond, "left").select(*out_cols)
 
 
+# Left rows per join task that a key may hold before the salted join splits it.
+DEFAULT_ROWS_PER_TASK = 2_000_000
+
+_SALT = "__salt"
+_HOT_KEY = "__hot_key"
+_N_SALTS = "__n_salts"
+
+
+def hot_keys(df: DataFrame, key: str, rows_per_task: int = DEFAULT_ROWS_PER_TASK) -> DataFrame:
+    """Keys of ``df`` (NULL included) holding more than ``rows_per_task`` rows, with their salt count.
+
+    One aggregation, combined map-side, so each task sends one count per
+    key.  A key gets ``ceil(rows / rows_per_task)`` salts; at most
+    ``rows(df) / rows_per_task`` keys are hot.
+    """
+    counts = df.groupBy(F.col(_quote(key)).alias(_HOT_KEY)).agg(F.count(F.lit(1)).alias("__n"))
+    return counts.where(F.col("__n") > rows_per_task).select(
+        _HOT_KEY, F.ceil(F.col("__n") / F.lit(rows_per_task)).cast("int").alias(_N_SALTS)
+    )
+
+
+def salted_left_join(
+    left: DataFrame,
+    right: DataFrame,
+    left_on: str,
+    right_on: str,
+    null_safe: bool = True,
+    rows_per_task: int = DEFAULT_ROWS_PER_TASK,
+) -> DataFrame:
+    """``left_join`` as a shuffled join that spreads each hot left key over several tasks.
+
+    A left key holding more than ``rows_per_task`` rows (a NULL key too) gets
+    ``n`` salts: each of its left rows takes salt ``hash(row) mod n`` and each
+    right row of that key is copied once per salt, so no join task meets
+    more than about ``rows_per_task`` left rows of one key.  Other keys keep
+    salt 0 and are not copied.  The salt is a hash of the row's values, not
+    a random number, so a recomputed task after an executor loss sends every
+    row to the same place again.  The result equals ``left_join``'s.
+    """
+    hot = bounded_broadcast(hot_keys(left, left_on, rows_per_task))
+    n_salts = F.coalesce(F.col(_N_SALTS), F.lit(1))
+    lsalted = (
+        left.join(hot, F.col(_quote(left_on)).eqNullSafe(F.col(_HOT_KEY)), "left")
+        .withColumn(_SALT, F.pmod(F.xxhash64(*[F.col(_quote(c)) for c in left.columns]), n_salts).cast("int"))
+        .select(*[F.col(_quote(c)) for c in left.columns], _SALT)
+    )
+    rsalted = (
+        right.join(hot, F.col(_quote(right_on)).eqNullSafe(F.col(_HOT_KEY)), "left")
+        .withColumn(_SALT, F.explode(F.sequence(F.lit(0), n_salts - 1)))
+        .select(*[F.col(_quote(c)) for c in right.columns], _SALT)
+    )
+    return _left_join(lsalted, rsalted, left_on, right_on, null_safe, _SALT)
+
+
+def skew_safe_left_join(
+    left: DataFrame,
+    right: DataFrame,
+    left_on: str,
+    right_on: str,
+    null_safe: bool = True,
+    max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS,
+    rows_per_task: int = DEFAULT_ROWS_PER_TASK,
+) -> DataFrame:
+    """``left_join`` that broadcasts a right side proven small, else salts hot left keys.
+
+    Broadcasting never moves the left rows, so a key holding a third of
+    them costs nothing extra.  A right side over ``max_broadcast_rows``
+    goes through ``salted_left_join`` instead of one task per hot key.
+    """
+    if right.limit(max_broadcast_rows + 1).count() <= max_broadcast_rows:
+        return left_join(left, F.broadcast(right), left_on, right_on, null_safe)
+    return salted_left_join(left, right, left_on, right_on, null_safe, rows_per_task)
+
+
 def _quote(name: str) -> str:
     return "`" + name.replace("`", "``") + "`"

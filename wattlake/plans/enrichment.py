@@ -5,7 +5,9 @@ their hub URL (AIE_name), Date parsed.  Right: the stacked score rows of one
 monthly folder.  Every line joins every score row whose model_name equals
 its key; by default a NULL key joins the NULL model_names, as the common
 dataframe merge does.  The score side is fixed-size, so it is counted and
-broadcast and the usage side is never shuffled for the join.
+broadcast and the usage side is never shuffled for the join; a score side
+over the broadcast bound takes a salted shuffled join instead, which splits
+any key (NULL included) holding many usage lines across tasks.
 
 The per-deployment and per-key reports never build the multiplied rows:
 they join usage to per-key score counts and aggregate, so their cost stays
@@ -20,7 +22,7 @@ from pyspark.sql import functions as F
 from wattlake.functions.dates import parse_timestamp_text
 from wattlake.functions.text import last_segment
 from wattlake.operators.catalog import apply_catalog, catalog_with_keys
-from wattlake.operators.joins import bounded_broadcast, left_join
+from wattlake.operators.joins import bounded_broadcast, skew_safe_left_join
 from wattlake.operators.profile import profile_table
 from wattlake.operators.publish import publish_table
 from wattlake.operators.quality import freshness_report
@@ -68,7 +70,7 @@ def folder_scores(spark: SparkSession, data_dir: str, folder: str = DEFAULT_SCOR
 def enrich(usage_keyed: DataFrame, scores: DataFrame, null_safe: bool = True) -> DataFrame:
     """Left-join keyed usage lines (Date parsed) to score rows on AIE_name = model_name."""
     left = usage_keyed.withColumn("Date", parse_timestamp_text("Date"))
-    return left_join(left, bounded_broadcast(scores), "AIE_name", "model_name", null_safe=null_safe)
+    return skew_safe_left_join(left, scores, "AIE_name", "model_name", null_safe=null_safe)
 
 
 def enrich_usage(usage: DataFrame, scores: DataFrame, catalog: DataFrame, null_safe: bool = True) -> DataFrame:
