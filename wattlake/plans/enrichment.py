@@ -125,8 +125,8 @@ def _key_counts(scores: DataFrame) -> DataFrame:
 def score_coverage_by_deployment(spark: SparkSession, data_dir: str, folder: str = DEFAULT_SCORE_FOLDER) -> DataFrame:
     """Per deployed Model: lines, lines with at least one score, and score-carrying enrichment rows."""
     u = keyed_usage(spark, data_dir).select("Model", "AIE_name")
-    counts = _key_counts(folder_scores(spark, data_dir, folder))
-    joined = u.join(counts, u["AIE_name"].eqNullSafe(counts["model_name"]), "left")
+    counts = folder_scores(spark, data_dir, folder).groupBy("model_name").agg(F.count(F.lit(1)).alias("n_score_rows"))
+    joined = skew_safe_left_join(u, counts, "AIE_name", "model_name")
     k = F.coalesce(F.col("n_score_rows"), F.lit(0))
     return joined.groupBy("Model").agg(
         F.count(F.lit(1)).alias("n_lines"),
