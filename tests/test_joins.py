@@ -59,3 +59,12 @@ def test_salted_enrichment_equals_broadcast_enrichment(spark, sf001):
     expected = left_join(usage, F.broadcast(scores), "AIE_name", "model_name")
     salted = salted_left_join(usage, scores, "AIE_name", "model_name", rows_per_task=500)
     _same(salted, expected)
+
+
+def test_salted_join_with_map_column(spark):
+    left = _left(spark).withColumn("m", F.create_map(F.lit("v"), F.col("v")))
+    right = _right(spark)
+    salted = salted_left_join(left, right, "k", "k", rows_per_task=4)
+    plain = left_join(left, right, "k", "k")
+    # Set operations cannot compare maps, so compare them as JSON text.
+    _same(salted.withColumn("m", F.to_json("m")), plain.withColumn("m", F.to_json("m")))

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import MapType
 
 # Largest side, in rows, that the library broadcasts after counting it.
 DEFAULT_BROADCAST_ROWS = 250_000
@@ -116,6 +117,11 @@ def hot_keys(df: DataFrame, key: str, rows_per_task: int = DEFAULT_ROWS_PER_TASK
     )
 
 
+def _hashable(df: DataFrame) -> list[Column]:
+    """Columns Spark can hash (map columns cannot be); rows equal on these may share a salt."""
+    return [F.col(_quote(f.name)) for f in df.schema.fields if not isinstance(f.dataType, MapType)]
+
+
 def salted_left_join(
     left: DataFrame,
     right: DataFrame,
@@ -138,7 +144,7 @@ def salted_left_join(
     n_salts = F.coalesce(F.col(_N_SALTS), F.lit(1))
     lsalted = (
         left.join(hot, F.col(_quote(left_on)).eqNullSafe(F.col(_HOT_KEY)), "left")
-        .withColumn(_SALT, F.pmod(F.xxhash64(*[F.col(_quote(c)) for c in left.columns]), n_salts).cast("int"))
+        .withColumn(_SALT, F.pmod(F.xxhash64(*_hashable(left)), n_salts).cast("int"))
         .select(*[F.col(_quote(c)) for c in left.columns], _SALT)
     )
     rsalted = (
