@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import os
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -53,11 +55,15 @@ def test_skew_safe_broadcasts_small_side_and_salts_large(spark):
     _same(large, expected)
 
 
-def test_salted_enrichment_equals_broadcast_enrichment(spark, sf001):
-    usage = keyed_usage(spark, sf001)
-    scores = folder_scores(spark, sf001)
-    expected = left_join(usage, F.broadcast(scores), "AIE_name", "model_name")
-    salted = salted_left_join(usage, scores, "AIE_name", "model_name", rows_per_task=500)
+@pytest.mark.parametrize("which,rows_per_task", [("sf0.01", 500), ("odd", 2)])
+@pytest.mark.parametrize("null_safe", [True, False])
+def test_salted_enrichment_equals_broadcast_enrichment(spark, data_root, which, rows_per_task, null_safe):
+    d = os.path.join(data_root, which)
+    usage = keyed_usage(spark, d)
+    scores = folder_scores(spark, d)
+    assert hot_keys(usage, "AIE_name", rows_per_task).count() > 0
+    expected = left_join(usage, F.broadcast(scores), "AIE_name", "model_name", null_safe)
+    salted = salted_left_join(usage, scores, "AIE_name", "model_name", null_safe, rows_per_task)
     _same(salted, expected)
 
 
