@@ -7,7 +7,7 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
-from wattlake.operators.joins import hot_keys, left_join, salted_left_join, skew_safe_left_join
+from wattlake.operators.joins import broadcast_fits, hot_keys, left_join, salted_left_join, skew_safe_left_join
 from wattlake.plans.enrichment import folder_scores
 from wattlake.plans.usage import keyed_usage
 
@@ -74,3 +74,19 @@ def test_salted_join_with_map_column(spark):
     plain = left_join(left, right, "k", "k")
     # Set operations cannot compare maps, so compare them as JSON text.
     _same(salted.withColumn("m", F.to_json("m")), plain.withColumn("m", F.to_json("m")))
+
+
+def test_broadcast_fits_bounds_rows_and_bytes(spark):
+    df = spark.createDataFrame([("abcdefghij", 1), ("klmnopqrst", None), (None, 22)], "s string, n int")
+    # 20 bytes of text and 1 + 2 bytes of numbers as text; NULLs take none.
+    assert broadcast_fits(df, max_rows=3, max_bytes=23)
+    assert not broadcast_fits(df, max_rows=3, max_bytes=22)
+    assert not broadcast_fits(df, max_rows=2)
+    assert broadcast_fits(df.limit(0), max_rows=0, max_bytes=0)
+
+
+def test_skew_safe_salts_a_side_too_large_in_bytes(spark):
+    left, right = _left(spark), _right(spark)
+    joined = skew_safe_left_join(left, right, "k", "k", rows_per_task=4, max_broadcast_bytes=1)
+    assert "SortMergeJoin" in joined._jdf.queryExecution().executedPlan().toString()
+    _same(joined, left_join(left, right, "k", "k"))

@@ -4,21 +4,44 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import MapType
+from pyspark.sql.types import BinaryType, MapType, StringType
 
-# Largest side, in rows, that the library broadcasts after counting it.
+# Largest side, in rows and in bytes of its values, that the library
+# broadcasts after measuring it.
 DEFAULT_BROADCAST_ROWS = 250_000
+DEFAULT_BROADCAST_BYTES = 256 * 1024 * 1024
 
 
-def bounded_broadcast(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
-    """Broadcast ``df`` only when a count proves it holds at most ``max_rows`` rows.
+def _value_bytes(df: DataFrame) -> Column:
+    """Bytes of one row's values: strings and binaries as stored, other types as their text."""
+    parts = []
+    for f in df.schema.fields:
+        c = F.col(_quote(f.name))
+        if not isinstance(f.dataType, (StringType, BinaryType)):
+            c = c.cast("string")
+        parts.append(F.coalesce(F.octet_length(c), F.lit(0)).cast("bigint"))
+    return sum(parts[1:], parts[0]) if parts else F.lit(0).cast("bigint")
 
-    The count reads at most ``max_rows + 1`` rows.  Beyond the bound the frame
-    is returned as is and the planner picks a shuffled join (with AQE's skew
-    handling), so a side that grows with the data never floods the executors.
+
+def broadcast_fits(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS, max_bytes: int = DEFAULT_BROADCAST_BYTES) -> bool:
+    """Whether ``df`` holds at most ``max_rows`` rows whose values take at most ``max_bytes``.
+
+    One pass over at most ``max_rows + 1`` rows measures both, so a side that
+    grows with the data stops the measurement early.
+    """
+    head = df.limit(max_rows + 1)
+    n, size = head.agg(F.count(F.lit(1)), F.coalesce(F.sum(_value_bytes(head)), F.lit(0))).first()
+    return n <= max_rows and size <= max_bytes
+
+
+def bounded_broadcast(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS, max_bytes: int = DEFAULT_BROADCAST_BYTES) -> DataFrame:
+    """Broadcast ``df`` only when ``broadcast_fits`` proves it small in rows and in bytes.
+
+    Beyond the bounds the frame is returned as is and the planner picks a
+    shuffled join (with AQE's skew handling), so a side that grows with the
+    data never floods the executors.
     """
-    n = df.limit(max_rows + 1).count()
-    return F.broadcast(df) if n <= max_rows else df
+    return F.broadcast(df) if broadcast_fits(df, max_rows, max_bytes) else df
 
 
 def clash_renames(left_cols: list[str], right_cols: list[str]) -> tuple[dict[str, str], dict[str, str]]:
@@ -163,14 +186,16 @@ def skew_safe_left_join(
     null_safe: bool = True,
     max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS,
     rows_per_task: int = DEFAULT_ROWS_PER_TASK,
+    max_broadcast_bytes: int = DEFAULT_BROADCAST_BYTES,
 ) -> DataFrame:
     """``left_join`` that broadcasts a right side proven small, else salts hot left keys.
 
     Broadcasting never moves the left rows, so a key holding a third of
     them costs nothing extra.  A right side over ``max_broadcast_rows``
-    goes through ``salted_left_join`` instead of one task per hot key.
+    goes through ``salted_left_join`` instead of one task per hot key, and so
+    does one whose values exceed ``max_broadcast_bytes``.
     """
-    if right.limit(max_broadcast_rows + 1).count() <= max_broadcast_rows:
+    if broadcast_fits(right, max_broadcast_rows, max_broadcast_bytes):
         return left_join(left, F.broadcast(right), left_on, right_on, null_safe)
     return salted_left_join(left, right, left_on, right_on, null_safe, rows_per_task)
 
