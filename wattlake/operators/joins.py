@@ -6,6 +6,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType, MapType, StringType
 
+from wattlake.sources.tables import materialize
+
 # Largest side, in rows and in bytes of its values, that the library
 # broadcasts after measuring it.
 DEFAULT_BROADCAST_ROWS = 250_000
@@ -163,7 +165,9 @@ def salted_left_join(
     a random number, so a recomputed task after an executor loss sends every
     row to the same place again.  The result equals ``left_join``'s.
     """
-    hot = bounded_broadcast(hot_keys(left, left_on, rows_per_task))
+    # Counted once and kept in the shared checkpoint folder: the size check and
+    # both sides' broadcasts read the stored keys instead of re-aggregating left.
+    hot = bounded_broadcast(materialize(hot_keys(left, left_on, rows_per_task)))
     n_salts = F.coalesce(F.col(_N_SALTS), F.lit(1))
     lsalted = (
         left.join(hot, F.col(_quote(left_on)).eqNullSafe(F.col(_HOT_KEY)), "left")
