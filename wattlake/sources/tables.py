@@ -4,11 +4,14 @@ from __future__ import annotations
 
 import hashlib
 import os
-import tempfile
+import re
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
+# Spark keeps each session's checkpoints in a folder of its own, named by a UUID, below the one it was given.
+_SESSION_FOLDER = re.compile(r"/[0-9a-f]{8}(-[0-9a-f]{4}){3}-[0-9a-f]{12}\Z")
+
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read the Parquet table ``<data_dir>/<name>.parquet``."""
@@ -16,23 +19,16 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def shared_dir(spark: SparkSession) -> str:
-    """The cluster's shared folder, taken from ``spark.checkpoint.dir``.
+    """The folder that all executors share, for written tables, quarantines and lineage cuts.
 
-    Written tables, quarantines, stream checkpoints and lineage cuts go
-    below it.  When the setting is missing, a local-mode session gets a fresh
-    folder of its own; a cluster session must name one, since a folder on one
-    machine is not visible to the executors of another.
+    It is the one given to ``sparkContext.setCheckpointDir``, or else the one
+    the setting ``spark.checkpoint.dir`` names.  A session with neither is an
+    error: a folder on one machine is not visible to executors on another.
     """
-    d = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getConf().get("spark.checkpoint.dir")
-    if d:
-        return d.rstrip("/")
-    master = spark.sparkContext.master or ""
-    if master.startswith("local"):
-        d = tempfile.mkdtemp(prefix="wattlake-")
-        spark.sparkContext.setCheckpointDir(d)
-        spark.conf.set("spark.checkpoint.dir", d)
-        return d
-    raise RuntimeError("set spark.checkpoint.dir to a folder shared by all executors")
+    d = spark.sparkContext.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
+    if not d:
+        raise RuntimeError("name a folder shared by all executors: set spark.checkpoint.dir or call sparkContext.setCheckpointDir")
+    return _SESSION_FOLDER.sub("", d.rstrip("/"))
 
 
 def materialize(df: DataFrame) -> DataFrame:
@@ -42,10 +38,9 @@ def materialize(df: DataFrame) -> DataFrame:
     every query or micro-batch that reads them; it also cuts their lineage,
     so a lost executor never forces the source to be parsed again.
     """
-    spark = df.sparkSession
-    d = shared_dir(spark)
-    if spark.sparkContext.getCheckpointDir() is None:
-        spark.sparkContext.setCheckpointDir(d)
+    sc = df.sparkSession.sparkContext
+    if sc.getCheckpointDir() is None:
+        sc.setCheckpointDir(shared_dir(df.sparkSession))
     return df.checkpoint(eager=True)
 
 
