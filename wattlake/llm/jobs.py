@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wattlake.llm import passages
+from wattlake.llm import passages, simhash, topk
 from wattlake.sources.tables import read_table
 
 
@@ -18,3 +18,17 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     cut = passages.cut_repeated_passages(read_table(spark, data_dir, "documents").select("doc_id", "text"))
     kept = F.trim(F.regexp_replace(F.coalesce("text", F.lit("")), r"[\x20\x09-\x0D]+", " "))
     return cut.select("doc_id", "passages.n_words", "passages.n_removed", F.sha2(kept, 256).alias("kept_sha256"))
+
+
+def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document: its SimHash fingerprint and the smallest document id among its near duplicates."""
+    groups = simhash.near_duplicate_groups(read_table(spark, data_dir, "documents"), width=3, radius=3)
+    return groups.withColumn("fingerprint", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")))
+
+
+def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The five best inner products of every fiftieth vector with all others, on components scaled to integers."""
+    vectors = read_table(spark, data_dir, "embeddings").select(
+        "vec_id", F.transform("embedding", lambda x: F.floor(256 * x.cast("double")).cast("double")).alias("embedding")
+    )
+    return topk.best_inner_products(vectors, vectors.filter("vec_id % 50 = 0"), k=5)
