@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wattlake.llm import passages, simhash, topk
+from wattlake.llm import language, passages, simhash, topk
 from wattlake.sources.tables import read_table
 
 
@@ -32,3 +32,10 @@ def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
         "vec_id", F.transform("embedding", lambda x: F.floor(256 * x.cast("double")).cast("double")).alias("embedding")
     )
     return topk.best_inner_products(vectors, vectors.filter("vec_id % 50 = 0"), k=5)
+
+
+def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The predicted language of every document; the third whose ids hash to 1 is held out from learning."""
+    docs = read_table(spark, data_dir, "documents").withColumn("held_out", F.crc32(F.col("doc_id").cast("string")) % 3 == 1)
+    profiles = language.learn_profiles(docs.filter("not held_out"))
+    return language.identify_languages(docs.select("doc_id", "held_out", "text"), profiles).drop("text")
