@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wattlake.llm import language, passages, simhash, topk
+from wattlake.llm import language, passages, simhash, topk, toxicity
 from wattlake.sources.tables import read_table
 
 
@@ -39,3 +39,11 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = read_table(spark, data_dir, "documents").withColumn("held_out", F.crc32(F.col("doc_id").cast("string")) % 3 == 1)
     profiles = language.learn_profiles(docs.filter("not held_out"))
     return language.identify_languages(docs.select("doc_id", "held_out", "text"), profiles).drop("text")
+
+
+def toxic_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The toxicity score of every document; labels of the fifth whose ids hash to 0 are held out from learning."""
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 5 == 0
+    docs = read_table(spark, data_dir, "documents").select("doc_id", held_out.alias("held_out"), "text")
+    model = toxicity.learn_toxicity(docs, read_table(spark, data_dir, "labels").filter(~held_out))
+    return toxicity.score_toxicity(docs, model).select("doc_id", "held_out", "score", "predicted")

@@ -20,8 +20,6 @@ from wattlake.llm import words as W
 from wattlake.llm.components import connected_components
 from wattlake.sources.tables import materialize
 
-_LOWER = np.arange(256, dtype=np.uint8)
-_LOWER[65:91] += 32
 _BITS = np.unpackbits(np.arange(256, dtype=np.uint8)[:, None], axis=1).astype(np.int64)
 _ROWS_AT_ONCE = 128
 
@@ -39,7 +37,7 @@ def _shingle_hashes(found: W.Words, width: int) -> tuple[np.ndarray, np.ndarray]
     keep = np.zeros(len(found.data) + 1, dtype=np.int8)
     keep[found.starts] += 1
     keep[found.ends] -= 1
-    line[inside] = _LOWER[found.data[np.cumsum(keep[:-1], dtype=np.int8).view(bool)]]
+    line[inside] = W.LOWER[found.data[np.cumsum(keep[:-1], dtype=np.int8).view(bool)]]
     n = np.where(counts > 0, np.maximum(counts - width + 1, 1), 0)
     first = np.arange(int(n.sum())) + np.repeat(found.first[:-1] - (np.cumsum(n) - n), n)
     last = np.minimum(first + width, np.repeat(found.first[1:], n)) - 1

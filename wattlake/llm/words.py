@@ -85,13 +85,18 @@ def utf8_column(texts: pa.Array | pa.ChunkedArray) -> tuple[np.ndarray, np.ndarr
     return whole[at[0] : at[-1]], at - at[0]
 
 
-def words_of(texts: pa.Array | pa.ChunkedArray) -> Words:
-    """Find the words of every text; words of neighbouring texts stay apart."""
+NOT_SPACE = ~np.isin(np.arange(256), [32, *range(9, 14)])
+#: ASCII letters and all bytes of other characters.
+LETTERS = np.isin(np.arange(256), [*range(65, 91), *range(97, 123), *range(128, 256)])
+LOWER = np.arange(256, dtype=np.uint8)
+LOWER[65:91] += 32
+
+
+def words_of(texts: pa.Array | pa.ChunkedArray, word_bytes: np.ndarray = NOT_SPACE) -> Words:
+    """Find the runs of ``word_bytes`` in every text; words of neighbouring texts stay apart."""
     data, offsets = utf8_column(texts)
     n = len(data)
-    inside = np.ones(n + 1, dtype=bool)
-    inside[n] = False
-    inside[:n] = (data != 32) & ((data < 9) | (data > 13))
+    inside = np.append(word_bytes[data], False)
     opens = inside[:n].copy()
     opens[1:] &= ~inside[: n - 1]
     text_starts = offsets[:-1][offsets[:-1] < offsets[1:]]
