@@ -92,6 +92,13 @@ def _ids(table: pa.Table, column: str) -> np.ndarray:
     return table[column].cast(pa.int64()).fill_null(_NO_ID).to_numpy()
 
 
+def _in_order(table: pa.Table, id_col: str, text_col: str) -> tuple[np.ndarray, pa.ChunkedArray]:
+    """Ids and texts, sorted by id."""
+    ids = _ids(table, id_col)
+    order = np.argsort(ids, kind="stable")
+    return ids[order], table[text_col].take(pa.array(order))
+
+
 def _by_part(parts: np.ndarray, *values: np.ndarray) -> tuple[np.ndarray, list[pa.Array]]:
     """Group aligned values by part: the parts and one list column per value."""
     order = np.argsort(parts, kind="stable")
@@ -115,15 +122,14 @@ def cut_repeated_passages(
     windows is returned unchanged.  A null text has no words and stays null.  A
     null id sorts before all others.  Rows that share an id and a position are
     equally early, so neither removes the other.  ``n_blocks`` is the number of
-    document groups and of index blocks (default: three per shuffle partition).
+    document groups and of index blocks (default: the session's shuffle partitions).
     """
-    n = n_blocks or 3 * int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    n = n_blocks or int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     columns = [c for c in docs.columns if c.lower() != "passages"]
     grouped = docs.select(*[F.col(f"`{c}`") for c in columns], F.pmod(F.xxhash64(F.col(id_col).cast("long")), F.lit(n)).alias("_part"))
-    texts = grouped.select("_part", F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
 
     def report_anchors(key: tuple[pa.Scalar, ...], table: pa.Table) -> pa.Table:
-        anchors = np.unique(_Windows(_ids(table, "id"), table["text"], window).anchors)
+        anchors = np.unique(_Windows(_ids(table, id_col), table[text_col], window).anchors)
         found = _blocks(anchors, n)
         cuts = np.array([0, *(j for _, _, j in found)])
         return pa.table({"block": pa.array([b for b, _, _ in found], pa.int64()), "part": pa.array([key[0].as_py()] * len(found), pa.int64()), "anchors": _lists(cuts, anchors)})
@@ -137,8 +143,7 @@ def cut_repeated_passages(
         return pa.table({"_part": pa.array(parts, pa.int64()), "anchors": lists})
 
     def index_windows(key: tuple[pa.Scalar, ...], left: pa.Table, right: pa.Table) -> pa.Table:
-        left = left.sort_by("id")
-        found = _Windows(_ids(left, "id"), left["text"], window)
+        found = _Windows(*_in_order(left, id_col, text_col), window)
         shared = np.unique(_flat(right["anchors"])[0].view(np.uint64)) if right.num_rows else np.zeros(0, np.uint64)
         take = np.flatnonzero(np.isin(found.anchors, shared))
         hashes, first = np.unique(found.hashes[take], return_index=True)
@@ -161,8 +166,7 @@ def cut_repeated_passages(
         return pa.table({"_part": pa.array(keys, pa.int64()), "hashes": lists[0], "ids": lists[1], "starts": lists[2]})
 
     def cut(left: pa.Table, right: pa.Table) -> pa.Table:
-        order = np.argsort(_ids(left, id_col), kind="stable")
-        left = left.take(pa.array(order))
+        left = left.take(pa.array(np.argsort(_ids(left, id_col), kind="stable")))
         found = _Windows(_ids(left, id_col), left[text_col], window, anchored=False)
         _, first, which = np.unique(found.hashes, return_index=True, return_inverse=True)
         ref_id, ref_start = found.id[first], found.start[first]
@@ -176,9 +180,9 @@ def cut_repeated_passages(
         out = left.drop_columns(["_part"])
         return out.set_column(columns.index(text_col), text_col, texts).append_column("passages", reports)
 
-    anchors = texts.groupBy("_part").applyInArrow(report_anchors, "block long, part long, anchors array<long>")
+    anchors = grouped.groupBy("_part").applyInArrow(report_anchors, "block long, part long, anchors array<long>")
     shared = anchors.groupBy("block").applyInArrow(shared_anchors, "_part long, anchors array<long>")
-    index = texts.groupBy("_part").cogroup(shared.groupBy("_part")).applyInArrow(
+    index = grouped.groupBy("_part").cogroup(shared.groupBy("_part")).applyInArrow(
         index_windows, "block long, part long, hashes array<long>, ids array<long>, starts array<long>"
     )
     references = index.groupBy("block").applyInArrow(find_references, "_part long, hashes array<long>, ids array<long>, starts array<long>")
