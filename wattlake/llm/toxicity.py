@@ -84,7 +84,7 @@ def _fit(text: np.ndarray, sentence: np.ndarray, word: np.ndarray, plain: np.nda
 
 def learn_toxicity(
     docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text", label_col: str = "toxic",
-    sample_docs: int = 100_000, vocabulary: int = 4_000, min_docs: int = 3, steps: int = 500,
+    sample_docs: int = 100_000, vocabulary: int = 4_000, min_docs: int = 5, steps: int = 500,
 ) -> SentenceModel:
     """Fit the sentence model to document labels (1 toxic, 0 not; others are left out).
 
