@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wattlake.llm import language, passages, simhash, topk, toxicity
+from wattlake.llm import language, passages, sharding, simhash, topk, toxicity
 from wattlake.sources.tables import read_table
 
 
@@ -47,3 +47,9 @@ def toxic_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = read_table(spark, data_dir, "documents").select("doc_id", held_out.alias("held_out"), "text")
     model = toxicity.learn_toxicity(docs, read_table(spark, data_dir, "labels").filter(~held_out))
     return toxicity.score_toxicity(docs, model).select("doc_id", "held_out", "score", "predicted")
+
+
+def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The shard (0 to 7) and slot of every document, packed by bytes with equal texts kept together."""
+    dealt = sharding.shard_documents(read_table(spark, data_dir, "documents"), n_shards=8)
+    return dealt.select("doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard"))
