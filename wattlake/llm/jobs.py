@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wattlake.llm import language, passages, sharding, simhash, topk, toxicity
+from wattlake.llm import language, passages, sharding, simhash, topk, toxicity, urls
 from wattlake.sources.tables import read_table
 
 
@@ -53,3 +53,11 @@ def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     """The shard (0 to 7) and slot of every document, packed by bytes with equal texts kept together."""
     dealt = sharding.shard_documents(read_table(spark, data_dir, "documents"), n_shards=8)
     return dealt.select("doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard"))
+
+
+URL_RULES = {"net/": "block", "example.net/en/": "allow", "example.com/de/": "block", "org/fr/": "allow"}
+
+
+def judged_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The verdict on every page's url, by rule or by its host's path templates."""
+    return urls.judge_urls(read_table(spark, data_dir, "pages").select("page_id", "url"), URL_RULES).drop("url")
