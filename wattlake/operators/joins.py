@@ -28,11 +28,9 @@ def _value_bytes(df: DataFrame) -> Column:
 def broadcast_fits(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS, max_bytes: int = DEFAULT_BROADCAST_BYTES) -> bool:
     """Whether ``df`` holds at most ``max_rows`` rows whose values take at most ``max_bytes``.
 
-    One pass over at most ``max_rows + 1`` rows measures both, so a side that
-    grows with the data stops the measurement early.
+    Every task counts its own rows, so a side of any size is measured in parallel.
     """
-    head = df.limit(max_rows + 1)
-    n, size = head.agg(F.count(F.lit(1)), F.coalesce(F.sum(_value_bytes(head)), F.lit(0))).first()
+    n, size = df.agg(F.count(F.lit(1)), F.coalesce(F.sum(_value_bytes(df)), F.lit(0))).first()
     return n <= max_rows and size <= max_bytes
 
 
