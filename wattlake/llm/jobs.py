@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wattlake.llm import language, passages, sharding, simhash, topk, toxicity, urls
+from wattlake.llm import benchmarks, language, passages, sharding, simhash, topk, toxicity, urls
 from wattlake.sources.tables import read_table
 
 
@@ -61,3 +61,8 @@ URL_RULES = {"net/": "block", "example.net/en/": "allow", "example.com/de/": "bl
 def judged_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     """The verdict on every page's url, by rule or by its host's path templates."""
     return urls.judge_urls(read_table(spark, data_dir, "pages").select("page_id", "url"), URL_RULES).drop("url")
+
+
+def documents_with_benchmark_items(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The documents that hold benchmark items, literally or with other numbers, names and units."""
+    return benchmarks.contaminated_documents(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark"))
