@@ -15,21 +15,24 @@ from pyspark.sql import functions as F
 from wattlake.operators.joins import bounded_broadcast
 from wattlake.sources.tables import materialize
 
-_BETWEEN = r"[^\p{L}\p{N}]+"
-#: Units of measure and money that stand for one another in a question.
+#: ASCII and general punctuation, symbols and spaces.
+_BETWEEN = r"[\x00-/:-@\[-`{-\xBF\u2000-\u206F\u3000-\u303F]+"
+#: Units of measure and money that stand for one another after a number.
 _UNITS = ("mm", "cm", "km", "mg", "kg", "ml", "kwh", "mph", "inches", "feet", "yards", "miles", "metres", "meters", "grams", "kilograms",
           "pounds", "litres", "liters", "gallons", "seconds", "minutes", "hours", "days", "weeks", "months", "years", "percent",
           "cents", "dollars", "euros")
-#: Placeholder by the words it replaces, applied in this order.  No other word holds a digit afterwards.
+#: What each kind of placeholder replaces, applied in this order.  No other word begins with 0 afterwards, but
+#: one with digits in it keeps its letters.  A name is a capitalised word within a sentence.
 _TYPES = {
-    "0number": r"(?<![\p{L}\p{N}])\p{L}*\p{N}[\p{L}\p{N}]*",
-    "0name": r"(?<=[\p{L}\p{N},;:] )\p{Lu}\p{Ll}[\p{L}\p{N}]*",
-    "0unit": r"(?<![\p{L}\p{N}])(?:" + "|".join(_UNITS) + r")(?![\p{L}\p{N}])",
+    "0": r"[0-9]+",
+    "0name": r"\p{Lu}(?<=[\p{L}0,;:] \p{Lu})\p{Ll}[\p{L}0]*",
+    "0 0unit": r"0 ?(?:" + "|".join(_UNITS) + r")(?![\p{L}0])",
 }
+_PLACEHOLDERS = ("0", "0name", "0unit")
 
 
 def _template(text: Column) -> Column:
-    """Lower-case text with placeholders.  A name is a capitalised word within a sentence."""
+    """Lower-case text with placeholders."""
     for placeholder, pattern in _TYPES.items():
         text = F.regexp_replace(text, pattern, placeholder)
     return F.lower(text)
@@ -42,9 +45,10 @@ def _windows(texts: DataFrame, width: int, *more: Column) -> DataFrame:
     the array's size before the texts are split, and so splits them again for every window.
     """
     words = texts.select("id", F.split(_template(F.col("text")), _BETWEEN).alias("words"), *more)
-    at = F.sequence(F.lit(0), F.size("words") - width)
-    hashes = F.transform(at, lambda i: F.xxhash64(*[F.get("words", i + k) for k in range(width)]))
-    return words.withColumn("windows", F.when(F.size("words") >= width, hashes))
+    words = words.withColumn("hashes", F.transform("words", lambda word: F.xxhash64(word)))
+    at = F.sequence(F.lit(0), F.size("hashes") - width)
+    windows = F.transform(at, lambda i: F.xxhash64(*[F.get("hashes", i + k) for k in range(width)]))
+    return words.withColumn("windows", F.when(F.size("hashes") >= width, windows))
 
 
 def contaminated_documents(
@@ -90,8 +94,9 @@ def _placed(items: DataFrame, width: int, before: int) -> DataFrame:
 
 def _slots(texts: DataFrame, width: int) -> DataFrame:
     """Each window's hash with the values behind its placeholders, in order."""
-    words = _windows(texts, width, F.split("text", _BETWEEN).alias("raw"))
+    apart = F.regexp_replace("text", r"([0-9]) ?(" + "|".join(_UNITS) + r")(?![\p{L}0-9])", "$1 $2")
+    words = _windows(texts, width, F.split(apart, _BETWEEN).alias("raw"))
     at = F.when(F.col("windows").isNotNull(), F.sequence(F.lit(0), F.size("windows") - 1))
     slots = F.transform(at, lambda i: F.struct(F.get("windows", i).alias("window"), F.filter(F.transform(
-        F.sequence(i, i + width - 1), lambda k: F.when(F.get("words", k).isin(*_TYPES), F.get("raw", k))), lambda v: v.isNotNull()).alias("values")))
+        F.sequence(i, i + width - 1), lambda k: F.when(F.get("words", k).isin(*_PLACEHOLDERS), F.get("raw", k))), lambda v: v.isNotNull()).alias("values")))
     return words.select("id", F.explode_outer(slots).alias("slot")).select("id", "slot.window", "slot.values")
