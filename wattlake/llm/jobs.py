@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wattlake.llm import benchmarks, language, passages, sharding, simhash, topk, toxicity, urls
+from wattlake.llm import benchmarks, language, passages, sharding, simhash, tokens, topk, toxicity, urls
 from wattlake.sources.tables import read_table
 
 
@@ -66,3 +66,16 @@ def judged_pages(spark: SparkSession, data_dir: str) -> DataFrame:
 def documents_with_benchmark_items(spark: SparkSession, data_dir: str) -> DataFrame:
     """The documents that hold benchmark items, literally or with other numbers, names and units."""
     return benchmarks.contaminated_documents(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark"))
+
+
+def token_digests(docs: DataFrame) -> DataFrame:
+    """Per document: its number of tokens, and digests of their ids and of the bytes they decode to."""
+    ids = F.array_join(F.col("ids").cast("array<string>"), ",")
+    return tokens.encode_documents(docs).select(
+        "doc_id", F.size("ids").cast("long").alias("n_tokens"), F.sha2(ids, 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256")
+    )
+
+
+def document_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Token counts and digests of all documents under the multilingual byte-level BPE."""
+    return token_digests(read_table(spark, data_dir, "documents"))

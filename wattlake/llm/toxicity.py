@@ -84,14 +84,14 @@ def _fit(text: np.ndarray, sentence: np.ndarray, word: np.ndarray, plain: np.nda
 
 def learn_toxicity(
     docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text", label_col: str = "toxic",
-    sample_docs: int = 100_000, vocabulary: int = 4_000, min_docs: int = 5, steps: int = 500,
+    sample_docs: int = 50_000, vocabulary: int = 4_000, min_docs: int = 5, steps: int = 500,
 ) -> SentenceModel:
     """Fit the sentence model to document labels (1 toxic, 0 not; others are left out).
 
     At most ``sample_docs`` labelled documents are used, chosen by a hash of
     their ids, each with its whole text.  The model's words are the
-    ``vocabulary`` most associated with toxic documents among those in
-    ``min_docs`` or more documents.  Without labels of both kinds every
+    ``vocabulary`` most associated with toxic documents, among those in
+    ``min_docs`` or more documents that are at least e times as common in toxic ones.  Without labels of both kinds every
     sentence gets the share of toxic documents as its level.
     """
     chosen = labels.select(F.col(id_col).alias("id"), F.col(label_col).cast("int").alias("toxic")).filter("id is not null and toxic in (0, 1)")
@@ -112,7 +112,7 @@ def learn_toxicity(
     bad, good = F.sum("toxic"), F.sum(1 - F.col("toxic"))
     lean = F.log((bad + 0.5) / (sizes[1] + 1)) - F.log((good + 0.5) / (sizes[0] + 1))
     seen = sample.mapInArrow(count, "word long, toxic int").groupBy("word").agg(F.count("*").alias("n"), lean.alias("lean"), (lean / F.sqrt(1 / (bad + 0.5) + 1 / (good + 0.5))).alias("strength"))
-    rows = seen.filter((F.col("n") >= min_docs) & (F.col("lean") > 0)).orderBy(F.desc("strength"), "word").limit(vocabulary).collect()
+    rows = seen.filter((F.col("n") >= min_docs) & (F.col("lean") > 1)).orderBy(F.desc("strength"), "word").limit(vocabulary).collect()
     words = np.array([r["word"] for r in rows], dtype=np.int64).view(np.uint64)
     order = np.argsort(words)
     words, start = words[order], np.array([r["lean"] for r in rows])[order]
@@ -124,10 +124,10 @@ def learn_toxicity(
             at = np.minimum(np.searchsorted(words, found.hashes), max(0, len(words) - 1))
             known = np.flatnonzero(words[at] == found.hashes) if len(words) else np.zeros(0, np.int64)
             cuts = pa.array(np.append(0, np.cumsum(np.bincount(found.text_of_word[known], minlength=batch.num_rows))), pa.int32())
-            lists = [pa.ListArray.from_arrays(cuts, pa.array(v.astype(np.int64))) for v in (found.of_word[known], at[known])]
+            lists = [pa.ListArray.from_arrays(cuts, pa.array(v.astype(np.int32))) for v in (found.of_word[known], at[known])]
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(np.bincount(found.text, minlength=batch.num_rows)), *lists], names=["toxic", "n", "sentences", "words"])
 
-    outlines = sample.mapInArrow(outline, "toxic int, n long, sentences array<long>, words array<long>").toPandas()
+    outlines = sample.mapInArrow(outline, "toxic int, n long, sentences array<int>, words array<int>").toPandas()
     text, sentence, word, plain = [], [], [], []
     for d, (n, own, found) in enumerate(zip(outlines["n"], outlines["sentences"], outlines["words"], strict=True)):
         distinct, which = np.unique(np.asarray(own, dtype=np.int64), return_inverse=True)
