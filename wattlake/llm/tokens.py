@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 
 _SLOTS = 1 << 16
 _NEVER = 2**31 - 1
+_HALF = 2**32
 _SPACE = r"\p{IsWhite_Space}"
 #: The pattern of GPT-2 style tokenizers, with white space as Unicode defines it.
 SPLIT_PATTERN = (
@@ -78,42 +79,46 @@ class ByteBpe:
         return F.regexp_extract_all(F.coalesce(text, F.lit("")), F.lit(self.pattern), F.lit(0))
 
     def merge(self, piece: Column) -> Column:
-        """Token ids of one piece, by ranked merges of its bytes."""
+        """Token ids of one piece, by ranked merges of its bytes.
+
+        The state is one number for each place between two parts: the rank of
+        the parts' union in its upper half, the place in its lower half.  The
+        smallest is the next merge; it is taken out, and its neighbours get new ranks.
+        """
         piece = piece.cast("binary")
 
-        def pair(parts: Column, at: Column) -> Column:
-            """Rank of the parts at ``at`` and after it (from 1), if together they are a token."""
-            both = F.concat(F.get(parts, at - 1), F.get(parts, at))
-            return F.coalesce(_let(both, lambda key: _lookup(self.ranks, key)), F.lit(_NEVER))
+        def token(start: Column, end: Column) -> Column:
+            return _let(F.substring(piece, start + 1, end - start), lambda part: _lookup(self.ranks, part))
+
+        def place(mark: Column) -> Column:
+            return mark.bitwiseAND(_HALF - 1).cast("int")
+
+        def mark(start: Column, at: Column, end: Column) -> Column:
+            return F.coalesce(token(start, end), F.lit(_NEVER)).cast("long") * _HALF + at
 
-        def start(parts: Column) -> Column:
-            return F.struct(parts.alias("parts"), F.transform(F.sequence(F.lit(1), F.size(parts) - 1), lambda i: pair(parts, i)).alias("ranks"))
+        def ranked(marks: Column, at: Column) -> Column:
+            return mark(place(F.get(marks, at - 1)), place(F.get(marks, at)), place(F.get(marks, at + 1)))
 
-        def join(state: Column, at: Column) -> Column:
-            parts, ranks = state["parts"], state["ranks"]
-            n = F.size(parts)
-            both = F.array(F.concat(F.get(parts, at - 1), F.get(parts, at)))
-            merged = F.concat(F.slice(parts, F.lit(1), at - 1), both, F.slice(parts, at + 2, n))
+        def without(marks: Column, best: Column) -> Column:
+            last = F.size(marks) - 2
 
-            def with_ranks(parts: Column) -> Column:
-                before = F.when(at > 1, F.concat(F.slice(ranks, F.lit(1), at - 2), F.array(pair(parts, at - 1)))).otherwise(F.slice(ranks, F.lit(1), F.lit(0)))
-                after = F.when(at < n - 1, F.concat(F.array(pair(parts, at)), F.slice(ranks, at + 2, n))).otherwise(F.slice(ranks, F.lit(1), F.lit(0)))
-                return F.struct(parts.alias("parts"), F.concat(before, after).alias("ranks"))
+            def renew(at: Column) -> Column:
+                return _let(F.array_remove(marks, best), lambda left: F.transform(left, lambda m, i: F.when(((i == at) | (i == at - 1)) & (i > 0) & (i < last), ranked(left, i)).otherwise(m)))
 
-            return _let(merged, with_ranks)
+            return _let(F.array_position(marks, best).cast("int") - 1, renew)
 
-        def step(state: Column, _: Column) -> Column:
-            lowest = F.array_min(state["ranks"])
-            at = F.array_position(state["ranks"], lowest).cast("int")
-            return F.when(lowest < _NEVER, _let(at, lambda at: join(state, at))).otherwise(state)
+        def step(marks: Column, _: Column) -> Column:
+            return _let(F.array_min(marks), lambda best: F.when(best < _NEVER * _HALF, without(marks, best)).otherwise(marks))
 
-        octets = F.transform(F.sequence(F.lit(1), F.octet_length(piece)), lambda i: F.substring(piece, i, F.lit(1)))
-        turns = F.sequence(F.lit(2), F.octet_length(piece))
-        folded = F.aggregate(turns, _let(octets, start), step, lambda state: F.transform(state["parts"], lambda part: _lookup(self.ranks, part)))
+        size = F.octet_length(piece)
+        ends = F.lit(_NEVER * _HALF)
+        start = F.transform(F.sequence(F.lit(0), size), lambda i: F.when((i > 0) & (i < size), mark(i - 1, i, i + 1)).otherwise(ends + i))
+        tokens = F.aggregate(F.sequence(F.lit(2), size), start, step, lambda marks: F.transform(
+            F.sequence(F.lit(1), F.size(marks) - 1), lambda i: token(place(F.get(marks, i - 1)), place(F.get(marks, i)))))
         whole = _lookup(self.ranks, piece)
-        return F.when(whole.isNotNull(), F.array(whole)).otherwise(folded)
+        return F.when(whole.isNotNull(), F.array(whole)).otherwise(tokens)
 
-    def remember(self, texts: DataFrame, text_col: str, most: int = 200_000) -> None:
+    def remember(self, texts: DataFrame, text_col: str, most: int = 400_000) -> None:
         """Merge the ``most`` frequent pieces of some texts now, for :meth:`encode` to look up."""
         counted = texts.select(F.explode(self.split(F.col(text_col))).alias("piece")).groupBy("piece").count()
         frequent = counted.orderBy(F.desc("count"), "piece").limit(most).select("piece").repartition(64)
@@ -133,7 +138,7 @@ class ByteBpe:
         return F.unhex(F.array_join(F.transform(ids, lambda i: F.get(self.pieces, i)), ""))
 
 
-def encode_documents(docs: DataFrame, path: str | None = None, id_col: str = "doc_id", text_col: str = "text", sample_docs: int = 10_000) -> DataFrame:
+def encode_documents(docs: DataFrame, path: str | None = None, id_col: str = "doc_id", text_col: str = "text", sample_docs: int = 30_000) -> DataFrame:
     """Token ids of every document's whole text (``ids``), and the bytes they decode to (``decoded``).
 
     ``path`` is a ``.tiktoken`` rank file on the driver, by default the
