@@ -20,7 +20,9 @@ MISSING = {"", "NA", "N/A", "n/a", "<NA>", "#NA", "#N/A", "#N/A N/A", "NULL", "n
 def parse_body(body: str) -> tuple[list[str], list[list[str | None]]]:
     if body.startswith("﻿"):
         body = body[1:]
-    recs = [r for r in csv.reader(io.StringIO(body, newline="")) if r != []]
+    # Python's reader also ends a record at a lone CR, which is text here, so it is put aside.
+    lone = re.sub(r"\r(?!\n)", "\ue000", body)
+    recs = [[f.replace("\ue000", "\r") for f in r] for r in csv.reader(io.StringIO(lone, newline="")) if r != []]
     if not recs:
         return [], []
     named = [n if n != "" else f"Unnamed: {i}" for i, n in enumerate(recs[0])]

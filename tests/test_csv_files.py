@@ -78,13 +78,34 @@ def test_folder_tags_replace_a_file_column(spark, scratch):
     assert [r.type for r in with_source_name(raw).collect()] == ["reasoning.v2"]
 
 
-def test_head_reads_find_the_same_headers(spark, scratch):
+@pytest.mark.parametrize("multi_line", [True, False])
+def test_headers_of_any_width(spark, scratch, multi_line):
     from wattlake.sources.csv_files import discover_headers
 
-    write(scratch, "a.csv", '"x\ny",b,b\n1,2,3\n')
-    write(scratch, "b.csv", "﻿,k\n0,v\n")
-    write(scratch, "header_only.csv", "only\n")
-    full_pass = discover_headers(spark, scratch)
-    head_reads = discover_headers(spark, scratch, head_read_above_bytes=0)
-    assert full_pass == head_reads
-    assert sorted(full_pass.values()) == [["Unnamed: 0", "k"], ["only"], ["x\ny", "b", "b.1"]]
+    write(scratch, "a.csv", "x,b,b\n1,2,3\n")
+    write(scratch, "b.csv", "\ufeff,k\n0,v\n")
+    write(scratch, "one.csv", "only\n7\n")
+    write(scratch, "trailing.csv", "a,b,\n1,2,3\n")
+    write(scratch, "gap.csv", ",".join("" if i == 32 else f"g{i}" for i in range(40)) + "\n")
+    write(scratch, "wide.csv", ",".join(f"w{i}" for i in range(600)) + "\n" + ",".join("1" * 600) + "\n")
+    found = {os.path.basename(p): names for p, names in discover_headers(spark, scratch, multi_line=multi_line).items()}
+    assert found["a.csv"] == ["x", "b", "b.1"] and found["b.csv"] == ["Unnamed: 0", "k"] and found["one.csv"] == ["only"]
+    assert found["trailing.csv"] == ["a", "b", "Unnamed: 2"]
+    assert len(found["gap.csv"]) == 40 and found["gap.csv"][32] == "Unnamed: 32" and len(found["wide.csv"]) == 600
+    rows = read_csv_text(spark, os.path.join(scratch, "trailing.csv"), multi_line=multi_line).collect()
+    assert [tuple(r) for r in rows] == [("1", "2", "3")]
+
+
+@pytest.mark.parametrize("row", ["1,2,,x", "1,2,", '1,"a,b",3'])
+def test_any_longer_row_is_an_error(spark, scratch, row):
+    write(scratch, "bad.csv", f'a,b\n1,"x,y"\n{row}\n')
+    for action in ("collect", "count"):
+        with pytest.raises(Exception, match="longer than its header"):
+            getattr(read_csv_text(spark, scratch), action)()
+
+
+def test_same_header_notices_another_order(spark, scratch):
+    write(scratch, "a.csv", "k,v\n1,x\n")
+    write(scratch, "b.csv", "v,k\ny,2\n")
+    with pytest.raises(Exception, match="header|HEADER"):
+        read_csv_text(spark, scratch, same_header=True).collect()

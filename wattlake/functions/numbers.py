@@ -11,9 +11,9 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Whole number: optional sign and digits (64-bit range checked by the cast).
-INTEGER_PATTERN = r"^[+-]?[0-9]+$"
+INTEGER_PATTERN = r"^[+-]?[0-9]+\z"
 # Decimal number: optional sign, digits, optional '.' and digits, optional exponent.
-DECIMAL_PATTERN = r"^[+-]?[0-9]+(\.[0-9]+)?([eE][+-]?[0-9]+)?$"
+DECIMAL_PATTERN = r"^[+-]?[0-9]+(\.[0-9]+)?([eE][+-]?[0-9]+)?\z"
 # Boolean spellings accepted for true and for false.
 TRUE_TOKENS = ["True", "true", "TRUE"]
 FALSE_TOKENS = ["False", "false", "FALSE"]

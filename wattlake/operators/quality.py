@@ -32,7 +32,7 @@ def freshness_report(df: DataFrame, ts_col: str = "Date", as_of=None) -> DataFra
     """One row: as_of_month, has_current_month_data, message (NULL when fresh).
 
     Staleness never fails the job; the message names the column and month
-    checked and asks for newer data.
+    checked and asks for newer rows of the checked table.
     """
     flags = month_presence(df, ts_col, as_of, flag="has_current_month_data")
     message = F.when(
@@ -40,7 +40,7 @@ def freshness_report(df: DataFrame, ts_col: str = "Date", as_of=None) -> DataFra
         F.concat(
             F.lit(f"Stale data: no row has a {ts_col} in "),
             F.col("as_of_month"),
-            F.lit(". Download the latest energy-score data into a folder named energy_score_data_MM_YY and rerun."),
+            F.lit(". Load newer rows into the table that was checked and rerun."),
         ),
     )
     return flags.select("as_of_month", "has_current_month_data", message.alias("message"))

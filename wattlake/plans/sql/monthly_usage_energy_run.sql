@@ -6,5 +6,5 @@ f AS (
   FROM d
 )
 SELECT '2026-02' AS as_of_month, flag AS has_current_month_data,
-       CASE WHEN flag THEN NULL ELSE 'Stale data: no row has a Date in 2026-02. Download the latest energy-score data into a folder named energy_score_data_MM_YY and rerun.' END AS message
+       CASE WHEN flag THEN NULL ELSE 'Stale data: no row has a Date in 2026-02. Load newer rows into the table that was checked and rerun.' END AS message
 FROM f

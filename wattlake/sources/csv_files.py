@@ -28,6 +28,7 @@ from wattlake.functions.text import MISSING_TOKENS, null_if_missing
 from wattlake.operators.checks import fail_when
 from wattlake.operators.profile import infer_column_types
 from wattlake.operators.union import union_by_name
+from wattlake.sources.csv_text import split_record
 
 # Reader options shared by every scan: RFC-4180 quoting, records spanning
 # lines, cells kept verbatim (no trimming), short rows padded with NULL.
@@ -38,11 +39,11 @@ CSV_READ_OPTIONS = {
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
     "mode": "PERMISSIVE",
+    "columnNameOfCorruptRecord": "_record",
     "encoding": "UTF-8",
 }
-# Widest header the discovery pass can see; a wider file fails the query.
-MAX_HEADER_COLUMNS = 512
-_SPARE = "_extra_field"
+# Holds the raw text of a record that has more or fewer fields than the scan's schema.
+_RECORD = "_record"
 
 
 def file_name_of(path_col: F.Column) -> F.Column:
@@ -79,95 +80,30 @@ def _reader(spark: SparkSession, header: bool, multi_line: bool = True, storage_
     return reader.option("header", str(header).lower()).option("multiLine", str(multi_line).lower())
 
 
-def _first_records(spark: SparkSession, paths: list[str] | str, width: int, multi_line: bool, storage_options: dict | None) -> list:
-    wide = T.StructType([T.StructField(f"c{i}", T.StringType()) for i in range(width + 1)])
-    raw = _reader(spark, header=False, multi_line=multi_line, storage_options=storage_options).schema(wide).csv(paths)
-    order = F.monotonically_increasing_id()
-    cols = F.array(*[F.col(f"c{i}") for i in range(width + 1)])
-    firsts = raw.select(
-        F.col("_metadata.file_path").alias("path"),
-        F.col("_metadata.file_block_start").alias("_start"),
-        order.alias("_order"),
-        cols.alias("_cells"),
-    )
-    # Only the block at offset 0 holds a file's header; within it, rows keep read order.
-    firsts = firsts.filter(F.col("_start") == 0)
-    return firsts.groupBy("path").agg(F.min_by("_cells", "_order").alias("_cells")).collect()
-
-
-# Above this many listed bytes, headers are read file by file instead of by a full pass.
-HEAD_READ_ABOVE_BYTES = 1 << 30
-# Concurrent head-read jobs.
-HEAD_READ_THREADS = 16
-
-
-def _head_record(spark: SparkSession, path: str, width: int, storage_options: dict | None) -> list[str | None]:
-    # One file read as a single split; the job stops after its first record.
-    wide = T.StructType([T.StructField(f"c{i}", T.StringType()) for i in range(width + 1)])
-    rows = _reader(spark, header=False, multi_line=True, storage_options=storage_options).schema(wide).csv(path).limit(1).collect()
-    return list(rows[0]) if rows else []
-
-
-def _names_from_cells(path: str, cells: list, width: int) -> list[str]:
-    if len(cells) > width and cells[width] is not None:
-        raise ValueError(f"CSV header of {path} is wider than {width} columns")
-    cells = list(cells[:width])
-    while cells and cells[-1] is None:
-        cells.pop()
-    return pandas_style_names(cells)
-
-
 def discover_headers(
-    spark: SparkSession,
-    paths: list[str] | str,
-    max_columns: int = MAX_HEADER_COLUMNS,
-    start_columns: int = 32,
-    multi_line: bool = True,
-    storage_options: dict | None = None,
-    head_read_above_bytes: int = HEAD_READ_ABOVE_BYTES,
+    spark: SparkSession, paths: list[str] | str, multi_line: bool = True, storage_options: dict | None = None
 ) -> dict[str, list[str]]:
     """Header names of every file, keyed by a scan path for the file.
 
-    Small inputs: one distributed scan keeps the first record of each file
-    (a file's first block is read by one task in order); it starts narrow
-    and is repeated wider only when some header fills every column it read.
-    Large inputs (more than ``head_read_above_bytes`` listed): each file's
-    first record is read by its own small job, several at a time, so no
-    data beyond the headers is read.  Only header rows reach the Spark
-    driver.
+    One distributed scan keeps the first record of each file, of any width;
+    only those records reach the Spark driver.
     """
-    files = list_files(spark, paths, storage_options, with_sizes=True)
-    if sum(size for _, size in files) > head_read_above_bytes:
-        from concurrent.futures import ThreadPoolExecutor
-
-        with ThreadPoolExecutor(HEAD_READ_THREADS) as pool:
-            heads = list(pool.map(lambda f: _head_record(spark, f[0], max_columns, storage_options), files))
-        return {f: _names_from_cells(f, cells, max_columns) for (f, _), cells in zip(files, heads) if cells}
-    width = min(start_columns, max_columns)
-    while True:
-        rows = _first_records(spark, paths, width, multi_line, storage_options)
-        overflow = any(r["_cells"][width] is not None for r in rows)
-        if not overflow:
-            break
-        if width >= max_columns:
-            raise ValueError(f"a CSV header at {paths} is wider than {max_columns} columns")
-        width = min(width * 4, max_columns)
-    return {literal_path(r["path"]): _names_from_cells(r["path"], r["_cells"], width) for r in rows}
-
-
-def list_files(
-    spark: SparkSession,
-    paths: list[str] | str,
-    storage_options: dict | None = None,
-    with_sizes: bool = False,
-) -> list:
-    """Scan paths of the files under ``paths`` (with their sizes if asked); contents are not read."""
+    schema = T.StructType([T.StructField(c, T.StringType()) for c in ("first", _RECORD)])
+    raw = _reader(spark, header=False, multi_line=multi_line, storage_options=storage_options).schema(schema).csv(paths)
+    # Only the block at offset 0 holds a file's header; within it, rows keep read order.
+    rows = raw.select(F.col("_metadata.file_path").alias("path"), F.col("_metadata.file_block_start").alias("start"), "first", _RECORD)
+    rows = rows.filter("start = 0").withColumn("at", F.monotonically_increasing_id())
+    heads = rows.groupBy("path").agg(F.min_by(F.struct("first", _RECORD), "at").alias("head"))
+    fields = F.when(F.col(f"head.{_RECORD}").isNull(), F.array("head.first")).otherwise(split_record(F.col(f"head.{_RECORD}")))
+    return {literal_path(r["path"]): pandas_style_names(r["fields"]) for r in heads.select("path", fields.alias("fields")).collect()}
+
+
+def list_files(spark: SparkSession, paths: list[str] | str, storage_options: dict | None = None) -> list[str]:
+    """Scan paths of the files under ``paths``; contents are not read."""
     reader = spark.read.format("binaryFile")
     if storage_options:
         reader = reader.options(**storage_options)
-    listed = reader.load(paths).select("path", "length")
-    found = sorted((literal_path(r["path"]), r["length"]) for r in listed.collect())
-    return found if with_sizes else [p for p, _ in found]
+    return sorted(literal_path(r["path"]) for r in reader.load(paths).select("path").collect())
 
 
 def _scan_group(
@@ -177,12 +113,16 @@ def _scan_group(
     source_col: str | None,
     multi_line: bool,
     storage_options: dict | None,
+    check_names: bool = False,
 ) -> DataFrame:
-    schema = T.StructType([T.StructField(f"c{i}", T.StringType()) for i in range(len(names))] + [T.StructField(_SPARE, T.StringType())])
+    fields = names if check_names else [f"c{i}" for i in range(len(names))]
+    schema = T.StructType([T.StructField(c, T.StringType()) for c in [*fields, _RECORD]])
     reader = _reader(spark, header=True, multi_line=multi_line, storage_options=storage_options)
-    df = reader.option("enforceSchema", "true").schema(schema).csv(paths)
-    df = fail_when(df, F.col(_SPARE).isNotNull(), F.concat(F.lit("CSV row longer than its header in "), F.col("_metadata.file_path")))
-    cols = [null_if_missing(F.col(f"c{i}")).alias(n) for i, n in enumerate(names) if n != source_col]
+    df = reader.option("enforceSchema", str(not check_names).lower()).schema(schema).csv(paths)
+    # Spark wants another column read beside the raw text, so a fitting row counts its first field if it has one.
+    n_fields = F.when(F.col(_RECORD).isNotNull(), F.size(split_record(F.col(_RECORD)))).otherwise(F.col(f"`{fields[0]}`").isNotNull().cast("int"))
+    df = fail_when(df, n_fields > len(names), F.concat(F.lit("CSV row longer than its header in "), F.col("_metadata.file_path")))
+    cols = [null_if_missing(F.col(f"`{c}`")).alias(n) for c, n in zip(fields, names, strict=True) if n != source_col]
     if source_col:
         cols.append(strip_extension(file_name_of(F.col("_metadata.file_path"))).alias(source_col))
     return df.select(*cols)
@@ -206,16 +146,25 @@ def read_csv_text(
     passed to the file system, e.g. ``{"fs.s3a.endpoint": "https://..."}``
     for an S3-compatible store.  ``same_header=True`` promises that every
     file has the same header: it is read from one file only and the data is
-    scanned once, which suits large folders of uniform exports.
+    scanned once, which suits large folders of uniform exports.  A file whose
+    columns are named or ordered differently then fails the query.
     """
+    check_names = False
     if headers is not None:
         found = headers
     elif same_header:
         files = list_files(spark, paths, storage_options)
         if not files:
             raise FileNotFoundError(f"no CSV file found at {paths}")
-        names = next(iter(discover_headers(spark, files[0], multi_line=multi_line, storage_options=storage_options).values()))
-        found = {f: names for f in files}
+        found = discover_headers(spark, files[0], multi_line=multi_line, storage_options=storage_options)
+        names = next(iter(found.values()), [])
+        check_names = len({n.lower() for n in names}) == len(names) and not any(re.match(r"Unnamed: \d+\Z|.*\.\d+\Z", n) for n in names)
+        if check_names:
+            found = {f: names for f in files}
+        else:  # Spark can't compare names that were made up for blank or repeated ones
+            found = discover_headers(spark, paths, multi_line=multi_line, storage_options=storage_options)
+            if any(other != names for other in found.values()):
+                raise ValueError(f"the CSV files at {paths} don't have the same header")
     else:
         found = discover_headers(spark, paths, multi_line=multi_line, storage_options=storage_options)
     if not found:
@@ -224,7 +173,7 @@ def read_csv_text(
     for path, names in found.items():
         groups.setdefault(tuple(names), []).append(path)
     parts = [
-        _scan_group(spark, sorted(ps), list(names), source_col, multi_line, storage_options) for names, ps in groups.items()
+        _scan_group(spark, sorted(ps), list(names), source_col, multi_line, storage_options, check_names) for names, ps in groups.items()
     ]
     return union_by_name(parts)
 

@@ -8,7 +8,7 @@ row-locally lets one scan read every file with its own header, with no
 shuffle and no per-header pass.
 
 CSV rules (those of the common pandas reader): a leading U+FEFF is dropped;
-records end at LF, CRLF or CR; commas separate fields; a double-quoted field
+records end at LF or CRLF, and a lone CR is text; commas separate fields; a double-quoted field
 may hold commas, line breaks and doubled quotes; empty lines are skipped.
 The first record is the header: a blank name at position i becomes
 ``Unnamed: i`` and a repeated name gets ``.1``, ``.2`` in order.  A data
@@ -31,10 +31,11 @@ from wattlake.operators.checks import fail_when
 # stray text after the closing quote stays with it), an unquoted field, or
 # nothing.  Possessive quantifiers keep the Java regex engine from deep
 # backtracking on long quoted fields.
-FIELD_PATTERN = r'(?:"(?:[^"]++|"")*+"[^,\r\n]*+|[^,"\r\n][^,\r\n]*+|)'
+_PLAIN = r"[^,\r\n]*+(?:\r(?!\n)[^,\r\n]*+)*+"
+FIELD_PATTERN = r'(?:"(?:[^"]++|"")*+"' + _PLAIN + '|(?!")' + _PLAIN + "|)"
 # One record: fields separated by commas, ended by a line break or the end of the text.
-RECORD_PATTERN = r"(?:" + FIELD_PATTERN + r",)*+" + FIELD_PATTERN + r"(?:\r\n|\n|\r|\z)"
-_RECORD_END = r"(?:\r\n|\n|\r)\z"
+RECORD_PATTERN = r"(?:" + FIELD_PATTERN + r",)*+" + FIELD_PATTERN + r"(?:\r\n|\n|\z)"
+_RECORD_END = r"\r?\n\z"
 _BOM = "^\ufeff"
 
 
@@ -51,6 +52,12 @@ def _split_fields(record: Column) -> Column:
     return F.regexp_extract_all(F.concat(F.lit(","), record), F.lit("," + "(" + FIELD_PATTERN + ")"), 1)
 
 
+def split_record(record: Column) -> Column:
+    """The unquoted fields of one record's raw text, as many as it has."""
+    text = F.regexp_replace(F.regexp_replace(record, _BOM, ""), _RECORD_END, "")
+    return F.transform(_split_fields(text), unquote)
+
+
 def _header_names(raw: Column) -> Column:
     named = F.transform(
         raw,

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 # Folder names of monthly downloads: energy_score_data_MM_YY, MM 01-12, YY the year 20YY.
-MONTHLY_FOLDER_PATTERN = r"^energy_score_data_(0[1-9]|1[0-2])_([0-9]{2})$"
+MONTHLY_FOLDER_PATTERN = r"^energy_score_data_(0[1-9]|1[0-2])_([0-9]{2})\z"
 
 
 def is_selected_file(folder: Column, file_name: Column, wanted_folder: Column | None = None) -> Column:
