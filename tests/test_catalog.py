@@ -29,3 +29,10 @@ def test_set_where_creates_and_keeps(spark):
     df = spark.createDataFrame([("x",), ("y",), (None,)], "Model string")
     out = set_where(df, F.col("Model") == "x", {"Task": "T"}).collect()
     assert [r.Task for r in out] == ["T", None, None]
+
+
+def test_names_match_in_any_case(spark):
+    df = spark.createDataFrame([("x", "old"), ("y", "keep")], "Model string, task string")
+    assert [tuple(r) for r in set_where(df, F.col("Model") == "x", {"Task": "T"}).collect()] == [("x", "T"), ("y", "keep")]
+    catalog = spark.createDataFrame([("x", "N", "u")], "Model string, Task string, HF_URL string")
+    assert [tuple(r) for r in apply_catalog(df, catalog).orderBy("Model").collect()] == [("x", "N", "u"), ("y", "keep", None)]

@@ -16,18 +16,25 @@ CATALOG_COLUMNS = ("Task", "HF_URL")
 def set_where(df: DataFrame, cond: Column, values: dict[str, object]) -> DataFrame:
     """Set columns on the rows where ``cond`` is true; other rows keep their value.
 
-    A column that does not exist yet is created, NULL on non-matching rows.
+    Names are matched as Spark matches them, so by default in any case.  A
+    column that does not exist yet is created, NULL on non-matching rows.
     A NULL condition (e.g. a NULL key compared with ``==``) matches nothing.
     """
     cond = F.coalesce(cond, F.lit(False))
     updates = {}
     for name, value in values.items():
         new = value if isinstance(value, Column) else F.lit(value)
-        old = F.col(name) if name in df.columns else F.lit(None)
-        updates[name] = F.when(cond, new).otherwise(old)
+        own = _own_name(df, name)
+        updates[own or name] = F.when(cond, new).otherwise(F.col(f"`{own}`") if own else F.lit(None))
     return df.withColumns(updates)
 
 
+def _own_name(df: DataFrame, name: str) -> str | None:
+    """The frame's column that Spark takes ``name`` for: the same name, in any case unless the session minds it."""
+    exact = df.sparkSession.conf.get("spark.sql.caseSensitive") == "true"
+    return next((c for c in df.columns if c == name or (not exact and c.lower() == name.lower())), None)
+
+
 def validate_catalog(catalog: DataFrame, key: str = CATALOG_KEY) -> DataFrame:
     """The catalog, failing the query if a key is NULL or occurs twice (byte-exact)."""
     n = F.count(F.lit(1)).over(Window.partitionBy(key))
@@ -64,10 +71,9 @@ def apply_catalog(
     cat = cat.withColumnsRenamed({key: "_cat_key", **renamed})
     cat = bounded_broadcast(cat)
     joined = df.join(cat, df[key] == cat["_cat_key"], "left")
-    updates = {}
+    updates, added = {}, []
     for c in columns:
-        own = F.col(c) if c in df.columns else F.lit(None).cast("string")
-        updates[c] = F.coalesce(F.col(renamed[c]), own)
-    out = joined.withColumns(updates)
-    ordered = list(df.columns) + [c for c in columns if c not in df.columns]
-    return out.select(*ordered)
+        own = _own_name(df, c)
+        updates[own or c] = F.coalesce(F.col(renamed[c]), F.col(f"`{own}`") if own else F.lit(None).cast("string"))
+        added += [] if own else [c]
+    return joined.withColumns(updates).select(*[f"`{c}`" for c in [*df.columns, *added]])

@@ -16,6 +16,8 @@ def _common_type(types: list[T.DataType]) -> T.DataType:
     kinds = {type(t) for t in types if not isinstance(t, T.NullType)}
     if not kinds:
         return T.StringType()
+    if kinds == {T.DecimalType}:
+        return _wide_decimal([t for t in types if isinstance(t, T.DecimalType)])
     if len(kinds) == 1:
         return next(t for t in types if not isinstance(t, T.NullType))
     if all(issubclass(k, _INTEGRAL) for k in kinds):
@@ -25,16 +27,35 @@ def _common_type(types: list[T.DataType]) -> T.DataType:
     return T.StringType()
 
 
+def _wide_decimal(types: list[T.DecimalType]) -> T.DataType:
+    """A decimal that keeps every digit of the given ones; text if none is wide enough."""
+    scale = max(t.scale for t in types)
+    precision = max(t.precision - t.scale for t in types) + scale
+    return T.DecimalType(precision, scale) if precision <= 38 else T.StringType()
+
+
+def _distinct_names(df: DataFrame) -> DataFrame:
+    """Give a column whose name repeats an earlier one, in any case, the suffix ``_y`` (then ``_y_y``)."""
+    names: list[str] = []
+    for name in df.columns:
+        while name.lower() in {n.lower() for n in names}:
+            name += "_y"
+        names.append(name)
+    return df if names == df.columns else df.toDF(*names)
+
+
 def union_by_name(dfs: list[DataFrame]) -> DataFrame:
     """Stack frames by column name, keeping duplicates.
 
     Columns appear in first-seen order and spelling; names that differ only
     by case are one column, as Spark resolves names.  A column a frame lacks
-    is NULL.  Integral with fractional widens to double; any other type
-    conflict becomes string.  An empty list is an error.
+    is NULL.  Within one frame, such a second column gets the suffix ``_y``.
+    Integral with fractional widens to double, decimals keep all their digits,
+    and any other type conflict becomes string.  An empty list is an error.
     """
     if not dfs:
         raise ValueError("union_by_name needs at least one DataFrame")
+    dfs = [_distinct_names(df) for df in dfs]
     order: list[str] = []
     spelling: dict[str, str] = {}
     types: dict[str, list[T.DataType]] = {}

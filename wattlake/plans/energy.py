@@ -99,3 +99,23 @@ def energy_site_month(spark: SparkSession, data_dir: str) -> DataFrame:
             F.avg(F.col("renewable").cast("double")).alias("renewable_share"),
         )
     )
+
+
+def energy_readings_by_site_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Metered energy, facility energy and carbon per site and month of the reading.
+
+    A reading that lacks a factor of one sum is left out of that sum only, and
+    counted in ``n_incomplete``; a sum of nothing is NULL.
+    """
+    energy, pue, carbon = F.col("energy_kwh"), F.col("pue"), F.col("carbon_g_per_kwh")
+    return (
+        energy_rows_with_schema(spark, data_dir)
+        .groupBy("site", F.date_format("ts", "yyyy-MM").alias("month"))
+        .agg(
+            F.count("*").alias("n_readings"),
+            F.count_if(energy.isNull() | pue.isNull() | carbon.isNull()).alias("n_incomplete"),
+            F.sum(energy).alias("energy_kwh"),
+            F.sum(energy * pue).alias("facility_kwh"),
+            (F.sum(energy * pue * carbon) / 1000).alias("carbon_kg"),
+        )
+    )

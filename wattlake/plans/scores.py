@@ -7,7 +7,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wattlake.functions.dates import month_label
@@ -182,6 +182,33 @@ def score_folder_freshness(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_
     )
 
 
+def _files_of_both(spark: SparkSession, data_dir: str, old_folder: str, new_folder: str) -> DataFrame:
+    """The score files of two folders, each of which must hold some."""
+    files = score_files(spark, data_dir)
+    for folder in (old_folder, new_folder):
+        require_files(folder_files(files, folder), f"folder {folder!r}")
+    return files.filter(F.col("folder").isin(old_folder, new_folder) & is_selected_file(F.col("folder"), F.col("file_name")))
+
+
+def score_revisions_between_folders(
+    spark: SparkSession, data_dir: str, old_folder: str = "energy_score_data_01_26", new_folder: str = DEFAULT_SCORE_FOLDER
+) -> DataFrame:
+    """Models whose published energy for a task changed between two downloads, with all old and new values.
+
+    Values are listed in ascending order, repeats included and NULLs first.
+    Models that only one folder holds are left out.
+    """
+    stacked = stack_scores(_files_of_both(spark, data_dir, old_folder, new_folder))
+
+    def values(folder: str) -> Column:
+        # A NULL energy is a value too, and would be dropped from a list outside a struct.
+        return F.sort_array(F.collect_list(F.when(F.col("folder") == folder, F.struct("total_gpu_energy_wh"))))
+
+    both = stacked.groupBy("model", "type").agg(values(old_folder).alias("old"), values(new_folder).alias("new"))
+    changed = both.filter((F.size("old") > 0) & (F.size("new") > 0) & (F.col("old") != F.col("new")))
+    return changed.select("model", "type", F.col("old.total_gpu_energy_wh").alias("old_energy_wh"), F.col("new.total_gpu_energy_wh").alias("new_energy_wh"))
+
+
 def score_snapshot_changes(
     spark: SparkSession,
     data_dir: str,
@@ -193,16 +220,15 @@ def score_snapshot_changes(
     One row per (type, model) present in either folder, NULL model as a
     value of its own: record counts and the least and greatest
     total_gpu_energy_wh in each folder, and status 'added' (only in the new
-    folder), 'removed' (only in the old one), 'changed' (counts or energy
-    range differ) or 'unchanged'.  One grouped pass over both folders'
-    stacked rows, combined map side, so no join of the two snapshots.
+    folder), 'removed' (only in the old one), 'changed' (the records differ in
+    any column or in number) or 'unchanged'.  The records' order doesn't
+    matter.  One grouped pass over both folders' stacked rows, combined map
+    side, so no join of the two snapshots.
     """
-    files = score_files(spark, data_dir)
-    both = files.filter(F.col("folder").isin(old_folder, new_folder))
-    both = require_files(
-        both.filter(is_selected_file(F.col("folder"), F.col("file_name"))), f"folders {old_folder!r}, {new_folder!r}"
-    )
-    stacked = stack_scores(both)
+    stacked = stack_scores(_files_of_both(spark, data_dir, old_folder, new_folder), pass_through=True)
+    record = F.to_json(F.struct(*[F.col(f"`{c}`") for c in stacked.columns if c not in (*FILE_KEYS, "row_no")]))
+    # Hashes are summed as decimals, so that repeated records count and order doesn't.
+    stacked = stacked.withColumn("_hash", F.xxhash64(record).cast("decimal(20,0)"))
     is_old, is_new = F.col("folder") == old_folder, F.col("folder") == new_folder
     energy = F.col("total_gpu_energy_wh")
     per = stacked.groupBy("type", "model").agg(
@@ -212,12 +238,10 @@ def score_snapshot_changes(
         F.max(F.when(is_old, energy)).alias("old_max_wh"),
         F.min(F.when(is_new, energy)).alias("new_min_wh"),
         F.max(F.when(is_new, energy)).alias("new_max_wh"),
+        F.sum(F.when(is_old, F.col("_hash"))).alias("old_hash"),
+        F.sum(F.when(is_new, F.col("_hash"))).alias("new_hash"),
     )
-    same = (
-        (F.col("n_old") == F.col("n_new"))
-        & F.col("old_min_wh").eqNullSafe(F.col("new_min_wh"))
-        & F.col("old_max_wh").eqNullSafe(F.col("new_max_wh"))
-    )
+    same = (F.col("n_old") == F.col("n_new")) & F.col("old_hash").eqNullSafe(F.col("new_hash"))
     status = (
         F.when(F.col("n_old") == 0, F.lit("added"))
         .when(F.col("n_new") == 0, F.lit("removed"))
