@@ -52,7 +52,7 @@ def test_upsert_stream_compacts(spark, sf0001, scratch):
     land(spark, u, landing, 5)
     jobs.upsert_stream(jobs.file_stream(spark, landing, u.schema), "usage_id", "ingested_at", table, ck, compact_every=2)
     base = spark.read.parquet(current_version(spark, f"{table}/base"))
-    assert base.agg({"_through_batch": "max"}).collect()[0][0] == 3
+    assert list(base.select("_through_batches").first()[0].values()) == [3]
     assert base.count() == base.select("usage_id").distinct().count()
     got = jobs.read_keyed_table(spark, table, "usage_id", "ingested_at").select(*u.columns)
     assert spark_rows(got) == spark_rows(usage.usage_export_upsert(spark, sf0001))
@@ -60,11 +60,39 @@ def test_upsert_stream_compacts(spark, sf0001, scratch):
 
 def test_replayed_batch_is_written_once(spark, scratch):
     df = spark.createDataFrame([(1, "a"), (2, "b")], "id int, v string")
-    jobs.write_batch_once(df, f"{scratch}/sink", 0)
-    jobs.write_batch_once(df, f"{scratch}/sink", 0)
-    jobs.write_batch_once(df.limit(1), f"{scratch}/sink", 1)
-    assert jobs.read_batches(spark, f"{scratch}/sink").count() == 3
-    assert jobs.read_batches(spark, f"{scratch}/sink", after=0).count() == 1
+    sink = f"{scratch}/sink"
+    jobs.write_batch_once(df, sink, 0, "ck")
+    jobs.write_batch_once(df, sink, 0, "ck")
+    jobs.write_batch_once(df.limit(1), sink, 1, "ck")
+    assert jobs.read_batches(spark, sink).count() == 3
+    assert len(jobs.committed_batches(spark, sink, dict.fromkeys([k for k, _ in jobs.committed_batches(spark, sink)], 0))) == 1
+
+
+def test_streams_share_a_sink_and_keep_later_columns(spark, scratch):
+    import os
+
+    os.makedirs(f"{scratch}/one")
+    os.makedirs(f"{scratch}/two")
+    os.makedirs(f"{scratch}/none")
+    # Made-up exports, the second with a column more.
+    for path, text in (("one/a.csv", "id\n1\n"), ("two/b.csv", "id,extra\n2,x\n")):
+        with open(f"{scratch}/{path}", "w") as f:
+            f.write(text)
+    for name in ("one", "two", "none"):
+        jobs.csv_file_stream(spark, f"{scratch}/{name}", lambda df: df, f"{scratch}/sink", f"{scratch}/ck-{name}")
+    got = sorted((r.id, r.extra) for r in jobs.read_batches(spark, f"{scratch}/sink").collect())
+    assert got == [("1", None), ("2", "x")]
+
+
+def test_second_stream_adds_to_a_compacted_table(spark, scratch):
+    schema = "id long, at long, v string"
+    for name, rows in (("one", [(1, 1, "old"), (2, 1, "kept")]), ("two", [(1, 2, "new"), (3, 1, "more")])):
+        for row in rows:
+            spark.createDataFrame([row], schema).coalesce(1).write.mode("append").parquet(f"{scratch}/{name}")
+        stream = jobs.file_stream(spark, f"{scratch}/{name}", spark.read.parquet(f"{scratch}/{name}").schema)
+        jobs.upsert_stream(stream, "id", "at", f"{scratch}/table", f"{scratch}/ck-{name}", compact_every=2)
+    got = jobs.read_keyed_table(spark, f"{scratch}/table", "id", "at").orderBy("id").collect()
+    assert [(r.id, r.at, r.v) for r in got] == [(1, 2, "new"), (2, 1, "kept"), (3, 1, "more")]
 
 
 def test_csv_file_stream_restart_reads_each_file_once(spark, scratch):

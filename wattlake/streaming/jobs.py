@@ -16,6 +16,7 @@ Sinks:
 
 from __future__ import annotations
 
+import hashlib
 import uuid
 from collections.abc import Callable
 
@@ -37,6 +38,7 @@ from wattlake.sources.tables import materialize
 
 BATCH_COLUMN = "_batch"
 _MARKER = "_COMMITTED"
+_THROUGH = "_through_batches"
 
 
 def file_stream(spark: SparkSession, landing: str, schema: StructType, fmt: str = "parquet", max_files_per_trigger: int = 1) -> DataFrame:
@@ -58,14 +60,15 @@ def append_stream(df: DataFrame, sink: str, checkpoint: str, continuous: bool =
     return _run(writer, continuous)
 
 
-def _batch_dir(sink: str, batch_id: int) -> str:
-    return f"{sink.rstrip('/')}/batch-{batch_id:012d}"
+def _stream_name(checkpoint: str) -> str:
+    """A stream is known by its checkpoint, so that streams sharing a sink don't take each other's batches for theirs."""
+    return hashlib.sha1(checkpoint.rstrip("/").encode()).hexdigest()[:16]
 
 
-def write_batch_once(df: DataFrame, sink: str, batch_id: int) -> None:
-    """Write one micro-batch's rows under ``sink`` exactly once, tagged with the batch id."""
+def write_batch_once(df: DataFrame, sink: str, batch_id: int, checkpoint: str) -> None:
+    """Write one micro-batch of the stream with this ``checkpoint`` under ``sink`` exactly once, tagged with the batch id."""
     spark = df.sparkSession
-    folder = _batch_dir(sink, batch_id)
+    folder = f"{sink.rstrip('/')}/batch-{batch_id:012d}-{_stream_name(checkpoint)}"
     if read_text_file(spark, f"{folder}/{_MARKER}") is not None:
         return
     attempt = f"{folder}/attempt-{uuid.uuid4().hex}"
@@ -73,47 +76,55 @@ def write_batch_once(df: DataFrame, sink: str, batch_id: int) -> None:
     create_text_file(spark, f"{folder}/{_MARKER}", attempt)
 
 
-def committed_batches(spark: SparkSession, sink: str, after: int = -1) -> list[str]:
-    """Folders of the committed micro-batch attempts in ``sink`` with a batch id above ``after``."""
+def committed_batches(spark: SparkSession, sink: str, after: dict[str, int] | None = None) -> dict[tuple[str, int], str]:
+    """Folders of the committed micro-batches in ``sink`` by (stream, batch id), above each stream's id in ``after``."""
     jvm = spark.sparkContext._jvm
     root = jvm.org.apache.hadoop.fs.Path(sink)
     fs = root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
     if not fs.exists(root):
-        return []
-    out = []
+        return {}
+    out = {}
     for st in fs.listStatus(root):
-        name = st.getPath().getName()
-        if not name.startswith("batch-") or int(name[len("batch-"):]) <= after:
+        kind, _, rest = st.getPath().getName().partition("-")
+        number, _, stream = rest.partition("-")
+        if kind != "batch" or int(number) <= (after or {}).get(stream, -1):
             continue
         attempt = read_text_file(spark, f"{st.getPath().toString()}/{_MARKER}")
         if attempt is not None:
-            out.append(attempt)
-    return sorted(out)
+            out[stream, int(number)] = attempt
+    return out
+
+
+def _read_attempts(spark: SparkSession, folders: list[str]) -> DataFrame:
+    """The rows of micro-batches, with the columns of all of them."""
+    return spark.read.option("mergeSchema", "true").parquet(*folders)
 
 
 def batch_stream(
     df: DataFrame,
     sink: str,
     checkpoint: str,
-    transform: Callable[[DataFrame, int], DataFrame],
+    transform: Callable[[DataFrame, int], DataFrame | None],
     continuous: bool = False,
     output_mode: str = "append",
 ) -> StreamingQuery:
-    """Write ``transform(batch, batch_id)`` of each micro-batch to ``sink`` exactly once."""
+    """Write ``transform(batch, batch_id)`` of each micro-batch to ``sink`` exactly once; None writes nothing."""
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        write_batch_once(transform(batch, batch_id), sink, batch_id)
+        out = transform(batch, batch_id)
+        if out is not None:
+            write_batch_once(out, sink, batch_id, checkpoint)
 
     writer = df.writeStream.outputMode(output_mode).option("checkpointLocation", checkpoint).foreachBatch(write)
     return _run(writer, continuous)
 
 
-def read_batches(spark: SparkSession, sink: str, after: int = -1, keep_batch: bool = False) -> DataFrame:
-    """All committed micro-batch outputs of a batch-keyed sink (optionally only those after a batch id)."""
-    folders = committed_batches(spark, sink, after)
+def read_batches(spark: SparkSession, sink: str, keep_batch: bool = False) -> DataFrame:
+    """All committed micro-batch outputs of a batch-keyed sink; a column that a batch lacks is NULL."""
+    folders = committed_batches(spark, sink)
     if not folders:
         raise FileNotFoundError(f"no committed micro-batch under {sink}")
-    df = spark.read.parquet(*folders)
+    df = _read_attempts(spark, sorted(folders.values()))
     return df if keep_batch else df.drop(BATCH_COLUMN)
 
 
@@ -154,7 +165,7 @@ def upsert_stream(
     micro-batches written since: each micro-batch is reduced to its latest
     row per key and committed once under ``deltas``; every ``compact_every``
     batches the base and the newer batches are merged into a new base,
-    published atomically with the last batch id it holds.  Late lines are
+    published atomically with the last batch id it holds of each stream.  Late lines are
     applied however late they arrive, and replaying a micro-batch changes
     nothing, since the greatest ``order_col`` per key wins either way.
     """
@@ -163,40 +174,43 @@ def upsert_stream(
 
     def write(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        write_batch_once(latest_per_key(batch, key, order_col), deltas, batch_id)
+        write_batch_once(latest_per_key(batch, key, order_col), deltas, batch_id, checkpoint)
         if compact_every and (batch_id + 1) % compact_every == 0:
-            merged = read_keyed_table(spark, table, key, order_col, up_to=batch_id)
-            publish_table(merged.withColumn("_through_batch", F.lit(batch_id).cast("bigint")), base)
+            merged, through = _merged_rows(spark, table, key, order_col)
+            pairs = F.create_map(*[F.lit(x) for pair in through.items() for x in pair])
+            publish_table(merged.withColumn(_THROUGH, pairs.cast("map<string,bigint>")), base)
 
     writer = stream.writeStream.outputMode("append").option("checkpointLocation", checkpoint).foreachBatch(write)
     return _run(writer, continuous)
 
 
-def read_keyed_table(spark: SparkSession, table: str, key: str, order_col: str, up_to: int | None = None) -> DataFrame:
-    """The current row per key of a table written by ``upsert_stream``.
-
-    Reads the latest compacted base and the committed micro-batches after it
-    (up to ``up_to`` when given) and keeps the greatest ``order_col`` per key.
-    """
-    deltas = f"{table.rstrip('/')}/deltas"
+def _merged_rows(spark: SparkSession, table: str, key: str, order_col: str) -> tuple[DataFrame, dict[str, int]]:
+    """The current rows of a keyed table, and the last batch id of each stream that they hold."""
     version = current_version(spark, f"{table.rstrip('/')}/base")
-    parts = []
-    through = -1
+    parts, through = [], {}
     if version is not None:
-        b = spark.read.parquet(version)
-        through = b.agg(F.max("_through_batch")).collect()[0][0]
-        through = -1 if through is None else through
-        parts.append(b.drop("_through_batch"))
-    folders = committed_batches(spark, deltas, through)
+        base = spark.read.parquet(version)
+        first = base.select(_THROUGH).first()
+        through = dict(first[0]) if first else {}
+        parts.append(base.drop(_THROUGH))
+    folders = committed_batches(spark, f"{table.rstrip('/')}/deltas", through)
     if folders:
-        d = spark.read.parquet(*folders)
-        if up_to is not None:
-            d = d.filter(F.col(BATCH_COLUMN) <= up_to)
-        parts.append(d.drop(BATCH_COLUMN))
+        parts.append(_read_attempts(spark, sorted(folders.values())).drop(BATCH_COLUMN))
     if not parts:
         raise FileNotFoundError(f"no keyed table at {table}")
-    rows = parts[0] if len(parts) == 1 else parts[0].unionByName(parts[1])
-    return latest_per_key(rows, key, order_col)
+    for stream, batch_id in folders:
+        through[stream] = max(batch_id, through.get(stream, -1))
+    rows = parts[0] if len(parts) == 1 else parts[0].unionByName(parts[1], allowMissingColumns=True)
+    return latest_per_key(rows, key, order_col), through
+
+
+def read_keyed_table(spark: SparkSession, table: str, key: str, order_col: str) -> DataFrame:
+    """The current row per key of a table written by ``upsert_stream``.
+
+    Reads the latest compacted base and the micro-batches committed after it,
+    and keeps the greatest ``order_col`` per key.
+    """
+    return _merged_rows(spark, table, key, order_col)[0]
 
 
 def month_flag_stream(
@@ -267,10 +281,8 @@ def csv_file_stream(
         .select("path")
     )
 
-    def transform(batch: DataFrame, _: int) -> DataFrame:
+    def transform(batch: DataFrame, _: int) -> DataFrame | None:
         files = [literal_path(r["path"]) for r in batch.collect()]
-        if not files:
-            return batch.sparkSession.createDataFrame([], "path string").limit(0)
-        return convert(read_csv_text(batch.sparkSession, files, source_col=source_col))
+        return convert(read_csv_text(batch.sparkSession, files, source_col=source_col)) if files else None
 
     return batch_stream(paths, sink, checkpoint, transform, continuous)
