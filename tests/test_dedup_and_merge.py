@@ -3,11 +3,13 @@
 from __future__ import annotations
 
 import pandas as pd
+import pytest
 
 from tests.helpers import spark_rows
 from wattlake.operators.dedup import latest_per_key
 from wattlake.plans import usage
-from wattlake.plans.merge import merge_exports_incrementally, merged_exports
+from wattlake.plans import merge
+from wattlake.plans.merge import export_order, merge_exports_incrementally, merged_exports
 
 
 def test_upsert_matches_pandas(spark, odd):
@@ -26,11 +28,22 @@ def test_latest_per_key_is_deterministic_on_ties(spark):
 def test_incremental_merge_resumes_and_is_idempotent(spark, sf0001, scratch):
     u = usage.usage(spark, sf0001)
     target = f"{scratch}/current"
-    merge_exports_incrementally(spark, u, target, exports_per_step=20, max_steps=2)
-    _, done = merged_exports(spark, target)
-    assert len(done) == 40
-    final = merge_exports_incrementally(spark, u, target, exports_per_step=50)
+    order = export_order(u)
+    first = merge_exports_incrementally(spark, u, target, max_exports=3)
+    assert merged_exports(spark, target) == order[:3]
+    assert spark_rows(first) == spark_rows(latest_per_key(u.filter(u.export_file.isin(order[:3])), "usage_id", "ingested_at"))
+    # A job that stops between two commits leaves the exports before it merged.
+    create = merge.create_text_file
+    try:
+        merge.create_text_file = lambda s, path, text: 1 / 0 if path.endswith("5") else create(s, path, text)
+        with pytest.raises(ZeroDivisionError):
+            merge_exports_incrementally(spark, u, target)
+    finally:
+        merge.create_text_file = create
+    assert merged_exports(spark, target) == order[:5]
+    final = merge_exports_incrementally(spark, u, target, compact_after=3)
     again = merge_exports_incrementally(spark, u, target)
     expected = spark_rows(usage.usage_export_upsert(spark, sf0001))
+    assert merged_exports(spark, target) == order
     assert spark_rows(final) == expected
     assert spark_rows(again) == expected

@@ -49,6 +49,12 @@ def read_text_file(spark: SparkSession, path: str) -> str | None:
         stream.close()
 
 
+def list_names(spark: SparkSession, path: str) -> list[str]:
+    """Names of what is in a folder; none if it doesn't exist."""
+    p, fs = _fs(spark, path)
+    return [st.getPath().getName() for st in fs.listStatus(p)] if fs.exists(p) else []
+
+
 def new_version_path(base_path: str) -> str:
     """A not-yet-used version folder under ``base_path`` that sorts after earlier ones."""
     return f"{base_path.rstrip('/')}/{_PREFIX}{time.time_ns():020d}-{uuid.uuid4().hex[:12]}"

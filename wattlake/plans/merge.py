@@ -2,83 +2,94 @@
 
 Exports are applied in order of their earliest ingested_at.  A merge keeps,
 per usage_id, the line with the greatest ingested_at; an equal or earlier
-line changes nothing, so applying an export again is a no-op.  Every step
-publishes a new version of the target together with the list of exports it
-holds, sealed once both are written; a job stopped between steps resumes
-with the first export not yet merged, and a step that failed leaves the
-previous version current.
+line changes nothing, so applying an export again is a no-op.
+
+The table is a base and the exports merged since.  One pass over the usage
+reduces all pending exports, each to a folder of its own, and then they are
+committed one by one, each by a small file.  A stop after any of them loses
+nothing, and the next run goes on with the first one that isn't committed.
+Readers take the greatest ingested_at per id over what is committed, so no
+merge rewrites the table; it is compacted after many runs.
 """
 
 from __future__ import annotations
 
+import json
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wattlake.operators.dedup import latest_per_key
-from wattlake.operators.publish import current_version, new_version_path, seal
+from wattlake.operators.publish import create_text_file, current_version, list_names, new_version_path, read_text_file, seal
+
+EXPORT = "export_file"
 
 
-def export_order(usage: DataFrame, file_col: str = "export_file", ts_col: str = "ingested_at") -> list[str]:
+def export_order(usage: DataFrame, file_col: str = EXPORT, ts_col: str = "ingested_at") -> list[str]:
     """Export names in order of their earliest line (one small row per export reaches the Spark driver)."""
     firsts = usage.groupBy(file_col).agg(F.min(ts_col).alias("_first"))
     return [r[file_col] for r in firsts.orderBy("_first", file_col).collect()]
 
 
-def merged_exports(spark: SparkSession, target: str) -> tuple[str | None, list[str]]:
-    """The current version of the target and the exports it already holds."""
-    version = current_version(spark, target)
-    if version is None:
-        return None, []
-    names = [r["export_file"] for r in spark.read.parquet(f"{version}/exports").collect()]
-    return version, names
+def _commits(spark: SparkSession, target: str) -> list[dict[str, str]]:
+    """The committed exports in order, each with the folder that holds it."""
+    folder = f"{target}/merged"
+    return [json.loads(read_text_file(spark, f"{folder}/{name}")) for name in sorted(list_names(spark, folder))]
+
+
+def merged_exports(spark: SparkSession, target: str) -> list[str]:
+    """The exports that the target holds, in the order they were merged."""
+    return [c["export"] for c in _commits(spark, target)]
+
+
+def read_merged(spark: SparkSession, target: str, schema, key: str = "usage_id", order_col: str = "ingested_at") -> DataFrame:
+    """The current row per ``key`` over all merged exports."""
+    base = current_version(spark, f"{target}/base")
+    held = set(json.loads(read_text_file(spark, f"{base}/exports"))) if base else set()
+    folders: dict[str, list[str]] = {}
+    for c in _commits(spark, target):
+        if c["export"] not in held:
+            folders.setdefault(c["folder"], []).append(c["export"])
+    rows = spark.read.schema(schema).parquet(f"{base}/data") if base else spark.createDataFrame([], schema)
+    for folder, exports in folders.items():
+        rows = rows.unionByName(spark.read.schema(schema).parquet(folder).filter(F.col(EXPORT).isin(exports)))
+    return latest_per_key(rows, key, order_col).select(*schema.fieldNames())
 
 
-def merge_step(spark: SparkSession, usage: DataFrame, target: str, exports: list[str], key: str, order_col: str) -> str:
-    """Merge the lines of ``exports`` into the target; publish and return the new version."""
-    version, done = merged_exports(spark, target)
-    todo = [e for e in exports if e not in set(done)]
-    if not todo:
-        return version
-    incoming = usage.filter(F.col("export_file").isin(todo))
-    if version is not None:
-        incoming = spark.read.parquet(f"{version}/data").unionByName(incoming)
-    merged = latest_per_key(incoming, key, order_col).select(*usage.columns)
-    new_version = new_version_path(target)
-    merged.write.mode("errorifexists").parquet(f"{new_version}/data")
-    spark.createDataFrame([(e,) for e in done + todo], "export_file string").coalesce(1).write.parquet(f"{new_version}/exports")
-    return seal(spark, new_version)
+def compact(spark: SparkSession, target: str, schema, key: str = "usage_id", order_col: str = "ingested_at") -> None:
+    """Write all merged exports as a new base, so that reading stays cheap."""
+    exports, version = merged_exports(spark, target), new_version_path(f"{target}/base")
+    read_merged(spark, target, schema, key, order_col).write.parquet(f"{version}/data")
+    create_text_file(spark, f"{version}/exports", json.dumps(exports))
+    seal(spark, version)
 
 
 def merge_exports_incrementally(
     spark: SparkSession,
     usage: DataFrame,
     target: str,
-    exports_per_step: int | None = None,
-    max_steps: int | None = None,
+    max_exports: int | None = None,
     key: str = "usage_id",
     order_col: str = "ingested_at",
+    compact_after: int = 16,
 ) -> DataFrame:
-    """Merge every export not yet in the target, ``exports_per_step`` at a time, and return the target.
+    """Merge every export not yet in the target, one at a time, and return the target.
 
-    Merging consecutive exports together gives the same table as merging
-    them one by one, since the greatest ingested_at per id wins either way;
-    ``exports_per_step=1`` commits after each export.  ``max_steps`` stops
-    early (the next call resumes).
+    ``max_exports`` stops after that many; the next call resumes.  The table
+    is compacted once every ``compact_after`` runs that merged something.
     """
-    order = export_order(usage)
-    _, done = merged_exports(spark, target)
-    pending = [e for e in order if e not in set(done)]
-    step = exports_per_step or max(len(pending), 1)
-    steps = 0
-    for i in range(0, len(pending), step):
-        if max_steps is not None and steps >= max_steps:
-            break
-        merge_step(spark, usage, target, pending[i : i + step], key, order_col)
-        steps += 1
-    version, _ = merged_exports(spark, target)
-    if version is None:
-        return spark.createDataFrame([], usage.schema)
-    return spark.read.parquet(f"{version}/data")
+    done = merged_exports(spark, target)
+    pending = [e for e in export_order(usage) if e not in set(done)][:max_exports]
+    if pending:
+        folder = f"{target}/exports/{uuid.uuid4().hex}"
+        reduced = usage.filter(F.col(EXPORT).isin(pending)).groupBy(EXPORT, key).agg(F.max(F.struct(order_col, *[c for c in usage.columns if c not in (EXPORT, key, order_col)])).alias("_row"))
+        reduced.select(EXPORT, key, "_row.*").repartition(EXPORT).write.partitionBy(EXPORT).parquet(folder)
+        for at, export in enumerate(pending, start=len(done)):
+            create_text_file(spark, f"{target}/merged/{at:09d}", json.dumps({"export": export, "folder": folder}))
+        if len({c["folder"] for c in _commits(spark, target)}) % compact_after == 0:
+            compact(spark, target, usage.schema, key, order_col)
+    return read_merged(spark, target, usage.schema, key, order_col)
 
 
 def usage_export_merge_incremental(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
@@ -86,5 +97,5 @@ def usage_export_merge_incremental(spark: SparkSession, data_dir: str, target: s
     from wattlake.plans.usage import usage as read_usage
     from wattlake.sources.tables import input_output_dir
 
-    path = target or input_output_dir(spark, data_dir, "tables", "usage_current")
+    path = target or input_output_dir(spark, data_dir, "tables", "usage_merged")
     return merge_exports_incrementally(spark, read_usage(spark, data_dir), path)
