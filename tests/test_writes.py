@@ -53,3 +53,16 @@ def test_quarantine_holds_only_unparseable_present_dates(spark, sf0001, scratch)
     rejects = usage.usage_date_rejects(spark, sf0001, quarantine_path=f"{scratch}/q")
     texts = {r.Date_text for r in rejects.select("Date_text").distinct().collect()}
     assert "not-a-date" in texts and "NA" not in texts and "" not in texts and None not in texts
+
+
+def test_score_files_may_have_a_date(spark, sf0001, scratch):
+    """Made-up score files with a Date column; usage keeps its own for the report and the partitions."""
+    from wattlake.plans import enrichment
+
+    for name in ("usage_daily", "model_catalog"):
+        spark.read.parquet(f"{sf0001}/{name}.parquet").write.parquet(f"{scratch}/{name}.parquet")
+    rows = [(1, "energy_score_data_02_26", "t.csv", "model,total_gpu_energy_wh,Date\na/b,1,yesterday\n")]
+    spark.createDataFrame(rows, "file_id long, folder string, file_name string, body string").write.parquet(f"{scratch}/score_files.parquet")
+    assert enrichment.monthly_usage_energy_run(spark, scratch, table_path=f"{scratch}/run").first().has_current_month_data
+    months = enrichment.enriched_write_by_month(spark, scratch, table_path=f"{scratch}/months").collect()
+    assert sum(r.n_rows for r in months) == spark.read.parquet(f"{scratch}/usage_daily.parquet").count()

@@ -16,7 +16,7 @@ linear in the usage lines however much a key fans out.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wattlake.functions.dates import parse_timestamp_text
@@ -156,8 +156,9 @@ def unscored_catalog_entries(spark: SparkSession, data_dir: str, folder: str = D
     return entries.join(keys, entries["AIE_name"].eqNullSafe(keys["model_name"]), "left_anti")
 
 
-def _month_col() -> F.Column:
-    return F.date_format(F.col("Date"), "yyyy-MM")
+def _usage_date(enriched: DataFrame) -> Column:
+    """The usage date of the enriched table, which has a suffix if the score files have a ``Date`` too."""
+    return F.col("Date" if "Date" in enriched.columns else "Date_x")
 
 
 def enriched_write_by_month(
@@ -176,7 +177,8 @@ def enriched_write_by_month(
     which bounds both skew and the number of files.  The counts are read
     back from the written version.
     """
-    full = enriched_usage(spark, data_dir, folder, pass_through=True).withColumn("month", _month_col())
+    full = enriched_usage(spark, data_dir, folder, pass_through=True)
+    full = full.withColumn("month", F.date_format(_usage_date(full), "yyyy-MM"))
     path = table_path or input_output_dir(spark, data_dir, "tables", "enriched_by_month")
     version = publish_table(full.hint("rebalance", "month"), path, partition_by=["month"])
     back = spark.read.schema(full.schema).parquet(version)
@@ -201,6 +203,7 @@ def monthly_usage_energy_run(
     catalog_with_keys(read_catalog(spark, data_dir)).select("Model").count()
     scores = materialize(folder_scores(spark, data_dir, folder, pass_through=True))
     full = enrich(keyed_usage(spark, data_dir), scores)
+    date = _usage_date(full)
     base = table_path or input_output_dir(spark, data_dir, "tables", "enriched_usage")
     published = spark.read.parquet(publish_table(full, base))
-    return freshness_report(published.select("Date"), "Date", as_of)
+    return freshness_report(published.select(date.alias("Date")), "Date", as_of)
