@@ -22,3 +22,14 @@ def test_empty_tables(spark):
     items = spark.createDataFrame([(1, ITEM)], "item_id long, text string")
     assert contaminated_documents(documents(spark, []), items).collect() == []
     assert contaminated_documents(documents(spark, [(1, ITEM)]), items.limit(0)).collect() == []
+
+
+def test_repeated_templates_are_compared_place_by_place(spark):
+    # Made-up items: values in a row, and a question that a document holds twice, the second time with values that contradict.
+    row = "Which number comes next in the row 2, 4, 8, 16, 32, 64 and why does it?"
+    rows = [(1, f"before it {row} after it"), (2, f"first {ITEM} then {MIXED} end"), (3, f"first {MIXED} then {ITEM} end"), (4, MIXED)]
+    rows += [(5, ITEM.replace("gives", "then kindly gives")), (6, ITEM), (6, MIXED), (7, row.replace("4, 8, 16, 32", "2, 2, 2, 2"))]
+    items = spark.createDataFrame([(1, ITEM), (2, row)], "item_id long, text string")
+    found = contaminated_documents(documents(spark, rows), items, share=0.75).collect()
+    assert {(r.doc_id, r.item_id) for r in found} == {(1, 2), (2, 1), (3, 1), (5, 1), (6, 1)}
+    assert all(r.consistent == 1 for r in found)

@@ -59,44 +59,65 @@ def contaminated_documents(
 
     Returns one row per document and item: ``id_col``, ``item_col``, ``matched``
     (share of the item's windows found) and ``consistent`` (share of
-    its placeholder values that map one to one).  Both reach ``share``.  Null
+    its placeholder values that map one to one where the item is laid over the
+    document in the best way).  Both reach ``share``.  Null
     texts hold nothing, and rows without an id are left out.  An item with
     fewer words than a window can't be told from ordinary text and matches
     nothing.  Rows that share an id count as one text.
     """
     texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")).filter("id is not null and text is not null")
     items = benchmark.select(F.col(item_col).alias("id"), F.col(item_text_col).alias("text")).filter("id is not null and text is not null")
-    # An item's first word may be a name to a document that goes on before it, so both readings are asked for.
-    within = items.select("id", F.concat(F.lit("a "), "text").alias("text"))
-    asked = _placed(items, width, 0).union(_placed(within, width, 1)).distinct()
-    sizes = asked.groupBy("item").agg(F.count_distinct("at").alias("size"))
+    placed = _placed(items, width)
+    asked = placed.select("item", "place", "window").distinct()
+    sizes = asked.groupBy("item").agg(F.count_distinct("place").alias("size"))
     held = _windows(texts, width).select("id", F.explode_outer("windows").alias("window"))
-    found = held.join(bounded_broadcast(asked), "window").groupBy("id", "item").agg(F.count_distinct("at").alias("n"))
+    found = held.join(bounded_broadcast(asked), "window").groupBy("id", "item").agg(F.count_distinct("place").alias("n"))
     matches = found.join(sizes, "item").withColumn("matched", F.col("n") / F.col("size")).filter(F.col("matched") >= share)
-    matches = materialize(matches.select("id", "item", "matched"))
+    matches = materialize(matches.select("id", "item", "matched", "size"))
 
     # The few documents left are read again, with the values behind their placeholders.
     suspects = texts.join(bounded_broadcast(matches.select("id").distinct()), "id", "left_semi")
-    slots = _slots(suspects, width).join(_slots(items, width).toDF("item", "window", "item_values"), "window").join(matches.select("id", "item"), ["id", "item"])
-    pairs = slots.select("id", "item", F.explode(F.arrays_zip("item_values", F.col("values").alias("doc_values"))).alias("pair"))
-    pairs = pairs.select("id", "item", F.col("pair.item_values").alias("theirs"), F.col("pair.doc_values").alias("ours")).distinct()
-    one_to_one = F.least(F.count_distinct("theirs"), F.count_distinct("ours")) / F.count("*")
-    mapped = pairs.groupBy("id", "item").agg(one_to_one.alias("consistent"))
-    out = matches.join(mapped, ["id", "item"], "left").withColumn("consistent", F.coalesce("consistent", F.lit(1.0))).filter(F.col("consistent") >= share)
+    slots = _slots(suspects, width).join(placed, "window").join(matches.select("id", "item", "size"), ["id", "item"])
+    mapped = _alignments(slots, share).groupBy("id", "item").agg(F.max("consistent").alias("consistent"))
+    out = matches.join(mapped, ["id", "item"]).filter(F.col("consistent") >= share)
     return out.select(F.col("id").alias(id_col), F.col("item").alias(item_col), "matched", "consistent")
 
 
-def _placed(items: DataFrame, width: int, before: int) -> DataFrame:
-    """The windows of every item by their place, where ``before`` words stand ahead of the item."""
-    rows = _windows(items, width).select(F.col("id").alias("item"), F.posexplode_outer("windows").alias("at", "window"))
-    return rows.select("item", (F.col("at") - before).alias("at"), "window").filter("at >= 0")
+def _alignments(slots: DataFrame, share: float) -> DataFrame:
+    """How consistently values map along each way to lay an item over a document.
+
+    An item laid at one shift is compared with the words it covers, so a
+    template that repeats within the item or the document contradicts nothing.
+    Every shift that alone covers ``share`` of the item is judged.  For copies
+    with words put in or left out, one more alignment takes each place of the item at
+    the shift that covers most of the item.
+    """
+    pairs = F.arrays_zip(F.col("item_values").alias("theirs"), F.col("values").alias("ours"))
+    shifts = slots.groupBy("id", "item", "size", "copy", (F.col("at") - F.col("place")).alias("shift"))
+    shifts = materialize(shifts.agg(F.collect_set(F.struct("place", pairs.alias("pairs"))).alias("places")))
+    whole = shifts.filter(F.size("places") >= share * F.col("size")).select("id", "item", F.col("places.pairs").alias("pairs"))
+    covering = shifts.select("id", "item", F.struct(-F.size("places"), "copy", "shift").alias("order"), F.explode("places").alias("at"))
+    pieced = covering.groupBy("id", "item", "at.place").agg(F.min_by("at.pairs", "order").alias("pairs")).groupBy("id", "item").agg(F.collect_list("pairs").alias("pairs"))
+    mapped = whole.union(pieced).withColumn("pairs", F.array_distinct(F.flatten("pairs")))
+    one_to_one = F.least(*[F.size(F.array_distinct(f"pairs.{side}")) for side in ("theirs", "ours")]) / F.size("pairs")
+    return mapped.select("id", "item", F.when(F.size("pairs") > 0, one_to_one).otherwise(1.0).alias("consistent"))
+
+
+def _placed(items: DataFrame, width: int) -> DataFrame:
+    """The windows of every item by their place, with the values behind their placeholders.
+
+    An item's first word may be a name to a document that goes on before it, so both readings are given.
+    """
+    within = _slots(items.select("id", F.concat(F.lit("a "), "text").alias("text")), width).withColumn("at", F.col("at") - 1)
+    rows = _slots(items, width).union(within).filter("at >= 0")
+    return rows.select(F.col("id").alias("item"), F.col("at").alias("place"), "window", F.col("values").alias("item_values")).distinct()
 
 
 def _slots(texts: DataFrame, width: int) -> DataFrame:
-    """Each window's hash with the values behind its placeholders, in order."""
+    """Each window's place and hash with the values behind its placeholders, in order; ``copy`` tells texts of one id apart."""
     apart = F.regexp_replace("text", r"([0-9]) ?(" + "|".join(_UNITS) + r")(?![\p{L}0-9])", "$1 $2")
-    words = _windows(texts, width, F.split(apart, _BETWEEN).alias("raw"))
+    words = _windows(texts, width, F.split(apart, _BETWEEN).alias("raw"), F.xxhash64("text").alias("copy"))
     at = F.when(F.col("windows").isNotNull(), F.sequence(F.lit(0), F.size("windows") - 1))
-    slots = F.transform(at, lambda i: F.struct(F.get("windows", i).alias("window"), F.filter(F.transform(
+    slots = F.transform(at, lambda i: F.struct(i.alias("at"), F.get("windows", i).alias("window"), F.filter(F.transform(
         F.sequence(i, i + width - 1), lambda k: F.when(F.get("words", k).isin(*_PLACEHOLDERS), F.get("raw", k))), lambda v: v.isNotNull()).alias("values")))
-    return words.select("id", F.explode_outer(slots).alias("slot")).select("id", "slot.window", "slot.values")
+    return words.select("id", "copy", F.explode_outer(slots).alias("slot")).select("id", "copy", "slot.at", "slot.window", "slot.values")
