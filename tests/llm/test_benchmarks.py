@@ -33,3 +33,12 @@ def test_repeated_templates_are_compared_place_by_place(spark):
     found = contaminated_documents(documents(spark, rows), items, share=0.75).collect()
     assert {(r.doc_id, r.item_id) for r in found} == {(1, 2), (2, 1), (3, 1), (5, 1), (6, 1)}
     assert all(r.consistent == 1 for r in found)
+
+
+def test_short_items_are_found_within_longer_texts(spark):
+    # Made-up questions of one to seven words.
+    texts = ["What is the capital of France?", "(Who wrote it?)", "\"Is the sea of Galilee salty?\"", "Abracadabra!", "?!", "Who knows John?"]
+    items = spark.createDataFrame(list(enumerate(texts)), "item_id long, text string")
+    rows = [(i, f"Some words before. {t} And some words after it.") for i, t in enumerate(texts)] + [(10, "who wrote this, and who knows Mary?"), (11, "Who"), (12, None), (13, "")]
+    found = contaminated_documents(documents(spark, rows), items).collect()
+    assert sorted((r.doc_id, r.item_id) for r in found) == [(i, i) for i in (0, 1, 2, 3, 5)]

@@ -11,6 +11,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from wattlake.operators.joins import bounded_broadcast
 from wattlake.sources.tables import materialize
@@ -31,6 +32,11 @@ _TYPES = {
 _PLACEHOLDERS = ("0", "0name", "0unit")
 
 
+def _words(text: Column) -> Column:
+    """The words of a text, without the empty ones that splitting leaves beside opening and closing punctuation."""
+    return F.array_remove(F.split(text, _BETWEEN), "")
+
+
 def _template(text: Column) -> Column:
     """Lower-case text with placeholders."""
     for placeholder, pattern in _TYPES.items():
@@ -44,11 +50,14 @@ def _windows(texts: DataFrame, width: int, *more: Column) -> DataFrame:
     Explode them with ``explode_outer``: for a plain ``explode`` Spark tests
     the array's size before the texts are split, and so splits them again for every window.
     """
-    words = texts.select("id", F.split(_template(F.col("text")), _BETWEEN).alias("words"), *more)
-    words = words.withColumn("hashes", F.transform("words", lambda word: F.xxhash64(word)))
+    words = texts.select("id", _words(_template(F.col("text"))).alias("words"), *more)
+    return words.withColumn("hashes", F.transform("words", lambda word: F.xxhash64(word))).withColumn("windows", _runs(width))
+
+
+def _runs(width: int) -> Column:
+    """The hashes of all runs of ``width`` words, from those of the words; null if there are fewer words."""
     at = F.sequence(F.lit(0), F.size("hashes") - width)
-    windows = F.transform(at, lambda i: F.xxhash64(*[F.get("hashes", i + k) for k in range(width)]))
-    return words.withColumn("windows", F.when(F.size("hashes") >= width, windows))
+    return F.when(F.size("hashes") >= width, F.transform(at, lambda i: F.xxhash64(*[F.get("hashes", i + k) for k in range(width)])))
 
 
 def contaminated_documents(
@@ -61,9 +70,9 @@ def contaminated_documents(
     (share of the item's windows found) and ``consistent`` (share of
     its placeholder values that map one to one where the item is laid over the
     document in the best way).  Both reach ``share``.  Null
-    texts hold nothing, and rows without an id are left out.  An item with
-    fewer words than a window can't be told from ordinary text and matches
-    nothing.  Rows that share an id count as one text.
+    texts hold nothing, and rows without an id are left out.  The template
+    of an item with fewer words than a window fits much ordinary text, so such
+    an item is found by its own words, in any case, and without words never.  Rows that share an id count as one text.
     """
     texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")).filter("id is not null and text is not null")
     items = benchmark.select(F.col(item_col).alias("id"), F.col(item_text_col).alias("text")).filter("id is not null and text is not null")
@@ -80,7 +89,30 @@ def contaminated_documents(
     slots = _slots(suspects, width).join(placed, "window").join(matches.select("id", "item", "size"), ["id", "item"])
     mapped = _alignments(slots, share).groupBy("id", "item").agg(F.max("consistent").alias("consistent"))
     out = matches.join(mapped, ["id", "item"]).filter(F.col("consistent") >= share)
-    return out.select(F.col("id").alias(id_col), F.col("item").alias(item_col), "matched", "consistent")
+    out = out.select("id", "item", "matched", "consistent").union(_short_items(texts, items, width))
+    return out.withColumnsRenamed({"id": id_col, "item": item_col})
+
+
+def _short_items(texts: DataFrame, items: DataFrame, width: int) -> DataFrame:
+    """The documents that hold all words, in order, of an item whose template is shorter than a window."""
+    short = items.filter(F.size(_words(_template(F.col("text")))) < width)
+    short = _literal(short).withColumn("n", F.size("hashes")).filter("n > 0")
+    lengths = sorted(r["n"] for r in short.select("n").distinct().collect())
+    if not lengths:
+        return texts.sparkSession.createDataFrame([], T.StructType([
+            texts.schema["id"], T.StructField("item", items.schema["id"].dataType), T.StructField("matched", T.DoubleType()), T.StructField("consistent", T.DoubleType())
+        ]))
+    whole = F.coalesce(*[F.when(F.col("n") == n, F.get(_runs(n), F.lit(0))) for n in lengths])
+    asked = short.select(F.col("id").alias("item"), whole.alias("window"))
+    runs = F.concat(*[F.coalesce(_runs(n), F.array().cast("array<bigint>")) for n in lengths])
+    held = _literal(texts).select("id", F.explode_outer(F.array_distinct(runs)).alias("window"))
+    found = held.join(bounded_broadcast(asked), "window").select("id", "item").distinct()
+    return found.select("id", "item", F.lit(1.0).alias("matched"), F.lit(1.0).alias("consistent"))
+
+
+def _literal(texts: DataFrame) -> DataFrame:
+    """The hashes of every text's own words in lower case."""
+    return texts.select("id", F.transform(_words(F.lower("text")), lambda word: F.xxhash64(word)).alias("hashes"))
 
 
 def _alignments(slots: DataFrame, share: float) -> DataFrame:
@@ -116,7 +148,7 @@ def _placed(items: DataFrame, width: int) -> DataFrame:
 def _slots(texts: DataFrame, width: int) -> DataFrame:
     """Each window's place and hash with the values behind its placeholders, in order; ``copy`` tells texts of one id apart."""
     apart = F.regexp_replace("text", r"([0-9]) ?(" + "|".join(_UNITS) + r")(?![\p{L}0-9])", "$1 $2")
-    words = _windows(texts, width, F.split(apart, _BETWEEN).alias("raw"), F.xxhash64("text").alias("copy"))
+    words = _windows(texts, width, _words(apart).alias("raw"), F.xxhash64("text").alias("copy"))
     at = F.when(F.col("windows").isNotNull(), F.sequence(F.lit(0), F.size("windows") - 1))
     slots = F.transform(at, lambda i: F.struct(i.alias("at"), F.get("windows", i).alias("window"), F.filter(F.transform(
         F.sequence(i, i + width - 1), lambda k: F.when(F.get("words", k).isin(*_PLACEHOLDERS), F.get("raw", k))), lambda v: v.isNotNull()).alias("values")))
