@@ -2,6 +2,7 @@ from __future__ import annotations
 
 import random
 
+from wattlake.llm import jobs
 from wattlake.llm.topk import best_inner_products
 
 
@@ -29,3 +30,9 @@ def test_large_components_few_candidates_and_empty_table(spark):
     df = spark.createDataFrame(big, "vec_id long, embedding array<double>")
     assert sorted(map(tuple, best_inner_products(df, df).collect())) == expected(big, big, 5)
     assert best_inner_products(df.limit(0), df.limit(0)).collect() == []
+
+
+def test_stored_vectors_with_unsound_components_take_no_part(spark, scratch):
+    rows = [(0, [1.0, 0.5]), (1, [0.25, 1.0]), (2, [-1.0, 0.0]), (3, [float("inf"), 1.0]), (4, [float("nan"), 9.0]), (5, [None, 9.0]), (6, None), (50, [float("-inf"), 1.0])]
+    spark.createDataFrame(rows, "vec_id long, embedding array<float>").write.parquet(f"{scratch}/embeddings.parquet")
+    assert sorted(map(tuple, jobs.nearest_vectors(spark, scratch).collect())) == [(0, 1, 1, 256 * 64 + 128 * 256), (0, 2, 2, -256 * 256)]

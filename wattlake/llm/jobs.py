@@ -6,7 +6,7 @@ and digests, by which two runs or two engines can be compared.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wattlake.llm import benchmarks, language, passages, sharding, simhash, tokens, topk, toxicity, urls
@@ -26,11 +26,14 @@ def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return groups.withColumn("fingerprint", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")))
 
 
+def _scaled(x: Column) -> Column:
+    """A component as a whole number; null for NaN and infinity, which rounding down would turn into numbers."""
+    return F.when(~F.isnan(x) & (F.abs(x) < float("inf")), F.floor(256 * x.cast("double")).cast("double"))
+
+
 def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five best inner products of every fiftieth vector with all others, on components scaled to integers."""
-    vectors = read_table(spark, data_dir, "embeddings").select(
-        "vec_id", F.transform("embedding", lambda x: F.floor(256 * x.cast("double")).cast("double")).alias("embedding")
-    )
+    vectors = read_table(spark, data_dir, "embeddings").select("vec_id", F.transform("embedding", _scaled).alias("embedding"))
     return topk.best_inner_products(vectors, vectors.filter("vec_id % 50 = 0"), k=5)
 
 
