@@ -19,6 +19,11 @@ from wattlake.sources.tables import fresh_output_dir, read_table
 LEAST_LANGUAGE_SCORE = 0.3
 
 
+def _keyed(docs: DataFrame) -> DataFrame:
+    """Add ``_key``, by which documents are told apart although ids can be null or repeated; only equal texts of one id share it."""
+    return docs.withColumn("_key", F.xxhash64("doc_id", "text"))
+
+
 def keep_known_languages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drop documents without letters, and those that resemble no language of the corpus."""
     profiles = language.learn_profiles(docs)
@@ -27,10 +32,12 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, data_dir: str) ->
 
 
 def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of near duplicates."""
-    groups = simhash.near_duplicate_groups(docs, width=3, radius=3)
-    kept = groups.filter("doc_id = component_id").select("doc_id").distinct()
-    return docs.join(kept, "doc_id", "left_semi").dropDuplicates(["doc_id"])
+    """Keep the document with the smallest id of each group of near duplicates; one without an id only if none has one."""
+    keyed = _keyed(docs)
+    groups = simhash.near_duplicate_groups(keyed, width=3, radius=3, id_col="_key").select("_key", "component_id").distinct()
+    first = F.min_by("_key", F.struct(F.col("doc_id").isNull(), "doc_id", "_key"))
+    kept = groups.join(keyed.select("_key", "doc_id").distinct(), "_key").groupBy("component_id").agg(first.alias("_key"))
+    return keyed.join(kept, "_key", "left_semi").dropDuplicates(["_key"]).select(*docs.columns)
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -42,8 +49,9 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, data_dir: str) -
 
 def drop_benchmark_items(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drop documents that hold benchmark items, also with other numbers, names and units."""
-    found = benchmarks.contaminated_documents(docs, read_table(spark, data_dir, "benchmark"))
-    return docs.join(found.select("doc_id").distinct(), "doc_id", "left_anti")
+    keyed = _keyed(docs)
+    found = benchmarks.contaminated_documents(keyed, read_table(spark, data_dir, "benchmark"), id_col="_key")
+    return keyed.join(found.select("_key").distinct(), "_key", "left_anti").select(*docs.columns)
 
 
 def encode_as_tokens(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

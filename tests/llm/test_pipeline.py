@@ -19,3 +19,15 @@ def test_stages_keep_clean_documents_and_columns(spark, sf0001):
     assert 9_001 not in left and 9_004 not in left
     assert left[9_002].endswith(shared) and left[9_003].strip() == passage(90, "else")
     assert corpus_pipeline.STAGES[-1][1](spark, docs, sf0001).count() == len(left)
+
+
+def test_documents_with_null_and_repeated_ids_are_kept(spark, sf0001):
+    a, b, c, d = (passage(60, tag) for tag in "abcd")
+    docs = documents(spark, [(None, a), (None, b), (5, c), (5, d), (5, d), (6, c), (7, a)])
+    kept = corpus_pipeline.keep_one_of_near_copies(spark, docs, sf0001).collect()
+    assert sorted((r.doc_id or 0, r.text) for r in kept) == [(0, b), (5, c), (5, d), (7, a)]
+
+    item = spark.read.parquet(f"{sf0001}/benchmark.parquet").first().text
+    docs = documents(spark, [(None, a), (None, f"{b} {item}"), (5, c), (5, f"{d} {item}")])
+    left = corpus_pipeline.drop_benchmark_items(spark, docs, sf0001).collect()
+    assert sorted((r.doc_id or 0, r.text) for r in left) == [(0, a), (5, c)]
