@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from pathlib import Path
+
 import pandas as pd
 import pytest
 
@@ -47,3 +49,22 @@ def test_incremental_merge_resumes_and_is_idempotent(spark, sf0001, scratch):
     assert merged_exports(spark, target) == order
     assert spark_rows(final) == expected
     assert spark_rows(again) == expected
+
+
+def test_incremental_merge_keeps_rows_without_an_export_name(spark, scratch):
+    rows = [(1, 10, "a", 1.0), (2, 11, None, 2.0), (1, 12, None, 3.0), (3, 13, "b", 4.0)]
+    u = spark.createDataFrame(rows, "usage_id long, ingested_at long, export_file string, amount double")
+    merged = merge_exports_incrementally(spark, u, f"{scratch}/current")
+    assert merged_exports(spark, f"{scratch}/current") == ["a", None, "b"]
+    assert sorted((r.usage_id, r.amount) for r in merged.collect()) == [(1, 3.0), (2, 2.0), (3, 4.0)]
+
+
+def test_one_large_export_is_written_by_several_tasks(spark, scratch):
+    u = spark.range(2_000).selectExpr("id as usage_id", "id as ingested_at", "'a' as export_file", "repeat(uuid(), 9) as note")
+    adaptive = spark.conf.get("spark.sql.adaptive.coalescePartitions.enabled")
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        assert merge_exports_incrementally(spark, u, f"{scratch}/current").count() == 2_000
+    finally:
+        spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", adaptive)
+    assert len(list(Path(scratch).glob("current/exports/*/export_file=a/*.parquet"))) > 1

@@ -17,13 +17,15 @@ from __future__ import annotations
 import json
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wattlake.operators.dedup import latest_per_key
 from wattlake.operators.publish import create_text_file, current_version, list_names, new_version_path, read_text_file, seal
 
 EXPORT = "export_file"
+#: Tasks that the rows of one export are dealt to at most when they are written.
+WRITERS = 16
 
 
 def export_order(usage: DataFrame, file_col: str = EXPORT, ts_col: str = "ingested_at") -> list[str]:
@@ -32,6 +34,12 @@ def export_order(usage: DataFrame, file_col: str = EXPORT, ts_col: str = "ingest
     return [r[file_col] for r in firsts.orderBy("_first", file_col).collect()]
 
 
+def _from_exports(exports: list[str | None]) -> Column:
+    """Whether a row is from one of ``exports``; rows without an export name form one of their own, named None."""
+    named = F.coalesce(F.col(EXPORT).isin([e for e in exports if e is not None]), F.lit(False))
+    return named | F.col(EXPORT).isNull() if None in exports else named
+
+
 def _commits(spark: SparkSession, target: str) -> list[dict[str, str]]:
     """The committed exports in order, each with the folder that holds it."""
     folder = f"{target}/merged"
@@ -53,7 +61,7 @@ def read_merged(spark: SparkSession, target: str, schema, key: str = "usage_id",
             folders.setdefault(c["folder"], []).append(c["export"])
     rows = spark.read.schema(schema).parquet(f"{base}/data") if base else spark.createDataFrame([], schema)
     for folder, exports in folders.items():
-        rows = rows.unionByName(spark.read.schema(schema).parquet(folder).filter(F.col(EXPORT).isin(exports)))
+        rows = rows.unionByName(spark.read.schema(schema).parquet(folder).filter(_from_exports(exports)))
     return latest_per_key(rows, key, order_col).select(*schema.fieldNames())
 
 
@@ -83,8 +91,8 @@ def merge_exports_incrementally(
     pending = [e for e in export_order(usage) if e not in set(done)][:max_exports]
     if pending:
         folder = f"{target}/exports/{uuid.uuid4().hex}"
-        reduced = usage.filter(F.col(EXPORT).isin(pending)).groupBy(EXPORT, key).agg(F.max(F.struct(order_col, *[c for c in usage.columns if c not in (EXPORT, key, order_col)])).alias("_row"))
-        reduced.select(EXPORT, key, "_row.*").repartition(EXPORT).write.partitionBy(EXPORT).parquet(folder)
+        reduced = usage.filter(_from_exports(pending)).groupBy(EXPORT, key).agg(F.max(F.struct(order_col, *[c for c in usage.columns if c not in (EXPORT, key, order_col)])).alias("_row"))
+        reduced.select(EXPORT, key, "_row.*").repartition(EXPORT, F.pmod(F.xxhash64(key), F.lit(WRITERS))).write.partitionBy(EXPORT).parquet(folder)
         for at, export in enumerate(pending, start=len(done)):
             create_text_file(spark, f"{target}/merged/{at:09d}", json.dumps({"export": export, "folder": folder}))
         if len({c["folder"] for c in _commits(spark, target)}) % compact_after == 0:
