@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wattlake.llm import benchmarks, language, passages, sharding, simhash, tokens, topk, toxicity, urls
+from wattlake.llm import alignment, benchmarks, infill, language, packing, passages, sharding, simhash, tokens, topk, toxicity, urls
 from wattlake.sources.tables import read_table
 
 
@@ -82,3 +82,22 @@ def token_digests(docs: DataFrame) -> DataFrame:
 def document_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
     """Token counts and digests of all documents under the multilingual byte-level BPE."""
     return token_digests(read_table(spark, data_dir, "documents"))
+
+
+def packed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where the pieces of every document lie in training sequences of 2,048 tokens."""
+    return packing.pack_documents(read_table(spark, data_dir, "documents"), capacity=2048, end_id=0)
+
+
+def infilled_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document rearranged for fill-in-the-middle training, and digests of it and of the text rebuilt from it."""
+    made = infill.fill_in_middle(read_table(spark, data_dir, "documents"), unit="lines", percent=100, suffix_first_percent=50, seed=7)
+    restored = infill.restore_text(F.col("output"), F.col("form"))
+    return made.select("doc_id", "n", "form", "prefix_chars", "middle_chars", F.sha2("output", 256).alias("output_sha256"), F.sha2(restored, 256).alias("restored_sha256"))
+
+
+def aligned_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How the tokens of two tokenizers correspond in every document, with a digest of the groups they form."""
+    found = alignment.align_tokens(read_table(spark, data_dir, "documents"))
+    digest = F.when(F.col("groups") == "", "").otherwise(F.sha2("groups", 256))
+    return found.withColumn("groups_sha256", digest).drop("groups")
