@@ -196,7 +196,7 @@ def align_tokens(
 
     def aligned(rows: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, _Aligned]]:
         for batch in rows:
-            for i, j in slices(batch.column(1), 16 << 20):
+            for i, j in slices(batch.column(1), 6 << 20):
                 part = batch.slice(i, j - i)
                 yield part, _Aligned(part.column(1), _tokenizers(ranks_file, model))
 
@@ -204,6 +204,7 @@ def align_tokens(
         pairs, counts = np.zeros(0, np.uint64), np.zeros(0, np.int64)
         for _, found in aligned(rows):
             pairs, counts = _add_up([pairs, found.pairs], [counts, found.count_documents()])
+            del found  # before the next texts are aligned
         pairs, counts = pairs[counts > 0], counts[counts > 0]
         block = mix(pairs) % np.uint64(n_blocks)
         order = np.argsort(block, kind="stable")
@@ -267,6 +268,7 @@ def align_tokens(
                     yield pa.RecordBatch.from_arrays(out, names=[id_col, "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups"])
                 else:
                     yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), *sums], names=batch.schema.names)
+                del found
 
         rows = rows.mapInArrow(weigh, f"`{id_col}` {kind}, {_COUNTS}" if last else rows.schema)
         if not last:
