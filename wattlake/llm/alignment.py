@@ -20,6 +20,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -47,6 +48,7 @@ class _Tokenizers:
             raise ValueError("pieces that go on over a space can't be aligned word by word")
         self.b_bytes = Lists.of([bytes([int(p[3:5], 16)]) if self.b.is_byte(i) else p.replace("▁", " ").encode() for i, p in enumerate(pieces)])
         self.b_sizes = self.b_bytes.sizes()
+        self.numbers = pa.array(range(max(len(self.a_sizes), len(pieces)))).cast(pa.large_string())
 
     def encode(self, chunks: Chunks) -> tuple[Lists, Lists, np.ndarray]:
         """Ids of both for the distinct chunks, which begin with a space, and whether B's pieces give a chunk's bytes."""
@@ -139,18 +141,17 @@ class _Aligned:
         np.add.at(links, self.chunk, self.links)
         return [np.where(self.sound, self.chunks.per_text(x), 0) for x in (self.a.sizes(), self.b.sizes(), self.n_groups, links)]
 
-    def written(self) -> list[str]:
-        """Every text's groups as ``a1,a2|b1;a3|b2,b3``."""
-        sides = []
-        for ids, group in ((self.a, self.a_group), (self.b, self.b_group)):
-            names = list(map(str, ids.values.tolist()))
-            first = np.searchsorted(group, np.arange(self.n_groups.sum() + 1)).tolist()
-            sides.append([names[i] if j == i + 1 else ",".join(names[i:j]) for i, j in zip(first[:-1], first[1:], strict=True)])
-        groups = [f"{a}|{b}" for a, b in zip(*sides, strict=True)]
-        ends = np.append(0, np.cumsum(self.n_groups)).tolist()
-        chunks = [";".join(groups[i:j]) for i, j in zip(ends[:-1], ends[1:], strict=True)]
-        which, first = self.chunks.which.tolist(), self.chunks.first.tolist()
-        return [";".join([chunks[c] for c in which[i:j]]) if sound else "" for i, j, sound in zip(first[:-1], first[1:], self.sound.tolist(), strict=True)]
+    def written(self, numbers: pa.Array) -> pa.Array:
+        """Every text's groups as ``a1,a2|b1;a3|b2,b3``; ``numbers`` holds the ids as text."""
+
+        def joined(values: pa.Array, first: np.ndarray, by: str) -> pa.Array:
+            return pc.binary_join(pa.LargeListArray.from_arrays(pa.array(first, pa.int64()), values), pa.scalar(by, pa.large_string()))
+
+        edges = np.arange(self.n_groups.sum() + 1)
+        sides = [joined(numbers.take(pa.array(ids.values)), np.searchsorted(group, edges), ",") for ids, group in ((self.a, self.a_group), (self.b, self.b_group))]
+        chunks = joined(pc.binary_join_element_wise(*sides, pa.scalar("|", pa.large_string())), np.append(0, np.cumsum(self.n_groups)), ";")
+        texts = joined(chunks.take(pa.array(self.chunks.which)), self.chunks.first, ";")
+        return pc.if_else(pa.array(self.sound), texts, pa.scalar("", texts.type)).cast(pa.string())
 
 
 def _add_up(pairs: list[np.ndarray], docs: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
@@ -255,7 +256,8 @@ def align_tokens(
 
         def weigh(rows: Iterator[pa.RecordBatch], shared=shared, last=last) -> Iterator[pa.RecordBatch]:
             indexes = {b: PairIndex(*x) for b, x in shared.value.items()}
-            best = np.zeros(len(_tokenizers(ranks_file, model).a_sizes), np.int64)
+            tokenizers = _tokenizers(ranks_file, model)
+            best = np.zeros(len(tokenizers.a_sizes), np.int64)
             best[most[:, 0]] = most[:, 1]
             for batch, found in aligned(rows):
                 counts, block = np.zeros(len(found.pairs), np.int64), mix(found.pairs) % np.uint64(n_blocks)
@@ -264,7 +266,7 @@ def align_tokens(
                     counts[at] = one.look_up(found.pairs[at])
                 sums = [pa.array(x + batch.column(i).to_numpy()) for i, x in enumerate(found.sums(counts, best), 2)]
                 if last:
-                    out = [batch.column(0), *map(pa.array, found.sizes()), *sums, pa.array(found.written(), pa.string())]
+                    out = [batch.column(0), *map(pa.array, found.sizes()), *sums, found.written(tokenizers.numbers)]
                     yield pa.RecordBatch.from_arrays(out, names=[id_col, "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups"])
                 else:
                     yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), *sums], names=batch.schema.names)
