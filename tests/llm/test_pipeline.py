@@ -31,3 +31,14 @@ def test_documents_with_null_and_repeated_ids_are_kept(spark, sf0001):
     docs = documents(spark, [(None, a), (None, f"{b} {item}"), (5, c), (5, f"{d} {item}")])
     left = corpus_pipeline.drop_benchmark_items(spark, docs, sf0001).collect()
     assert sorted((r.doc_id or 0, r.text) for r in left) == [(0, a), (5, c)]
+
+
+def test_other_columns_come_through_and_unlabelled_documents_stay(spark, sf0001):
+    docs = documents(spark, [(1, passage(60, "a")), (2, passage(60, "b") + " " + passage(25, "a")), (3, "12 !")], lang=None)
+    docs = docs.selectExpr("*", "77 as score", "'own' as passages", "5 as lang_pred", "doc_id as `a.b`")
+    for name, stage in corpus_pipeline.STAGES[:-1]:
+        docs = stage(spark, docs, sf0001).cache()
+    left = docs.orderBy("doc_id").collect()
+    assert [tuple(r)[5:] for r in left] == [(77, "own", 5, 1), (77, "own", 5, 2)]
+    assert left[1].text.strip() == passage(60, "b") and left[1].n_chars == len(left[1].text)
+    assert corpus_pipeline.keep_known_languages(spark, docs.limit(0), sf0001).collect() == []

@@ -6,6 +6,7 @@ from collections.abc import Callable, Iterator
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql.types import StructType
 
 
 def with_text_columns(docs: DataFrame, text_col: str, fields: str, compute: Callable[[pa.Array], list[pa.Array]]) -> DataFrame:
@@ -23,8 +24,7 @@ def with_text_columns(docs: DataFrame, text_col: str, fields: str, compute: Call
         for batch in rows:
             yield pa.RecordBatch.from_arrays([*batch.columns, *compute(batch.column(at))], names=[*kept, *names])
 
-    schema = ", ".join([*(f"`{f.name}` {f.dataType.simpleString()}" for f in docs.schema), fields])
-    return docs.mapInArrow(batches, schema)
+    return docs.mapInArrow(batches, StructType([*docs.schema, *StructType.fromDDL(fields)]))
 
 
 def _top_level(fields: str) -> list[str]:

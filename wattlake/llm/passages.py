@@ -27,6 +27,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from wattlake.llm import words as W
 
@@ -186,7 +187,7 @@ def cut_repeated_passages(
         index_windows, "block long, part long, hashes array<long>, ids array<long>, starts array<long>"
     )
     references = index.groupBy("block").applyInArrow(find_references, "_part long, hashes array<long>, ids array<long>, starts array<long>")
-    schema = ", ".join([*(f"`{f.name}` {f.dataType.simpleString()}" for f in grouped.drop("_part").schema), _REPORT])
+    schema = StructType([*grouped.drop("_part").schema, *StructType.fromDDL(_REPORT)])
     return grouped.groupBy("_part").cogroup(references.groupBy("_part")).applyInArrow(cut, schema)
 
 

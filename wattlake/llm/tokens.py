@@ -21,7 +21,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-_SLOTS = 1 << 16
+_SLOTS = 1 << 17
 _NEVER = 2**31 - 1
 _HALF = 2**32
 _SPACE = r"\p{IsWhite_Space}"
@@ -67,11 +67,11 @@ class ByteBpe:
         slots: list[dict[bytes, int]] = [{} for _ in range(_SLOTS)]
         for piece, rank in ranks.items():
             slots[xxhash.xxh64_intdigest(piece, 42) % _SLOTS][piece] = rank
-        pieces = [""] * (max(ranks.values(), default=-1) + 1)
+        pieces = [b""] * (max(ranks.values(), default=-1) + 1)
         for piece, rank in ranks.items():
-            pieces[rank] = piece.hex()
+            pieces[rank] = piece
         self.ranks = _set_variable(spark, f"{self.name}_ranks", spark.createDataFrame([(slots,)], "ranks array<map<binary,int>>"))
-        self.pieces = _set_variable(spark, f"{self.name}_pieces", spark.createDataFrame([(pieces,)], "pieces array<string>"))
+        self.pieces = _set_variable(spark, f"{self.name}_pieces", spark.createDataFrame([(pieces,)], "pieces array<binary>").select(F.col("pieces").cast("array<string>")))
         self.known: Column | None = None
 
     def split(self, text: Column) -> Column:
@@ -135,7 +135,7 @@ class ByteBpe:
 
     def decode(self, ids: Column) -> Column:
         """The bytes that token ids stand for."""
-        return F.unhex(F.array_join(F.transform(ids, lambda i: F.get(self.pieces, i)), ""))
+        return F.array_join(F.transform(ids, lambda i: F.get(self.pieces, i)), "").cast("binary")
 
 
 def encode_documents(docs: DataFrame, path: str | None = None, id_col: str = "doc_id", text_col: str = "text", sample_docs: int = 30_000) -> DataFrame:
