@@ -8,7 +8,7 @@ import duckdb
 import pytest
 
 import wattlake.plans as plans
-from wattlake.plans import energy, enrichment, scores, usage
+from wattlake.plans import energy, enrichment, history, scores, usage
 from tests.helpers import rows_of, spark_rows
 
 SQL_DIR = Path(plans.__file__).parent / "sql"
@@ -17,7 +17,7 @@ TABLES = ["usage_daily", "model_catalog", "score_files", "energy_readings"]
 
 
 def job(name: str):
-    for module in (usage, energy, scores, enrichment):
+    for module in (usage, energy, scores, enrichment, history):
         if hasattr(module, name):
             return getattr(module, name)
     raise KeyError(name)
