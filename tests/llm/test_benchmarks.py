@@ -42,3 +42,11 @@ def test_short_items_are_found_within_longer_texts(spark):
     rows = [(i, f"Some words before. {t} And some words after it.") for i, t in enumerate(texts)] + [(10, "who wrote this, and who knows Mary?"), (11, "Who"), (12, None), (13, "")]
     found = contaminated_documents(documents(spark, rows), items).collect()
     assert sorted((r.doc_id, r.item_id) for r in found) == [(i, i) for i in (0, 1, 2, 3, 5)]
+
+
+def test_short_items_leave_ordinary_text_alone(spark):
+    # Made-up answers of one or two words, which much text holds within its sentences.
+    items = spark.createDataFrame(list(enumerate(["the", "Yes", "Yes. No."])), "item_id long, text string")
+    rows = [(1, "Now the cat said yes to the dog, yes indeed."), (2, "the end is the end"), (3, "Was it?\nYes. No.\nMaybe"), (4, "Question 4?\r\nYES\r\n")]
+    found = contaminated_documents(documents(spark, rows), items).collect()
+    assert sorted((r.doc_id, r.item_id) for r in found) == [(3, 1), (3, 2), (4, 1)]

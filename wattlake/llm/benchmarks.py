@@ -18,6 +18,8 @@ from wattlake.sources.tables import materialize
 
 #: ASCII and general punctuation, symbols and spaces.
 _BETWEEN = r"[\x00-/:-@\[-`{-\xBF\u2000-\u206F\u3000-\u303F]+"
+#: What ends a sentence, in Latin and East Asian scripts.
+_SENTENCE_END = r"[.!?\r\n\u3002\uFF01\uFF1F]+"
 #: Units of measure and money that stand for one another after a number.
 _UNITS = ("mm", "cm", "km", "mg", "kg", "ml", "kwh", "mph", "inches", "feet", "yards", "miles", "metres", "meters", "grams", "kilograms",
           "pounds", "litres", "liters", "gallons", "seconds", "minutes", "hours", "days", "weeks", "months", "years", "percent",
@@ -72,7 +74,7 @@ def contaminated_documents(
     document in the best way).  Both reach ``share``.  Null
     texts hold nothing, and rows without an id are left out.  The template
     of an item with fewer words than a window fits much ordinary text, so such
-    an item is found by its own words, in any case, and without words never.  Rows that share an id count as one text.
+    an item is found only where its own words, in any case, are a whole sentence or line, and without words never.  Rows that share an id count as one text.
     """
     texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")).filter("id is not null and text is not null")
     items = benchmark.select(F.col(item_col).alias("id"), F.col(item_text_col).alias("text")).filter("id is not null and text is not null")
@@ -94,25 +96,21 @@ def contaminated_documents(
 
 
 def _short_items(texts: DataFrame, items: DataFrame, width: int) -> DataFrame:
-    """The documents that hold all words, in order, of an item whose template is shorter than a window."""
-    short = items.filter(F.size(_words(_template(F.col("text")))) < width)
-    short = _literal(short).withColumn("n", F.size("hashes")).filter("n > 0")
-    lengths = sorted(r["n"] for r in short.select("n").distinct().collect())
-    if not lengths:
+    """The documents in which an item whose template is shorter than a window is a sentence or line of its own."""
+    short = items.filter(F.size(_words(_template(F.col("text")))) < width).select(F.col("id").alias("item"), _phrase(F.col("text")).alias("phrase")).filter("phrase != ''")
+    if short.isEmpty():
         return texts.sparkSession.createDataFrame([], T.StructType([
             texts.schema["id"], T.StructField("item", items.schema["id"].dataType), T.StructField("matched", T.DoubleType()), T.StructField("consistent", T.DoubleType())
         ]))
-    whole = F.coalesce(*[F.when(F.col("n") == n, F.get(_runs(n), F.lit(0))) for n in lengths])
-    asked = short.select(F.col("id").alias("item"), whole.alias("window"))
-    runs = F.concat(*[F.coalesce(_runs(n), F.array().cast("array<bigint>")) for n in lengths])
-    held = _literal(texts).select("id", F.explode_outer(F.array_distinct(runs)).alias("window"))
-    found = held.join(bounded_broadcast(asked), "window").select("id", "item").distinct()
+    parts = F.concat(F.split("text", _SENTENCE_END), F.split("text", r"[\r\n]+"))
+    held = texts.select("id", F.explode_outer(F.array_distinct(F.transform(parts, _phrase))).alias("phrase"))
+    found = held.join(bounded_broadcast(short), "phrase").select("id", "item").distinct()
     return found.select("id", "item", F.lit(1.0).alias("matched"), F.lit(1.0).alias("consistent"))
 
 
-def _literal(texts: DataFrame) -> DataFrame:
-    """The hashes of every text's own words in lower case."""
-    return texts.select("id", F.transform(_words(F.lower("text")), lambda word: F.xxhash64(word)).alias("hashes"))
+def _phrase(text: Column) -> Column:
+    """The words of a text in lower case, without what stands between them."""
+    return F.array_join(_words(F.lower(text)), " ")
 
 
 def _alignments(slots: DataFrame, share: float) -> DataFrame:
