@@ -5,13 +5,11 @@ from __future__ import annotations
 from pathlib import Path
 
 import pandas as pd
-import pytest
 
 from tests.helpers import spark_rows
 from wattlake.operators.dedup import latest_per_key
 from wattlake.plans import usage
-from wattlake.plans import merge
-from wattlake.plans.merge import export_order, merge_exports_incrementally, merged_exports
+from wattlake.plans.merge import export_order, merge_exports_incrementally, merged_exports, read_merged
 
 
 def test_upsert_matches_pandas(spark, odd):
@@ -27,44 +25,42 @@ def test_latest_per_key_is_deterministic_on_ties(spark):
     assert [tuple(r) for r in latest_per_key(df, "k", "t").collect()] == [(1, 5, "b")]
 
 
+def merged(spark, target):
+    return [r.export_file for r in merged_exports(spark, target).orderBy("first", "export_file").collect()]
+
+
 def test_incremental_merge_resumes_and_is_idempotent(spark, sf0001, scratch):
     u = usage.usage(spark, sf0001)
     target = f"{scratch}/current"
-    order = export_order(u)
+    order = [r.export_file for r in export_order(u).orderBy("first", "export_file").collect()]
     first = merge_exports_incrementally(spark, u, target, max_exports=3)
-    assert merged_exports(spark, target) == order[:3]
-    assert spark_rows(first) == spark_rows(latest_per_key(u.filter(u.export_file.isin(order[:3])), "usage_id", "ingested_at"))
-    # A job that stops between two commits leaves the exports before it merged.
-    create = merge.create_text_file
-    try:
-        merge.create_text_file = lambda s, path, text: 1 / 0 if path.endswith("5") else create(s, path, text)
-        with pytest.raises(ZeroDivisionError):
-            merge_exports_incrementally(spark, u, target)
-    finally:
-        merge.create_text_file = create
-    assert merged_exports(spark, target) == order[:5]
-    final = merge_exports_incrementally(spark, u, target, compact_after=3)
-    again = merge_exports_incrementally(spark, u, target)
+    assert merged(spark, target) == order[:3]
+    part = spark_rows(latest_per_key(u.filter(u.export_file.isin(order[:3])), "usage_id", "ingested_at"))
+    assert spark_rows(first) == part
+    # A job that stops between its two writes leaves lines that nobody reads, and its exports are merged again.
+    u.filter(u.export_file.isin(order[3:6])).write.mode("append").partitionBy("export_file").parquet(f"{target}/lines")
+    assert spark_rows(read_merged(spark, target, u.schema)) == part
     expected = spark_rows(usage.usage_export_upsert(spark, sf0001))
-    assert merged_exports(spark, target) == order
-    assert spark_rows(final) == expected
-    assert spark_rows(again) == expected
+    for _ in range(2):
+        assert spark_rows(merge_exports_incrementally(spark, u, target)) == expected
+        assert merged(spark, target) == order
 
 
 def test_incremental_merge_keeps_rows_without_an_export_name(spark, scratch):
-    rows = [(1, 10, "a", 1.0), (2, 11, None, 2.0), (1, 12, None, 3.0), (3, 13, "b", 4.0)]
+    rows = [(1, 10, "a", 1.0), (2, 11, None, 2.0), (1, 12, None, 3.0), (3, 13, "7", 4.0)]
     u = spark.createDataFrame(rows, "usage_id long, ingested_at long, export_file string, amount double")
-    merged = merge_exports_incrementally(spark, u, f"{scratch}/current")
-    assert merged_exports(spark, f"{scratch}/current") == ["a", None, "b"]
-    assert sorted((r.usage_id, r.amount) for r in merged.collect()) == [(1, 3.0), (2, 2.0), (3, 4.0)]
+    found = merge_exports_incrementally(spark, u, f"{scratch}/current")
+    assert merged(spark, f"{scratch}/current") == ["a", None, "7"]
+    assert sorted((r.usage_id, r.amount, r.export_file) for r in found.collect()) == [(1, 3.0, None), (2, 2.0, None), (3, 4.0, "7")]
+    assert merge_exports_incrementally(spark, u.limit(0), f"{scratch}/other").count() == 0
 
 
 def test_one_large_export_is_written_by_several_tasks(spark, scratch):
-    u = spark.range(2_000).selectExpr("id as usage_id", "id as ingested_at", "'a' as export_file", "repeat(uuid(), 9) as note")
-    adaptive = spark.conf.get("spark.sql.adaptive.coalescePartitions.enabled")
-    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    u = spark.range(20_000).selectExpr("id as usage_id", "id as ingested_at", "'a' as export_file", "repeat(uuid(), 9) as note").repartition(8)
+    size = spark.conf.get("spark.sql.adaptive.advisoryPartitionSizeInBytes")
+    spark.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "100k")
     try:
-        assert merge_exports_incrementally(spark, u, f"{scratch}/current").count() == 2_000
+        assert merge_exports_incrementally(spark, u, f"{scratch}/current").count() == 20_000
     finally:
-        spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", adaptive)
-    assert len(list(Path(scratch).glob("current/exports/*/export_file=a/*.parquet"))) > 1
+        spark.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", size)
+    assert len(list(Path(scratch).glob("current/lines/export_file=a/*.parquet"))) > 1

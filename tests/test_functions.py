@@ -77,3 +77,11 @@ def test_parse_timestamp_with_formats(spark):
 
     got = one_col(spark, ["2026-01-05", "01/05/2026", "junk"], lambda c: parse_timestamp(c, ["yyyy-MM-dd", "MM/dd/yyyy"]))
     assert got == [dt.datetime(2026, 1, 5), dt.datetime(2026, 1, 5), None]
+
+
+def test_any_row_is_false_without_rows_or_values(spark):
+    from wattlake.operators.quality import any_row
+
+    df = spark.createDataFrame([(None,), (1,), (None,)], "x int")
+    rows = [any_row(d, d.x > 0, "hit", F.count("*").alias("n")).first() for d in (df, df.filter("x is null"), df.limit(0))]
+    assert [tuple(r) for r in rows] == [(True, 3), (False, 2), (False, 0)]

@@ -16,10 +16,10 @@ def test_upsert_stream_restart(spark, sf0001, scratch):
     landing, table, ck = f"{scratch}/landing", f"{scratch}/table", f"{scratch}/ck"
     first, second = u.filter("ingested_at < '2026-01-01'"), u.filter("ingested_at >= '2026-01-01'")
     land(spark, first, landing, 2)
-    jobs.upsert_stream(jobs.file_stream(spark, landing, u.schema), "usage_id", "ingested_at", table, ck)
+    jobs.upsert_stream(jobs.file_stream(spark, landing, u.schema), table, ck)
     land(spark, second, landing, 2)
-    jobs.upsert_stream(jobs.file_stream(spark, landing, u.schema), "usage_id", "ingested_at", table, ck)
-    jobs.upsert_stream(jobs.file_stream(spark, landing, u.schema), "usage_id", "ingested_at", table, ck)
+    jobs.upsert_stream(jobs.file_stream(spark, landing, u.schema), table, ck)
+    jobs.upsert_stream(jobs.file_stream(spark, landing, u.schema), table, ck)
     got = jobs.read_keyed_table(spark, table, "usage_id", "ingested_at").select(*u.columns)
     assert spark_rows(got) == spark_rows(usage.usage_export_upsert(spark, sf0001))
 
@@ -44,20 +44,6 @@ def test_month_flag_stream(spark, sf0001, scratch):
     assert [tuple(x) for x in r] == [tuple(x) for x in usage.usage_has_month_data(spark, sf0001).collect()]
 
 
-def test_upsert_stream_compacts(spark, sf0001, scratch):
-    from wattlake.operators.publish import current_version
-
-    u = usage.usage(spark, sf0001)
-    landing, table, ck = f"{scratch}/landing", f"{scratch}/table", f"{scratch}/ck"
-    land(spark, u, landing, 5)
-    jobs.upsert_stream(jobs.file_stream(spark, landing, u.schema), "usage_id", "ingested_at", table, ck, compact_every=2)
-    base = spark.read.parquet(current_version(spark, f"{table}/base"))
-    assert list(base.select("_through_batches").first()[0].values()) == [3]
-    assert base.count() == base.select("usage_id").distinct().count()
-    got = jobs.read_keyed_table(spark, table, "usage_id", "ingested_at").select(*u.columns)
-    assert spark_rows(got) == spark_rows(usage.usage_export_upsert(spark, sf0001))
-
-
 def test_replayed_batch_is_written_once(spark, scratch):
     df = spark.createDataFrame([(1, "a"), (2, "b")], "id int, v string")
     sink = f"{scratch}/sink"
@@ -65,7 +51,7 @@ def test_replayed_batch_is_written_once(spark, scratch):
     jobs.write_batch_once(df, sink, 0, "ck")
     jobs.write_batch_once(df.limit(1), sink, 1, "ck")
     assert jobs.read_batches(spark, sink).count() == 3
-    assert len(jobs.committed_batches(spark, sink, dict.fromkeys([k for k, _ in jobs.committed_batches(spark, sink)], 0))) == 1
+    assert sorted(number for _, number in jobs.committed_batches(spark, sink)) == [0, 1]
 
 
 def test_streams_share_a_sink_and_keep_later_columns(spark, scratch):
@@ -84,13 +70,13 @@ def test_streams_share_a_sink_and_keep_later_columns(spark, scratch):
     assert got == [("1", None), ("2", "x")]
 
 
-def test_second_stream_adds_to_a_compacted_table(spark, scratch):
+def test_two_streams_feed_one_table(spark, scratch):
     schema = "id long, at long, v string"
     for name, rows in (("one", [(1, 1, "old"), (2, 1, "kept")]), ("two", [(1, 2, "new"), (3, 1, "more")])):
         for row in rows:
             spark.createDataFrame([row], schema).coalesce(1).write.mode("append").parquet(f"{scratch}/{name}")
         stream = jobs.file_stream(spark, f"{scratch}/{name}", spark.read.parquet(f"{scratch}/{name}").schema)
-        jobs.upsert_stream(stream, "id", "at", f"{scratch}/table", f"{scratch}/ck-{name}", compact_every=2)
+        jobs.upsert_stream(stream, f"{scratch}/table", f"{scratch}/ck-{name}")
     got = jobs.read_keyed_table(spark, f"{scratch}/table", "id", "at").orderBy("id").collect()
     assert [(r.id, r.at, r.v) for r in got] == [(1, 2, "new"), (2, 1, "kept"), (3, 1, "more")]
 

@@ -8,9 +8,9 @@ from pyspark.sql import functions as F
 from wattlake.functions.dates import in_month, month_label
 
 
-def any_row(df: DataFrame, cond: Column, name: str) -> DataFrame:
-    """One row with ``name`` true when ``cond`` holds on some row; false (never NULL) otherwise."""
-    return df.agg(F.coalesce(F.bool_or(F.coalesce(cond, F.lit(False))), F.lit(False)).alias(name))
+def any_row(df: DataFrame, cond: Column, name: str, *more: Column) -> DataFrame:
+    """One row with ``name`` true when ``cond`` holds on some row, false (never NULL) otherwise, and ``more`` aggregates."""
+    return df.agg(F.coalesce(F.bool_or(F.coalesce(cond, F.lit(False))), F.lit(False)).alias(name), *more)
 
 
 def month_presence(df: DataFrame, ts: Column | str, as_of=None, flag: str = "has_month_data", count: str | None = None) -> DataFrame:
@@ -21,10 +21,7 @@ def month_presence(df: DataFrame, ts: Column | str, as_of=None, flag: str = "has
     """
     ts = F.col(ts) if isinstance(ts, str) else ts
     hit = in_month(ts, as_of)
-    aggs = [F.coalesce(F.bool_or(hit), F.lit(False)).alias(flag)]
-    if count:
-        aggs.append(F.count_if(hit).alias(count))
-    out = df.agg(*aggs)
+    out = any_row(df, hit, flag, *([F.count_if(hit).alias(count)] if count else []))
     return out.select(month_label(as_of).alias("as_of_month"), *out.columns)
 
 

@@ -1,102 +1,69 @@
 """Incremental merge of daily usage exports into the current usage table.
 
-Exports are applied in order of their earliest ingested_at.  A merge keeps,
-per usage_id, the line with the greatest ingested_at; an equal or earlier
-line changes nothing, so applying an export again is a no-op.
-
-The table is a base and the exports merged since.  One pass over the usage
-reduces all pending exports, each to a folder of its own, and then they are
-committed one by one, each by a small file.  A stop after any of them loses
-nothing, and the next run goes on with the first one that isn't committed.
-Readers take the greatest ingested_at per id over what is committed, so no
-merge rewrites the table; it is compacted after many runs.
+The lines of every export are appended to a plain Parquet table, partitioned by
+export, and a second small table records which exports are complete.  Both are
+written by Spark's own committer.  A run that stops before its exports are
+recorded is repeated by the next one; lines appended twice change nothing, since
+readers take the line with the greatest ingested_at per usage_id, and only
+lines of recorded exports count.
 """
 
 from __future__ import annotations
 
-import json
-import uuid
-
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wattlake.operators.dedup import latest_per_key
-from wattlake.operators.publish import create_text_file, current_version, list_names, new_version_path, read_text_file, seal
+from wattlake.operators.joins import bounded_broadcast
+from wattlake.operators.publish import list_names
+from wattlake.sources.tables import materialize
 
 EXPORT = "export_file"
-#: Tasks that the rows of one export are dealt to at most when they are written.
-WRITERS = 16
-
-
-def export_order(usage: DataFrame, file_col: str = EXPORT, ts_col: str = "ingested_at") -> list[str]:
-    """Export names in order of their earliest line (one small row per export reaches the Spark driver)."""
-    firsts = usage.groupBy(file_col).agg(F.min(ts_col).alias("_first"))
-    return [r[file_col] for r in firsts.orderBy("_first", file_col).collect()]
 
 
-def _from_exports(exports: list[str | None]) -> Column:
-    """Whether a row is from one of ``exports``; rows without an export name form one of their own, named None."""
-    named = F.coalesce(F.col(EXPORT).isin([e for e in exports if e is not None]), F.lit(False))
-    return named | F.col(EXPORT).isNull() if None in exports else named
+def export_order(usage: DataFrame, order_col: str = "ingested_at") -> DataFrame:
+    """The exports (one of them can be NULL) with their earliest line as ``first``."""
+    return usage.groupBy(EXPORT).agg(F.min(order_col).alias("first"))
 
 
-def _commits(spark: SparkSession, target: str) -> list[dict[str, str]]:
-    """The committed exports in order, each with the folder that holds it."""
-    folder = f"{target}/merged"
-    return [json.loads(read_text_file(spark, f"{folder}/{name}")) for name in sorted(list_names(spark, folder))]
+def merged_exports(spark: SparkSession, target: str) -> DataFrame | None:
+    """The exports that ``target`` holds, with their earliest line as ``first``; None before the first merge."""
+    return spark.read.parquet(f"{target}/merged") if list_names(spark, f"{target}/merged") else None
 
 
-def merged_exports(spark: SparkSession, target: str) -> list[str]:
-    """The exports that the target holds, in the order they were merged."""
-    return [c["export"] for c in _commits(spark, target)]
+def _only(lines: DataFrame, exports: DataFrame, how: str = "left_semi") -> DataFrame:
+    """The lines from ``exports``, or with ``left_anti`` from all others; NULL is an export too."""
+    names = bounded_broadcast(exports.select(F.col(EXPORT).alias("_export")))
+    return lines.join(names, F.col(EXPORT).eqNullSafe(F.col("_export")), how)
 
 
 def read_merged(spark: SparkSession, target: str, schema, key: str = "usage_id", order_col: str = "ingested_at") -> DataFrame:
     """The current row per ``key`` over all merged exports."""
-    base = current_version(spark, f"{target}/base")
-    held = set(json.loads(read_text_file(spark, f"{base}/exports"))) if base else set()
-    folders: dict[str, list[str]] = {}
-    for c in _commits(spark, target):
-        if c["export"] not in held:
-            folders.setdefault(c["folder"], []).append(c["export"])
-    rows = spark.read.schema(schema).parquet(f"{base}/data") if base else spark.createDataFrame([], schema)
-    for folder, exports in folders.items():
-        rows = rows.unionByName(spark.read.schema(schema).parquet(folder).filter(_from_exports(exports)))
-    return latest_per_key(rows, key, order_col).select(*schema.fieldNames())
-
-
-def compact(spark: SparkSession, target: str, schema, key: str = "usage_id", order_col: str = "ingested_at") -> None:
-    """Write all merged exports as a new base, so that reading stays cheap."""
-    exports, version = merged_exports(spark, target), new_version_path(f"{target}/base")
-    read_merged(spark, target, schema, key, order_col).write.parquet(f"{version}/data")
-    create_text_file(spark, f"{version}/exports", json.dumps(exports))
-    seal(spark, version)
+    done = merged_exports(spark, target)
+    if done is None:
+        return spark.createDataFrame([], schema)
+    lines = _only(spark.read.schema(schema).parquet(f"{target}/lines"), done)
+    return latest_per_key(lines.select(*schema.fieldNames()), key, order_col)
 
 
 def merge_exports_incrementally(
-    spark: SparkSession,
-    usage: DataFrame,
-    target: str,
-    max_exports: int | None = None,
-    key: str = "usage_id",
-    order_col: str = "ingested_at",
-    compact_after: int = 16,
+    spark: SparkSession, usage: DataFrame, target: str, max_exports: int | None = None, key: str = "usage_id", order_col: str = "ingested_at"
 ) -> DataFrame:
-    """Merge every export not yet in the target, one at a time, and return the target.
+    """Merge the exports that are not yet in the target, earliest first, and return the target's current rows.
 
-    ``max_exports`` stops after that many; the next call resumes.  The table
-    is compacted once every ``compact_after`` runs that merged something.
+    ``max_exports`` stops after that many; the next call resumes with the
+    first one left.  Merging an export again changes nothing.  A large export is
+    written by several tasks, and small ones share a task.
     """
-    done = merged_exports(spark, target)
-    pending = [e for e in export_order(usage) if e not in set(done)][:max_exports]
-    if pending:
-        folder = f"{target}/exports/{uuid.uuid4().hex}"
-        reduced = usage.filter(_from_exports(pending)).groupBy(EXPORT, key).agg(F.max(F.struct(order_col, *[c for c in usage.columns if c not in (EXPORT, key, order_col)])).alias("_row"))
-        reduced.select(EXPORT, key, "_row.*").repartition(EXPORT, F.pmod(F.xxhash64(key), F.lit(WRITERS))).write.partitionBy(EXPORT).parquet(folder)
-        for at, export in enumerate(pending, start=len(done)):
-            create_text_file(spark, f"{target}/merged/{at:09d}", json.dumps({"export": export, "folder": folder}))
-        if len({c["folder"] for c in _commits(spark, target)}) % compact_after == 0:
-            compact(spark, target, usage.schema, key, order_col)
+    done, pending = merged_exports(spark, target), export_order(usage, order_col)
+    if done is not None:
+        pending = _only(pending, done, "left_anti")
+    if max_exports is not None:
+        pending = pending.orderBy("first", EXPORT).limit(max_exports)
+    pending = materialize(pending)
+    if not pending.isEmpty():
+        _only(usage, pending).hint("rebalance", EXPORT).write.mode("append").partitionBy(EXPORT).parquet(f"{target}/lines")
+        pending.coalesce(1).write.mode("append").parquet(f"{target}/merged")
     return read_merged(spark, target, usage.schema, key, order_col)
 
 
@@ -105,5 +72,5 @@ def usage_export_merge_incremental(spark: SparkSession, data_dir: str, target: s
     from wattlake.plans.usage import usage as read_usage
     from wattlake.sources.tables import input_output_dir
 
-    path = target or input_output_dir(spark, data_dir, "tables", "usage_merged")
+    path = target or input_output_dir(spark, data_dir, "tables", "usage_exports")
     return merge_exports_incrementally(spark, read_usage(spark, data_dir), path)

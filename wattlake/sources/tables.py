@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import hashlib
-import os
 import re
 import uuid
 
@@ -62,21 +61,3 @@ def input_output_dir(spark: SparkSession, data_dir: str, *parts: str) -> str:
 def fresh_output_dir(spark: SparkSession, *parts: str) -> str:
     """A not-yet-used folder under ``output_dir`` for one run of a job."""
     return output_dir(spark, *parts, uuid.uuid4().hex)
-
-
-def is_local_path(path: str) -> bool:
-    return "://" not in path or path.startswith("file:")
-
-
-def local_path(path: str) -> str:
-    return path[len("file:"):] if path.startswith("file:") else path
-
-
-def path_exists(spark: SparkSession, path: str) -> bool:
-    """Whether ``path`` exists, through Hadoop's file system for remote paths."""
-    if is_local_path(path):
-        return os.path.exists(local_path(path))
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return fs.exists(hpath)

@@ -16,6 +16,7 @@ Sinks:
 
 from __future__ import annotations
 
+import functools
 import hashlib
 import uuid
 from collections.abc import Callable
@@ -30,7 +31,7 @@ from wattlake.functions.text import last_segment
 from wattlake.operators.catalog import apply_catalog
 from wattlake.operators.dedup import latest_per_key
 from wattlake.operators.joins import bounded_broadcast, left_join
-from wattlake.operators.publish import create_text_file, current_version, publish_table, read_current, read_text_file
+from wattlake.operators.publish import create_text_file, list_names, publish_table, read_current, read_text_file
 from wattlake.plans.scores import STACKED_COLUMNS, stack_scores
 from wattlake.sources.csv_files import literal_path, read_csv_text
 from wattlake.sources.score_folder import folder_files
@@ -38,7 +39,6 @@ from wattlake.sources.tables import materialize
 
 BATCH_COLUMN = "_batch"
 _MARKER = "_COMMITTED"
-_THROUGH = "_through_batches"
 
 
 def file_stream(spark: SparkSession, landing: str, schema: StructType, fmt: str = "parquet", max_files_per_trigger: int = 1) -> DataFrame:
@@ -76,30 +76,18 @@ def write_batch_once(df: DataFrame, sink: str, batch_id: int, checkpoint: str) -
     create_text_file(spark, f"{folder}/{_MARKER}", attempt)
 
 
-def committed_batches(spark: SparkSession, sink: str, after: dict[str, int] | None = None) -> dict[tuple[str, int], str]:
-    """Folders of the committed micro-batches in ``sink`` by (stream, batch id), above each stream's id in ``after``."""
-    jvm = spark.sparkContext._jvm
-    root = jvm.org.apache.hadoop.fs.Path(sink)
-    fs = root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    if not fs.exists(root):
-        return {}
+def committed_batches(spark: SparkSession, sink: str) -> dict[tuple[str, int], str]:
+    """Folders of the committed micro-batches in ``sink`` by (stream, batch id)."""
     out = {}
-    for st in fs.listStatus(root):
-        kind, _, rest = st.getPath().getName().partition("-")
+    for name in list_names(spark, sink):
+        kind, _, rest = name.partition("-")
         number, _, stream = rest.partition("-")
-        if kind != "batch" or int(number) <= (after or {}).get(stream, -1):
-            continue
-        attempt = read_text_file(spark, f"{st.getPath().toString()}/{_MARKER}")
+        attempt = read_text_file(spark, f"{sink.rstrip('/')}/{name}/{_MARKER}") if kind == "batch" else None
         if attempt is not None:
             out[stream, int(number)] = attempt
     return out
 
 
-def _read_attempts(spark: SparkSession, folders: list[str]) -> DataFrame:
-    """The rows of micro-batches, with the columns of all of them."""
-    return spark.read.option("mergeSchema", "true").parquet(*folders)
-
-
 def batch_stream(
     df: DataFrame,
     sink: str,
@@ -124,7 +112,7 @@ def read_batches(spark: SparkSession, sink: str, keep_batch: bool = False) -> Da
     folders = committed_batches(spark, sink)
     if not folders:
         raise FileNotFoundError(f"no committed micro-batch under {sink}")
-    df = _read_attempts(spark, sorted(folders.values()))
+    df = spark.read.option("mergeSchema", "true").parquet(*sorted(folders.values()))
     return df if keep_batch else df.drop(BATCH_COLUMN)
 
 
@@ -150,67 +138,23 @@ def enrich_usage_stream(
     return append_stream(enriched, sink, checkpoint, continuous)
 
 
-def upsert_stream(
-    stream: DataFrame,
-    key: str,
-    order_col: str,
-    table: str,
-    checkpoint: str,
-    continuous: bool = False,
-    compact_every: int = 8,
-) -> StreamingQuery:
-    """Keep the current row per ``key`` (greatest ``order_col``) from a stream of revisions.
-
-    The keyed table is a compacted base (one row per key) plus the
-    micro-batches written since: each micro-batch is reduced to its latest
-    row per key and committed once under ``deltas``; every ``compact_every``
-    batches the base and the newer batches are merged into a new base,
-    published atomically with the last batch id it holds of each stream.  Late lines are
-    applied however late they arrive, and replaying a micro-batch changes
-    nothing, since the greatest ``order_col`` per key wins either way.
-    """
-    deltas = f"{table.rstrip('/')}/deltas"
-    base = f"{table.rstrip('/')}/base"
-
-    def write(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        write_batch_once(latest_per_key(batch, key, order_col), deltas, batch_id, checkpoint)
-        if compact_every and (batch_id + 1) % compact_every == 0:
-            merged, through = _merged_rows(spark, table, key, order_col)
-            pairs = F.create_map(*[F.lit(x) for pair in through.items() for x in pair])
-            publish_table(merged.withColumn(_THROUGH, pairs.cast("map<string,bigint>")), base)
-
-    writer = stream.writeStream.outputMode("append").option("checkpointLocation", checkpoint).foreachBatch(write)
-    return _run(writer, continuous)
-
+def upsert_stream(stream: DataFrame, table: str, checkpoint: str, continuous: bool = False) -> StreamingQuery:
+    """Keep a table of revisions from a stream, of which ``read_keyed_table`` gives the current row per key.
 
-def _merged_rows(spark: SparkSession, table: str, key: str, order_col: str) -> tuple[DataFrame, dict[str, int]]:
-    """The current rows of a keyed table, and the last batch id of each stream that they hold."""
-    version = current_version(spark, f"{table.rstrip('/')}/base")
-    parts, through = [], {}
-    if version is not None:
-        base = spark.read.parquet(version)
-        first = base.select(_THROUGH).first()
-        through = dict(first[0]) if first else {}
-        parts.append(base.drop(_THROUGH))
-    folders = committed_batches(spark, f"{table.rstrip('/')}/deltas", through)
-    if folders:
-        parts.append(_read_attempts(spark, sorted(folders.values())).drop(BATCH_COLUMN))
-    if not parts:
-        raise FileNotFoundError(f"no keyed table at {table}")
-    for stream, batch_id in folders:
-        through[stream] = max(batch_id, through.get(stream, -1))
-    rows = parts[0] if len(parts) == 1 else parts[0].unionByName(parts[1], allowMissingColumns=True)
-    return latest_per_key(rows, key, order_col), through
+    Lines are appended by Spark's file sink, each stream in a folder of its own,
+    as a sink's log belongs to one stream.  Late lines are kept however late they
+    arrive, and nothing is ever rewritten.
+    """
+    return append_stream(stream, f"{table.rstrip('/')}/stream-{_stream_name(checkpoint)}", checkpoint, continuous)
 
 
 def read_keyed_table(spark: SparkSession, table: str, key: str, order_col: str) -> DataFrame:
-    """The current row per key of a table written by ``upsert_stream``.
-
-    Reads the latest compacted base and the micro-batches committed after it,
-    and keeps the greatest ``order_col`` per key.
-    """
-    return _merged_rows(spark, table, key, order_col)[0]
+    """The row with the greatest ``order_col`` per key of a table written by ``upsert_stream``."""
+    streams = [spark.read.parquet(f"{table.rstrip('/')}/{name}") for name in sorted(list_names(spark, table)) if name.startswith("stream-")]
+    if not streams:
+        raise FileNotFoundError(f"no keyed table at {table}")
+    rows = functools.reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), streams)
+    return latest_per_key(rows, key, order_col)
 
 
 def month_flag_stream(
