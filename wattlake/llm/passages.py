@@ -1,11 +1,10 @@
-"""Remove passages that also occur earlier in the corpus, by relative Lempel-Ziv factors.
-
-Every document is parsed greedily against a reference that is the corpus
-itself, in document order.  A factor is the longest stretch of words that can
-be copied from one earlier place; only factors of at least ``window`` words
-count.  Where one factor ends and the next begins, the windows that straddle
-the boundary are looked up on their own, so no copied window is missed because
-its two halves were copied from different places.
+"""Remove passages that also occur earlier in the corpus, and tell which earlier places they copy.
+
+The reference is the corpus itself, in document order.  Every window of
+``window`` words is looked up in it, and neighbouring windows whose earliest
+places follow one another too are joined to a factor, a stretch copied from one
+place.  Factors can overlap where their sources change, so no copied window is
+missed because its two halves were copied from different places.
 
 The reference is too large for one machine, so it is indexed in blocks by hash:
 
