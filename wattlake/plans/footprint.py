@@ -28,13 +28,14 @@ def _requests_by(spark: SparkSession, data_dir: str, owner: str) -> DataFrame:
     )
 
 
-def _mean_energy(spark: SparkSession, data_dir: str, folder: str, *more: str) -> DataFrame:
+def mean_energy(spark: SparkSession, data_dir: str, folder: str, *more: str) -> DataFrame:
     """Mean published energy of 1,000 requests per model name (and further columns)."""
     scores = stacked_scores(spark, data_dir, folder).filter("model_name is not null and total_gpu_energy_wh is not null")
     return bounded_broadcast(scores.groupBy("model_name", *more).agg(F.avg("total_gpu_energy_wh").alias("mean_wh")))
 
 
-def _estimate() -> Column:
+def estimated_energy() -> Column:
+    """Energy in Wh of ``requests`` to a model whose mean score is ``mean_wh``."""
     return F.col("requests") / 1000 * F.col("mean_wh")
 
 
@@ -46,9 +47,9 @@ def deployment_energy_by_month(spark: SparkSession, data_dir: str, folder: str =
     total.  Records without a score are counted under a NULL type.
     """
     usage = _requests_by(spark, data_dir, "Model")
-    scored = usage.join(_mean_energy(spark, data_dir, folder, "type"), F.col("AIE_name") == F.col("model_name"), "left")
+    scored = usage.join(mean_energy(spark, data_dir, folder, "type"), F.col("AIE_name") == F.col("model_name"), "left")
     return scored.groupBy("Model", "month", "type").agg(
-        F.sum("n_records").alias("n_records"), F.sum("requests").alias("requests"), F.sum(_estimate()).alias("energy_wh")
+        F.sum("n_records").alias("n_records"), F.sum("requests").alias("requests"), F.sum(estimated_energy()).alias("energy_wh")
     )
 
 
@@ -60,10 +61,10 @@ def application_footprint_by_month(spark: SparkSession, data_dir: str, folder: s
     scores of its model; records without one are counted in ``n_unestimated``.
     """
     usage = _requests_by(spark, data_dir, "app_id")
-    scored = usage.join(_mean_energy(spark, data_dir, folder), F.col("AIE_name") == F.col("model_name"), "left")
+    scored = usage.join(mean_energy(spark, data_dir, folder), F.col("AIE_name") == F.col("model_name"), "left")
     unknown = F.when(F.col("mean_wh").isNull(), F.col("n_records")).otherwise(F.col("n_records") - F.col("n_with_requests"))
     apps = scored.groupBy("app_id", "month").agg(
-        F.sum("n_records").alias("n_records"), F.sum(unknown).alias("n_unestimated"), F.sum(_estimate()).alias("estimated_wh")
+        F.sum("n_records").alias("n_records"), F.sum(unknown).alias("n_unestimated"), F.sum(estimated_energy()).alias("estimated_wh")
     )
     metered = energy_readings_by_site_month(spark, data_dir).groupBy("month").agg(F.sum("facility_kwh").alias("_facility"), F.sum("carbon_kg").alias("_carbon"))
     months = apps.groupBy("month").agg(F.sum("estimated_wh").alias("_all")).join(metered, "month")

@@ -190,15 +190,12 @@ def _files_of_both(spark: SparkSession, data_dir: str, old_folder: str, new_fold
     return files.filter(F.col("folder").isin(old_folder, new_folder) & is_selected_file(F.col("folder"), F.col("file_name")))
 
 
-def score_revisions_between_folders(
-    spark: SparkSession, data_dir: str, old_folder: str = "energy_score_data_01_26", new_folder: str = DEFAULT_SCORE_FOLDER
-) -> DataFrame:
-    """Models whose published energy for a task changed between two downloads, with all old and new values.
+def score_revisions(stacked: DataFrame, old_folder: str, new_folder: str) -> DataFrame:
+    """Models of stacked scores whose energy for a task differs between two folders, with all old and new values.
 
     Values are listed in ascending order, repeats included and NULLs first.
     Models that only one folder holds are left out.
     """
-    stacked = stack_scores(_files_of_both(spark, data_dir, old_folder, new_folder))
 
     def values(folder: str) -> Column:
         # A NULL energy is a value too, and would be dropped from a list outside a struct.
@@ -209,6 +206,13 @@ def score_revisions_between_folders(
     return changed.select("model", "type", F.col("old.total_gpu_energy_wh").alias("old_energy_wh"), F.col("new.total_gpu_energy_wh").alias("new_energy_wh"))
 
 
+def score_revisions_between_folders(
+    spark: SparkSession, data_dir: str, old_folder: str = "energy_score_data_01_26", new_folder: str = DEFAULT_SCORE_FOLDER
+) -> DataFrame:
+    """Models whose published energy for a task changed between two downloads, as ``score_revisions`` lists them."""
+    return score_revisions(stack_scores(_files_of_both(spark, data_dir, old_folder, new_folder)), old_folder, new_folder)
+
+
 def score_snapshot_changes(
     spark: SparkSession,
     data_dir: str,
