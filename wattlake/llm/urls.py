@@ -13,6 +13,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from wattlake.sources.tables import fresh_output_dir
+
 _UPPER, _LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 _PARTS = r"(?s)^.*?://([^/?#]*)([^?#]*)"
 
@@ -45,29 +47,42 @@ def _similar(own: str, all_: str, size: str, total: str, tolerance: float) -> Co
     return (F.col(total) > n) & (F.abs(a - b) <= tolerance + F.sqrt(pooled * (1 - pooled) * (1 / n + 1 / rest)))
 
 
-def path_templates(shapes: DataFrame, least_children: int = 20, tolerance: float = 0.1) -> DataFrame:
+def path_templates(shapes: DataFrame, least_children: int = 20, tolerance: float = 0.1, levels: int = 8) -> DataFrame:
     """Generalise the path shapes of every host to templates.
 
     ``shapes`` has one row per ``host`` and ``shape`` (segments joined by
-    ``/``) with ``n`` urls, of which ``blocked`` are known to be unwanted.  A
-    node's children become wildcards if there are ``least_children`` or more
-    with two urls each on average or fewer, or one by one where a child is
-    similar to its siblings.  Returns ``host``, ``shape`` and ``template``.
+    ``/``) with ``n`` urls, of which ``blocked`` are known to be unwanted.  The
+    tree is merged from the top down, so branches that became one wildcard
+    share the counts of everything below.  A node's children become wildcards
+    if there are ``least_children`` or more with two urls each on average or
+    fewer, or one by one where a child is similar to its siblings.  The tree
+    has ``levels`` levels; the last holds the rest of a longer path as one
+    segment.  Returns ``host``, ``shape`` and ``template``.
+
+    Each level is written to the shared folder before the next is counted.
     """
-    segments = F.split("shape", "/")
-    steps = shapes.select("host", "shape", "n", "blocked", F.size(segments).alias("depth"), F.posexplode(segments).alias("at", "segment"))
-    steps = steps.withColumn("parent", F.array_join(F.slice(F.split("shape", "/"), F.lit(1), F.col("at")), "/"))
-    ends = F.when(F.col("at") == F.col("depth") - 1, F.col("n")).otherwise(0)
-    branches = steps.groupBy("host", "parent", "segment").agg(F.sum("n").alias("n"), F.sum("blocked").alias("blocked"), F.sum(ends).alias("ending"))
-    nodes = branches.groupBy("host", "parent").agg(
-        F.count("*").alias("children"), F.sum("n").alias("all_n"), F.sum("blocked").alias("all_blocked"), F.sum("ending").alias("all_ending")
-    )
-    varied = (F.col("children") >= least_children) & (F.col("all_n") <= 2 * F.col("children"))
-    alike = _similar("blocked", "all_blocked", "n", "all_n", tolerance) & _similar("ending", "all_ending", "n", "all_n", tolerance)
-    tokens = branches.join(nodes, ["host", "parent"]).select("host", "parent", "segment", F.when(varied | alike, "*").otherwise(F.col("segment")).alias("token"))
-    named = steps.select("host", "shape", "at", "parent", "segment").join(tokens, ["host", "parent", "segment"])
-    ordered = F.transform(F.array_sort(F.collect_list(F.struct("at", "token"))), lambda x: x["token"])
-    return named.groupBy("host", "shape").agg(F.array_join(ordered, "/").alias("template"))
+    spark, folder = shapes.sparkSession, fresh_output_dir(shapes.sparkSession, "path_templates")
+    rows = shapes.select("host", "shape", "n", "blocked", F.split("shape", "/", levels).alias("segments"), F.lit("").alias("template"))
+    for level in range(levels):
+        rows = rows.withColumn("segment", F.get("segments", F.lit(level)))
+        ends = F.when(F.size("segments") == level + 1, F.col("n")).otherwise(0)
+        branches = rows.filter("segment is not null").groupBy("host", "template", "segment").agg(
+            F.sum("n").alias("n"), F.sum("blocked").alias("blocked"), F.sum(ends).alias("ending")
+        )
+        nodes = branches.groupBy("host", "template").agg(
+            F.count("*").alias("children"), F.sum("n").alias("all_n"), F.sum("blocked").alias("all_blocked"), F.sum("ending").alias("all_ending")
+        )
+        varied = (F.col("children") >= least_children) & (F.col("all_n") <= 2 * F.col("children"))
+        alike = _similar("blocked", "all_blocked", "n", "all_n", tolerance) & _similar("ending", "all_ending", "n", "all_n", tolerance)
+        merged = branches.join(nodes, ["host", "template"]).filter(varied | alike).select("host", "template", "segment", F.lit("*").alias("wildcard"))
+        token = F.coalesce("wildcard", "segment")
+        longer = F.when(token.isNull(), F.col("template")).otherwise(F.concat("template", F.lit("/" if level else ""), token))
+        named = rows.join(merged, ["host", "template", "segment"], "left").select("host", "shape", "n", "blocked", "segments", longer.alias("template"))
+        named.write.parquet(f"{folder}/{level}")
+        rows = spark.read.parquet(f"{folder}/{level}")
+        if rows.filter(F.size("segments") > level + 1).isEmpty():
+            break
+    return rows.select("host", "shape", "template")
 
 
 def judge_urls(pages: DataFrame, rules: dict[str, str], url_col: str = "url", purity: float = 0.8, weight: float = 5.0) -> DataFrame:
