@@ -99,5 +99,7 @@ def test_null_safe_left_join_counts(spark):
 
 
 def test_enriched_profile_lists_pass_through_columns(spark, sf001):
-    cols = {r.column_name for r in enrichment.enriched_profile(spark, sf001).collect()}
+    rows = enrichment.enriched_profile(spark, sf001).collect()
+    assert {r.n_rows for r in rows} == {enrichment.usage_score_enrichment(spark, sf001).count()}
+    cols = {r.column_name for r in rows}
     assert {"model_y", "Model", "score_file_id", "gpu_model", "Unnamed: 0"} <= cols

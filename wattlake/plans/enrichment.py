@@ -23,7 +23,6 @@ from wattlake.functions.dates import parse_timestamp_text
 from wattlake.functions.text import last_segment
 from wattlake.operators.catalog import apply_catalog, catalog_with_keys
 from wattlake.operators.joins import bounded_broadcast, skew_safe_left_join
-from wattlake.operators.profile import profile_table
 from wattlake.operators.publish import publish_table
 from wattlake.operators.quality import freshness_report
 from wattlake.plans import DEFAULT_AS_OF, DEFAULT_SCORE_FOLDER
@@ -107,9 +106,13 @@ def usage_score_enrichment_sql_nulls(spark: SparkSession, data_dir: str, folder:
 
 
 def enriched_profile(spark: SparkSession, data_dir: str, folder: str = DEFAULT_SCORE_FOLDER) -> DataFrame:
-    """Every column of the complete enriched table, with the enrichment's row count."""
-    full = enriched_usage(spark, data_dir, folder, pass_through=True)
-    return profile_table(full).select("column_name", "n_rows")
+    """Every column of the complete enriched table, with the enrichment's row count.
+
+    Rows are counted per join key, so usage lines are never multiplied.
+    """
+    names = enriched_usage(spark, data_dir, folder, pass_through=True).columns
+    rows = score_fanout_by_key(spark, data_dir, folder).agg(F.coalesce(F.sum("n_enriched_rows"), F.lit(0)).alias("n_rows"))
+    return rows.select(F.explode(F.array(*map(F.lit, names))).alias("column_name"), "n_rows")
 
 
 def usage_freshness_check(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF, folder: str = DEFAULT_SCORE_FOLDER) -> DataFrame:
