@@ -35,10 +35,10 @@ def _read(spark: SparkSession, table: str, schema: StructType) -> DataFrame:
     return spark.read.schema(StructType([*schema]).add(_BATCH, "long").add(_DAY, "string")).parquet(table)
 
 
-def _newest_before(spark: SparkSession, table: str, schema: StructType, order_col: str, batch_id: int):
-    """The greatest ``order_col`` that earlier micro-batches appended; the newest day usually tells."""
+def _newest_before(spark: SparkSession, table: str, schema: StructType, order_col: str, batch_id: int) -> str | None:
+    """The greatest ``order_col`` that earlier micro-batches appended, as text, which no time zone shifts; the newest day usually tells."""
     for day in _days(spark, table):
-        found = _read(spark, table, schema).filter((F.col(_DAY) == day) & (F.col(_BATCH) < batch_id)).agg(F.max(order_col)).first()[0]
+        found = _read(spark, table, schema).filter((F.col(_DAY) == day) & (F.col(_BATCH) < batch_id)).agg(F.max(order_col).cast("string")).first()[0]
         if found is not None:
             return found
     return None
