@@ -6,7 +6,7 @@ import os
 
 import pytest
 
-from wattlake.sources.csv_files import pandas_style_names, read_csv, read_csv_text
+from wattlake.sources.csv_files import first_records, pandas_style_names, read_csv, read_csv_text
 
 
 def write(folder: str, name: str, text: str, newline: str = "\n") -> None:
@@ -22,6 +22,15 @@ def test_files_align_by_header_name(spark, scratch):
     assert rows == [("a+b c%d.v1", "1", "x", None), ("a+b c%d.v1", "2", "y", None), ("second", "3", "z", "e")]
 
 
+def test_headers_are_found_without_sorting_the_rows(spark, scratch, capsys):
+    write(scratch, "one.csv", 'k,"v\nw"\n1,x\n')
+    write(scratch, "two.csv", "only\n2\n")
+    found = first_records(spark, scratch)
+    assert sorted(r.fields for r in found.collect()) == [["k", "v\nw"], ["only"]]
+    found.explain()
+    assert "Sort" not in capsys.readouterr().out
+
+
 def test_dialect_and_missing_tokens(spark, scratch):
     # Made-up export with a quoted comma, doubled quotes, a quoted line break, a blank line and a short row.
     write(scratch, "e.csv", 'id,note,n\n1,"a, ""b""",NA\n\n2,"two\nlines",3\n4\n')

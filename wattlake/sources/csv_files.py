@@ -80,22 +80,32 @@ def _reader(spark: SparkSession, header: bool, multi_line: bool = True, storage_
     return reader.option("header", str(header).lower()).option("multiLine", str(multi_line).lower())
 
 
-def discover_headers(
-    spark: SparkSession, paths: list[str] | str, multi_line: bool = True, storage_options: dict | None = None
-) -> dict[str, list[str]]:
-    """Header names of every file, keyed by a scan path for the file.
+def first_records(spark: SparkSession, paths: list[str] | str, multi_line: bool = True, storage_options: dict | None = None) -> DataFrame:
+    """The fields of each file's first record, of any width: ``path`` (a ``_metadata.file_path`` URI) and ``fields``.
 
-    One distributed scan keeps the first record of each file, of any width;
-    only those records reach the Spark driver.
+    Every task keeps one record per file while it reads; nothing is sorted.
     """
     schema = T.StructType([T.StructField(c, T.StringType()) for c in ("first", _RECORD)])
     raw = _reader(spark, header=False, multi_line=multi_line, storage_options=storage_options).schema(schema).csv(paths)
     # Only the block at offset 0 holds a file's header; within it, rows keep read order.
     rows = raw.select(F.col("_metadata.file_path").alias("path"), F.col("_metadata.file_block_start").alias("start"), "first", _RECORD)
     rows = rows.filter("start = 0").withColumn("at", F.monotonically_increasing_id())
-    heads = rows.groupBy("path").agg(F.min_by(F.struct("first", _RECORD), "at").alias("head"))
+    # Text alone is grouped by sorting all rows; with a collected set beside it, it is kept in a map of files.
+    heads = rows.groupBy("path").agg(F.min_by(F.struct("first", _RECORD), "at").alias("head"), F.collect_set("start").alias("starts"))
     fields = F.when(F.col(f"head.{_RECORD}").isNull(), F.array("head.first")).otherwise(split_record(F.col(f"head.{_RECORD}")))
-    return {literal_path(r["path"]): pandas_style_names(r["fields"]) for r in heads.select("path", fields.alias("fields")).collect()}
+    return heads.filter(F.size("starts") > 0).select("path", fields.alias("fields"))
+
+
+def discover_headers(
+    spark: SparkSession, paths: list[str] | str, multi_line: bool = True, storage_options: dict | None = None
+) -> dict[str, list[str]]:
+    """Header names of every file, keyed by a scan path for the file.
+
+    One distributed scan keeps the first record of each file, of any width;
+    only those records reach the Spark driver.
+    """
+    heads = first_records(spark, paths, multi_line, storage_options)
+    return {literal_path(r["path"]): pandas_style_names(r["fields"]) for r in heads.collect()}
 
 
 def list_files(spark: SparkSession, paths: list[str] | str, storage_options: dict | None = None) -> list[str]:
