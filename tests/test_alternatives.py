@@ -44,6 +44,15 @@ def test_spelling_changes_no_suggestion(spark):
     assert by_name == dict.fromkeys(names[:3], ["a/orca-chat-70b", "d/chat-7b", "b/orca"])
 
 
+def test_names_are_cut_into_pieces_once_each(spark, capsys):
+    # Made-up deployments, each on many lines: comparing them must not go back to the lines.
+    lines = spark.range(1000).selectExpr("concat('orca-chat-', id % 3) n")
+    found = similar_names(lines, spark.createDataFrame([("a/orca-chat-1", "orca-chat-1")], "m string, p string"))
+    assert found.count() == 3
+    found.explain()
+    assert "Range" not in capsys.readouterr().out
+
+
 @pytest.mark.parametrize("which", ["sf0001", "odd"])
 def test_alternatives_equal_comparing_all_models(spark, request, which):
     d = request.getfixturevalue(which)

@@ -11,6 +11,7 @@ from wattlake.operators.joins import bounded_broadcast
 from wattlake.plans import DEFAULT_SCORE_FOLDER
 from wattlake.plans.scores import stacked_scores
 from wattlake.plans.usage import catalog, unmapped_deployments, usage_export_upsert
+from wattlake.sources.tables import materialize
 
 _GRAM = 3
 
@@ -37,9 +38,10 @@ def similar_names(names: DataFrame, candidates: DataFrame, most: int = 3) -> Dat
     that sorts first.
 
     Names meet only over an index of pieces, and spellings that reduce to the
-    same text are compared once.
+    same text are compared once.  The distinct names are written first: otherwise
+    Spark would test the pieces of every input row before it looks for distinct ones.
     """
-    names = names.toDF("name").filter("name is not null").distinct().withColumn("reduced", reduced_name(F.col("name")))
+    names = materialize(names.toDF("name").filter("name is not null").distinct()).withColumn("reduced", reduced_name(F.col("name")))
     candidates = candidates.toDF("candidate", "part").distinct()
     index = _with_grams(candidates.select("candidate", reduced_name(F.col("part")).alias("reduced")))
     index = bounded_broadcast(index.select("candidate", F.col("size").alias("candidate_size"), "gram"))
