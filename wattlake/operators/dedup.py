@@ -1,8 +1,8 @@
 """Current-row selection and duplicate detection.
 
-Both use grouped aggregation rather than a window: Spark combines rows map
-side before the shuffle, so a key holding a large share of the rows is
-reduced in every task instead of landing whole in one.
+Current rows gather equal keys first and are then aggregated where the rows are, in tasks
+whose number follows the table's size.  Combining whole lines before the
+shuffle would hold all lines that a task reads in memory, and seldom make them fewer.
 """
 
 from __future__ import annotations
@@ -10,6 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from wattlake.operators.gather import gather
+
 
 def latest_per_key(df: DataFrame, key: str, order_col: str) -> DataFrame:
     """One row per ``key``: the row with the greatest ``order_col``.
@@ -20,7 +22,7 @@ def latest_per_key(df: DataFrame, key: str, order_col: str) -> DataFrame:
     """
     others = [c for c in df.columns if c not in (key, order_col)]
     packed = F.struct(F.col(order_col), *[F.col(c) for c in others]).alias("_row")
-    best = df.groupBy(key).agg(F.max(packed).alias("_row"))
+    best = gather(df, key).groupBy(key).agg(F.max(packed).alias("_row"))
     return best.select(key, *[F.col("_row." + c).alias(c) for c in [order_col] + others]).select(*df.columns)
 
 
