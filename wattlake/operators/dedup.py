@@ -1,6 +1,6 @@
 """Current-row selection and duplicate detection.
 
-Current rows gather equal keys first and are then aggregated where the rows are, in tasks
+Both gather equal keys first and then aggregate where the rows are, in tasks
 whose number follows the table's size.  Combining whole lines before the
 shuffle would hold all lines that a task reads in memory, and seldom make them fewer.
 """
@@ -28,4 +28,4 @@ def latest_per_key(df: DataFrame, key: str, order_col: str) -> DataFrame:
 
 def duplicate_groups(df: DataFrame, count_name: str = "n_copies") -> DataFrame:
     """Groups of rows equal in every column (NULL equal to NULL) that occur twice or more."""
-    return df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias(count_name)).filter(F.col(count_name) >= 2)
+    return gather(df, *df.columns).groupBy(*df.columns).agg(F.count(F.lit(1)).alias(count_name)).filter(F.col(count_name) >= 2)
