@@ -5,11 +5,12 @@ from __future__ import annotations
 import pytest
 
 from wattlake.operators import gather
-from wattlake.plans import usage
+from wattlake.plans import history, usage
 
 QUERIES = {
     "usage_export_upsert": usage.usage_export_upsert,
     "duplicate_usage_lines": usage.duplicate_usage_lines,
+    "usage_revision_history": history.usage_revision_history,
 }
 
 

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from wattlake.functions.dates import parse_date_text
 from wattlake.functions.text import last_segment
 from wattlake.operators.catalog import apply_catalog
+from wattlake.operators.gather import gather
 from wattlake.operators.joins import skew_safe_left_join
 from wattlake.plans.scores import score_snapshots_stacked
 from wattlake.plans.usage import catalog, usage, usage_export_upsert
@@ -20,9 +21,10 @@ def revision_history(lines: DataFrame, key: str = "usage_id", order_col: str = "
     Equal lines are one version.  Adds ``version`` (from 1, in order of
     ``order_col``) and ``valid_to``, the ``order_col`` of the next version; it is NULL
     for the current one.  A version holds from its own ``order_col`` until just before ``valid_to``.
+    Lines are shuffled once, by ``key``, for both steps.
     """
     versions = Window.partitionBy(key).orderBy(order_col)
-    return lines.distinct().select("*", F.row_number().over(versions).cast("bigint").alias("version"), F.lead(order_col).over(versions).alias("valid_to"))
+    return gather(lines, key).distinct().select("*", F.row_number().over(versions).cast("bigint").alias("version"), F.lead(order_col).over(versions).alias("valid_to"))
 
 
 def usage_revision_history(spark: SparkSession, data_dir: str) -> DataFrame:
