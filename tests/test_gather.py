@@ -3,15 +3,17 @@
 from __future__ import annotations
 
 import pytest
+from pyspark.sql import functions as F
 
 from wattlake.operators import gather
-from wattlake.plans import closing, history, usage
+from wattlake.plans import closing, history, totals, usage
 
 QUERIES = {
     "usage_export_upsert": usage.usage_export_upsert,
     "duplicate_usage_lines": usage.duplicate_usage_lines,
     "usage_revision_history": history.usage_revision_history,
     "usage_month_close": lambda spark, d: closing.records_with_history(usage.usage(spark, d)),
+    "latency_percentiles_by_deployment": lambda spark, d: totals.latency_summaries(usage.usage_export_upsert(spark, d).withColumn("month", F.lit("2026-01"))),
 }
 
 
