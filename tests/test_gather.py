@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from wattlake.operators import gather
-from wattlake.plans import closing, history, totals, usage
+from wattlake.plans import alternatives, closing, history, totals, usage
 
 QUERIES = {
     "usage_export_upsert": usage.usage_export_upsert,
@@ -15,6 +15,7 @@ QUERIES = {
     "usage_month_close": lambda spark, d: closing.records_with_history(usage.usage(spark, d)),
     "latency_percentiles_by_deployment": lambda spark, d: totals.latency_summaries(usage.usage_export_upsert(spark, d).withColumn("month", F.lit("2026-01"))),
     "usage_totals_as_reported": history.usage_totals_as_reported,
+    "greener_model_alternatives": alternatives.greener_model_alternatives,
 }
 
 
