@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import re
 import statistics
 from collections import defaultdict
 
@@ -60,3 +61,10 @@ def test_outliers_equal_looking_back_from_each_reading(spark, odd, scratch):
             mean, reach = statistics.fmean(earlier), 3 * statistics.stdev(earlier)
             assert got[i].usual_low == pytest.approx(mean - reach, abs=1e-7) and got[i].usual_high == pytest.approx(mean + reach, abs=1e-7)
             assert got[i].outlier == (kwh < mean - reach - 1e-6 or kwh > mean + reach + 1e-6)
+
+
+def test_outliers_are_found_from_running_totals(spark, odd, capsys):
+    """A window that slides would go over up to 90 days of readings for every reading."""
+    energy_reading_outliers(spark, odd).explain()
+    starts = re.findall(r"specifiedwindowframe\(\w+, ([^,]+),", capsys.readouterr().out)
+    assert starts and set(starts) == {"unboundedpreceding$()"}

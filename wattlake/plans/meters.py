@@ -4,8 +4,10 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.window import WindowSpec
 
-from wattlake.plans.energy import energy_rows_with_schema
+from wattlake.operators.gather import gather
+from wattlake.plans.energy import energy, energy_rows_with_schema
 
 # Times without a zone are counted from here, before any reading, so that every count is positive.
 _START = "1600-01-01 00:00:00"
@@ -35,6 +37,34 @@ def meter_outages_by_node(spark: SparkSession, data_dir: str) -> DataFrame:
     return gaps.select("site", "node", _hour(F.col("hour") + 1).alias("stopped_at"), _hour(F.col("next")).alias("resumed_at"), F.col("missing_hours").cast("bigint"))
 
 
+def _before(readings: DataFrame, span: int, n_rows: int) -> DataFrame:
+    """Adds the number, sum and variance sum (``_n``, ``_sum``, ``_squares``) of each reading's earlier readings, at most ``span`` before it.
+
+    Time is cut into blocks of ``span``.  The earlier readings are then the first ones
+    of the reading's own block and the last ones of the block before, so both are
+    running totals, and the work doesn't grow with the readings in a ``span``.  For this every
+    reading is also listed in the next block, moved on by ``span``, as an old one.
+    """
+    own = F.col("_at") - F.pmod(F.col("_at"), F.lit(span))
+    nothing = F.lit(None).cast("double")
+    places = F.array(
+        F.struct(own.alias("_block"), F.col("_at").alias("_at"), F.col("energy_kwh").alias("energy_kwh"), nothing.alias("_old")),
+        F.struct((own + span).alias("_block"), (F.col("_at") + span).alias("_at"), nothing.alias("energy_kwh"), F.col("energy_kwh").alias("_old")),
+    )
+    placed = gather(readings.select("reading_id", "site", "node", F.explode(places).alias("p")).select("reading_id", "site", "node", "p.*"), "site", "node", "_block", n_rows=2 * n_rows)
+    block = Window.partitionBy("site", "node", "_block")
+
+    def totals(value: str, frame: WindowSpec) -> dict[str, Column]:
+        return {f"{value}_n": F.count(value).over(frame), f"{value}_sum": F.sum(value).over(frame), f"{value}_var": F.var_pop(value).over(frame)}
+
+    last = placed.withColumns(totals("_old", block.orderBy(F.desc("_at")).rangeBetween(Window.unboundedPreceding, Window.currentRow))).filter("energy_kwh is not null")
+    both = last.withColumns(totals("energy_kwh", block.orderBy("_at").rangeBetween(Window.unboundedPreceding, -1)))
+    (n, total, var), (old_n, old_total, old_var) = ([F.coalesce(f"{value}_{what}", F.lit(0)) for what in ("n", "sum", "var")] for value in ("energy_kwh", "_old"))
+    # Both parts have squares about their own means; the distance of the means adds the rest.
+    apart = F.when((n > 0) & (old_n > 0), (total / n - old_total / old_n) ** 2 * n * old_n / (n + old_n)).otherwise(0.0)
+    return both.select("reading_id", "energy_kwh", (n + old_n).alias("_n"), (total + old_total).alias("_sum"), (var * n + old_var * old_n + apart).alias("_squares"))
+
+
 def energy_reading_outliers(spark: SparkSession, data_dir: str, days: int = 90, least: int = 5, deviations: float = 3.0) -> DataFrame:
     """Whether each reading's energy lies outside its node's usual range over the ``days`` days before it.
 
@@ -44,14 +74,12 @@ def energy_reading_outliers(spark: SparkSession, data_dir: str, days: int = 90,
     of the same moment don't judge each other.
     """
     readings = energy_rows_with_schema(spark, data_dir).filter("node is not null and ts is not null and energy_kwh is not null")
-    before = Window.partitionBy("site", "node").orderBy("_at").rangeBetween(-days * _DAY, -1)
-    energy, tolerance = F.col("energy_kwh"), 1e-6
-    seen = readings.select("reading_id", "site", "node", "energy_kwh", _since_start("MICROSECOND", "ts").alias("_at")).select(
-        "reading_id", "energy_kwh", F.count("*").over(before).alias("n_earlier"), F.avg(energy).over(before).alias("_mean"), F.stddev_samp(energy).over(before).alias("_sd")
-    )
-    enough = F.col("n_earlier") >= least
-    ranged = seen.select("reading_id", "energy_kwh", "n_earlier", *[
-        F.when(enough, F.col("_mean") + sign * deviations * F.col("_sd")).alias(name) for name, sign in (("usual_low", -1), ("usual_high", 1))
+    readings = readings.select("reading_id", "site", "node", "energy_kwh", _since_start("MICROSECOND", "ts").alias("_at"))
+    seen = _before(readings, days * _DAY, energy(spark, data_dir).count())
+    enough, n, mean = F.col("_n") >= least, F.col("_n"), F.col("_sum") / F.col("_n")
+    ranged = seen.select("reading_id", "energy_kwh", n.alias("n_earlier"), *[
+        F.when(enough, mean + sign * deviations * F.sqrt(F.col("_squares") / (n - 1))).alias(name) for name, sign in (("usual_low", -1), ("usual_high", 1))
     ])
-    outside = (energy < F.col("usual_low") - tolerance) | (energy > F.col("usual_high") + tolerance)
+    value, tolerance = F.col("energy_kwh"), 1e-6
+    outside = (value < F.col("usual_low") - tolerance) | (value > F.col("usual_high") + tolerance)
     return ranged.withColumn("outlier", outside)
