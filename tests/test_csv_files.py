@@ -6,6 +6,7 @@ import os
 
 import pytest
 
+from wattlake.sources import csv_files
 from wattlake.sources.csv_files import first_records, pandas_style_names, read_csv, read_csv_text
 
 
@@ -118,3 +119,12 @@ def test_same_header_notices_another_order(spark, scratch):
     write(scratch, "b.csv", "v,k\ny,2\n")
     with pytest.raises(Exception, match="header|HEADER"):
         read_csv_text(spark, scratch, same_header=True).collect()
+
+
+def test_types_are_inferred_for_file_columns_only(spark, scratch, monkeypatch):
+    """The file name keeps its type, and to work it out once more for every row would take longer than the cells."""
+    spark.createDataFrame([("1", "x")], "a string, b string").write.option("header", "true").csv(f"{scratch}/in")
+    asked, infer = [], csv_files.infer_column_types
+    monkeypatch.setattr(csv_files, "infer_column_types", lambda df: asked.extend(df.columns) or infer(df))
+    read = csv_files.read_csv(spark, f"{scratch}/in", source_col="source")
+    assert asked == ["a", "b"] and read.dtypes == [("a", "bigint"), ("b", "string"), ("source", "string")]

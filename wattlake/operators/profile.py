@@ -7,7 +7,7 @@ so its cost is a single scan however wide or long the table is.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -37,6 +37,16 @@ def _is_text(dt: T.DataType) -> bool:
     return isinstance(dt, (T.StringType, T.VarcharType, T.CharType))
 
 
+# What a cell can be, as bits: a column's cells together show which kinds occur.
+_LONG, _DOUBLE, _BOOLEAN, _TEXT = 1, 2, 4, 8
+
+
+def _kind(c: Column) -> Column:
+    """The narrowest kind that fits the cell, 0 for a missing one; text that is no number is matched with one pattern only."""
+    word = F.when(is_boolean_text(c), _BOOLEAN).otherwise(_TEXT)
+    return F.when(is_missing(c), 0).when(~is_double_text(c), word).when(is_long_text(c), _LONG).otherwise(_DOUBLE)
+
+
 def infer_column_types(df: DataFrame) -> DataFrame:
     """Infer each text column's type from all of its cells, in one pass.
 
@@ -52,15 +62,7 @@ def infer_column_types(df: DataFrame) -> DataFrame:
     for i, f in enumerate(fields):
         c = F.col(f"`{f.name}`")
         if _is_text(f.dataType):
-            missing = is_missing(c)
-            present = ~missing
-            aggs += [
-                F.count_if(missing).alias(f"m{i}"),
-                F.count_if(present).alias(f"p{i}"),
-                F.count_if(present & is_long_text(c)).alias(f"l{i}"),
-                F.count_if(present & is_double_text(c)).alias(f"d{i}"),
-                F.count_if(present & is_boolean_text(c)).alias(f"b{i}"),
-            ]
+            aggs += [F.count_if(is_missing(c)).alias(f"m{i}"), F.bit_or(_kind(c)).alias(f"k{i}")]
         else:
             aggs.append(F.count_if(c.isNull()).alias(f"m{i}"))
     if not fields:
@@ -69,12 +71,11 @@ def infer_column_types(df: DataFrame) -> DataFrame:
     rows = []
     for i, f in enumerate(fields):
         if _is_text(f.dataType):
-            p = F.col(f"p{i}")
+            found = F.col(f"k{i}")
             kind = (
-                F.when(p == 0, F.lit("string"))
-                .when(F.col(f"l{i}") == p, F.lit("bigint"))
-                .when(F.col(f"d{i}") == p, F.lit("double"))
-                .when(F.col(f"b{i}") == p, F.lit("boolean"))
+                F.when(found == _LONG, F.lit("bigint"))
+                .when(found.isin(_DOUBLE, _LONG | _DOUBLE), F.lit("double"))
+                .when(found == _BOOLEAN, F.lit("boolean"))
                 .otherwise(F.lit("string"))
             )
         else:

@@ -48,7 +48,7 @@ _RECORD = "_record"
 
 def file_name_of(path_col: F.Column) -> F.Column:
     """The decoded file name of a ``_metadata.file_path``-style URI ('+' kept literal)."""
-    name = F.regexp_extract(path_col, r"([^/]*)$", 1)
+    name = F.substring_index(path_col, "/", -1)
     return F.url_decode(F.replace(name, F.lit("+"), F.lit("%2B")))
 
 
@@ -189,8 +189,8 @@ def read_csv_text(
 
 
 def infer_and_convert(df: DataFrame, keep_text: tuple[str, ...] = ()) -> DataFrame:
-    """Give each text column the type inferred from all of its cells (one aggregation pass)."""
-    kinds = {r["column_name"]: r["inferred_type"] for r in infer_column_types(df).collect()}
+    """Give each text column but ``keep_text`` the type inferred from all of its cells (one aggregation pass)."""
+    kinds = {r["column_name"]: r["inferred_type"] for r in infer_column_types(df.drop(*keep_text)).collect()}
     cols = []
     for name in df.columns:
         c = F.col(f"`{name}`")
