@@ -104,3 +104,19 @@ def test_csv_file_stream_restart_reads_each_file_once(spark, scratch):
     jobs.csv_file_stream(spark, landing, to_types, sink, ck, max_files_per_trigger=1)
     got = sorted(tuple(r) for r in jobs.read_batches(spark, sink).collect())
     assert got == [("day 1", 1, "a"), ("day 1", 2, "b"), ("day 2", 3, "c"), ("day 3", 4, "d")]
+
+
+def test_ingested_csv_lines_take_less_room_than_by_default(spark, scratch):
+    import glob
+    import os
+
+    os.makedirs(f"{scratch}/landing")
+    with open(f"{scratch}/landing/day.csv", "w") as f:  # a made-up export of times, each different
+        f.write("id,at\n" + "".join(f"{i},2025-09-02 01:{i // 600 % 60:02d}:{i // 10 % 60:02d}.{i * 7919 % 1000000:06d}\n" for i in range(30000)))
+    jobs.csv_file_stream(spark, f"{scratch}/landing", lambda df: df, f"{scratch}/sink", f"{scratch}/ck")
+    jobs.read_batches(spark, f"{scratch}/sink", keep_batch=True).coalesce(1).write.parquet(f"{scratch}/default")
+
+    def size(folder):
+        return sum(os.path.getsize(f) for f in glob.glob(f"{folder}/**/*.parquet", recursive=True))
+
+    assert size(f"{scratch}/sink") < 0.8 * size(f"{scratch}/default")

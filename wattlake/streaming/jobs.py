@@ -72,7 +72,7 @@ def write_batch_once(df: DataFrame, sink: str, batch_id: int, checkpoint: str) -
     if read_text_file(spark, f"{folder}/{_MARKER}") is not None:
         return
     attempt = f"{folder}/attempt-{uuid.uuid4().hex}"
-    df.withColumn(BATCH_COLUMN, F.lit(batch_id).cast("bigint")).write.mode("errorifexists").parquet(attempt)
+    df.withColumn(BATCH_COLUMN, F.lit(batch_id).cast("bigint")).write.mode("errorifexists").parquet(attempt, compression="zstd")
     create_text_file(spark, f"{folder}/{_MARKER}", attempt)
 
 
